@@ -28,15 +28,16 @@ RATING_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Validation rules in the order they are reported: (reason, the row fails).
-FEED_RULES: tuple[tuple[str, Column], ...] = (
-    ("missing_user_id", F.col("user_id").isNull()),
-    ("missing_item_id", F.col("item_id").isNull()),
-    ("missing_rating", F.col("rating").isNull()),
-    ("missing_rated_at", F.col("rated_at").isNull()),
-    ("rating_not_a_star_value", ~is_star_value("rating")),
-    ("rated_at_out_of_range", ~is_valid_epoch("rated_at")),
-)
+def feed_rules() -> tuple[tuple[str, Column], ...]:
+    """Validation rules in the order they are reported: (reason, the row fails)."""
+    return (
+        ("missing_user_id", F.col("user_id").isNull()),
+        ("missing_item_id", F.col("item_id").isNull()),
+        ("missing_rating", F.col("rating").isNull()),
+        ("missing_rated_at", F.col("rated_at").isNull()),
+        ("rating_not_a_star_value", ~is_star_value("rating")),
+        ("rated_at_out_of_range", ~is_valid_epoch("rated_at")),
+    )
 
 
 def read_rating_log(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +48,7 @@ def read_rating_log(spark: SparkSession, path: str) -> DataFrame:
 def rejection_reason() -> Column:
     """First failing rule, or null for a valid row."""
     reason = F.lit(None).cast("string")
-    for name, fails in reversed(FEED_RULES):
+    for name, fails in reversed(feed_rules()):
         reason = F.when(fails, F.lit(name)).otherwise(reason)
     return reason
 

@@ -25,6 +25,7 @@ from reelrank.plans.project import (
 from reelrank.sources.facts import FACT_COLUMNS
 from reelrank.sources.sheets import blank_rating_sheet, write_sheet_csv
 from reelrank.sources.tables import complete_build, new_build_id
+from reelrank.streaming.feed_stream import FeedStreams
 
 SUPPORT_MIN = 500
 POPULAR_MIN = 1000
@@ -457,3 +458,39 @@ def recommend_top_n_existing_users(spark: SparkSession, source_dir: str) -> Data
 
     return p.stored("existing_user_recommendations", build).select("user_id", "item_id", "pred", "rank")
 
+
+
+# -- streaming views of the feed ---------------------------------------------------
+
+def _streams(spark: SparkSession, source_dir: str) -> FeedStreams:
+    """Run the feed's streaming jobs up to the data available now."""
+    p = _project(spark, source_dir)
+    streams = FeedStreams(spark, p.source_path("rating_log"), f"{p.workspace}/streams", catalog=p.catalog())
+    streams.run()
+    return streams
+
+
+def stream_ingest_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).clean_ratings().select(
+        "user_id", "item_id", "rating", "rated_at", "received_at"
+    )
+
+
+def stream_item_running_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).item_running_stats()
+
+
+def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).hourly_volume()
+
+
+def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).daily_activity()
+
+
+def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).late_arrivals()
+
+
+def stream_genre_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streams(spark, source_dir).genre_running_mean()

@@ -1,0 +1,50 @@
+"""Per-key state of the rating stream: the winning row and its changes.
+
+The function runs in Python workers through ``applyInPandasWithState``.  It
+depends on nothing but pandas, and this module is pickled by value, so
+executors need no copy of the package to run it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit an event when this key's winning row (latest received, then higher) changes.
+
+    Input rows already have the output columns (``old_rating`` null and
+    ``is_new`` 1), so the common case -- a key seen for the first time -- is a
+    one-row slice of the input.  The state holds the winner's (received
+    microseconds, rating); a replaced winner emits the rating it replaces.
+    """
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    received = rows["received_us"].to_numpy()
+    ratings = rows["rating"].to_numpy()
+    if len(received) == 1:
+        i = 0
+    else:
+        latest = received == received.max()
+        i = int(np.flatnonzero(latest)[np.argmax(ratings[latest])])
+    best = (int(received[i]), float(ratings[i]))
+    if state.exists:
+        previous = tuple(state.get)
+        if best <= previous:
+            return
+        out = rows.iloc[i : i + 1].copy()
+        out["old_rating"] = previous[1]
+        out["is_new"] = 0
+    else:
+        out = rows.iloc[i : i + 1]
+    state.update(best)
+    yield out
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

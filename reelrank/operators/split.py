@@ -122,7 +122,7 @@ def validation_split(facts: DataFrame, p=0.1, seed: int = 1) -> DataFrame:
     return split_with_coverage(marked, "validation", "development", "development")
 
 
-def test_split(development: DataFrame, p=0.2, seed: int = 2) -> DataFrame:
+def train_test_split(development: DataFrame, p=0.2, seed: int = 2) -> DataFrame:
     """Train and tuning test; uncovered holdout rows are dropped."""
     marked = stratified_holdout(development, p, seed)
     return split_with_coverage(marked, "test", "train", "dropped")

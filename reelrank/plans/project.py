@@ -25,7 +25,7 @@ from reelrank.functions.columns import clamp
 from reelrank.operators.effects import FIXED_PENALTIES, STAGES, EffectsModel, fit_effects, model_from_table
 from reelrank.operators.explore import item_attributes
 from reelrank.operators.recommend import onboard_users, sheet_users
-from reelrank.operators.split import exact_sample, test_split, validation_split
+from reelrank.operators.split import exact_sample, train_test_split, validation_split
 from reelrank.operators.tuning import DEFAULT_GRIDS, tune
 from reelrank.sources import catalog as catalog_src
 from reelrank.sources import feed as feed_src
@@ -129,7 +129,7 @@ class RatingProject:
         """Development facts with split 'train', 'test' or 'dropped'."""
         return self.stored(
             "test_split",
-            lambda: test_split(self.development(), TEST_FRACTION, TEST_SEED),
+            lambda: train_test_split(self.development(), TEST_FRACTION, TEST_SEED),
             partition_by=("split",),
         )
 

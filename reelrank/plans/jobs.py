@@ -109,13 +109,14 @@ def ingest_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_rating_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rating per (user, movie): latest rated_at, then latest received, then higher."""
+    # Clean ratings are unique per (user, movie, rated_at), so the latest
+    # rated_at alone picks the current row: a fixed-width max_by.
     clean = _project(spark, source_dir).clean_ratings()
-    current = F.max(F.struct("rated_at", "received_at", "rating")).alias("current")
     return clean.groupBy("user_id", "item_id").agg(
-        current, F.min("rated_at").alias("first_rated_at"), F.count(F.lit(1)).alias("times_rated")
-    ).select(
-        "user_id", "item_id", F.col("current.rating").alias("rating"),
-        F.col("current.rated_at").alias("rated_at"), "first_rated_at", "times_rated",
+        F.max_by("rating", "rated_at").alias("rating"),
+        F.max("rated_at").alias("rated_at"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.count(F.lit(1)).alias("times_rated"),
     )
 
 

@@ -36,15 +36,13 @@ CATALOG_BROADCAST_ROWS = 5_000_000
 
 def combine_ratings(clean_feed: DataFrame, line_ratings: DataFrame) -> DataFrame:
     """One rating per key from the feed and the text drops."""
-    feed = clean_feed.select(*RATING_KEY, "rating", F.lit(1).alias("from_feed"))
-    lines = line_ratings.select(*RATING_KEY, "rating", F.lit(0).alias("from_feed"))
-    winner = F.max(F.struct("from_feed", "rating")).alias("winner")
-    return (
-        feed.unionByName(lines)
-        .groupBy(*RATING_KEY)
-        .agg(winner)
-        .select("user_id", "item_id", F.col("winner.rating").alias("rating"), "rated_at")
-    )
+    # Source first (feed 1, lines 0), then twice the rating: one small int
+    # whose max picks the winner in a hash aggregate.
+    feed = clean_feed.select(*RATING_KEY, (F.lit(32) + F.col("rating") * 2).cast("int").alias("_order"))
+    lines = line_ratings.select(*RATING_KEY, (F.col("rating") * 2).cast("int").alias("_order"))
+    winners = feed.unionByName(lines).groupBy(*RATING_KEY).agg(F.max("_order").alias("_order"))
+    rating = F.pmod(F.col("_order"), F.lit(32)).cast("double") / F.lit(2.0)
+    return winners.select("user_id", "item_id", rating.alias("rating"), "rated_at")
 
 
 def with_time_features(df: DataFrame, rating_year_col=None) -> DataFrame:

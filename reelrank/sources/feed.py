@@ -71,20 +71,34 @@ def quarantine_rows(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
 
 
+# A valid rating is one of ten half-star steps, so twice the rating fits in
+# four bits below the arrival time: one bigint orders rows by (received_at,
+# rating), and a max over it is a fixed-width hash aggregate.
+RATING_BITS = 16
+
+
+def winner_order(received_at: str = "received_at", rating: str = "rating") -> Column:
+    """received_at (microseconds) and rating packed into one sortable bigint."""
+    return F.unix_micros(F.col(received_at)) * F.lit(RATING_BITS) + (F.col(rating) * F.lit(2)).cast("bigint")
+
+
+def unpack_winner(packed: str) -> tuple[Column, Column]:
+    """(rating, received_at) of a packed winner."""
+    low = F.pmod(F.col(packed), F.lit(RATING_BITS))
+    rating = low.cast("double") / F.lit(2.0)
+    received = F.timestamp_micros(((F.col(packed) - low) / F.lit(RATING_BITS)).cast("bigint"))
+    return rating, received
+
+
 def collapse_ratings(valid: DataFrame) -> DataFrame:
     """One row per (user_id, item_id, rated_at): latest received, then higher rating.
 
-    A max over a struct is an ordinary aggregate, so Spark combines it map-side
-    before the shuffle; exact redeliveries collapse in the same step.
+    The max is combined map-side before the shuffle, so exact redeliveries
+    and repeated keys collapse before they cross the network.
     """
-    winner = F.max(F.struct("received_at", "rating")).alias("winner")
-    return valid.groupBy(*RATING_KEY).agg(winner).select(
-        "user_id",
-        "item_id",
-        F.col("winner.rating").alias("rating"),
-        "rated_at",
-        F.col("winner.received_at").alias("received_at"),
-    )
+    winners = valid.groupBy(*RATING_KEY).agg(F.max(winner_order()).alias("_winner"))
+    rating, received = unpack_winner("_winner")
+    return winners.select("user_id", "item_id", rating.alias("rating"), "rated_at", received.alias("received_at"))
 
 
 def clean_ratings(feed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import evaluation, explore, recommend, sketches
+from reelrank.operators import evaluation, explore, factorization, recommend, sketches
 from reelrank.operators.effects import STAGE_KEYS, STAGES
 from reelrank.operators.split import random_star_guess, stratified_holdout
 from reelrank.plans.project import (
@@ -495,3 +495,49 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_genre_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return _streams(spark, source_dir).genre_running_mean()
+
+
+# -- factor model ---------------------------------------------------------------------
+
+def factor_model_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test error of the tuned additive model with and without a factor model of its residuals."""
+    p = _project(spark, source_dir)
+
+    def build():
+        model = p.model("tuned")
+        factors = factorization.fit_factors(model, p.train())
+        return factorization.factor_rmse(model, factors, p.test())
+
+    return p.stored("factor_model_rmse", build)
+
+
+def matrix_factorization_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's additive-model recommendations re-ranked with a factor model of the residuals."""
+    p = _project(spark, source_dir)
+
+    def build():
+        model = p.model("all_facts")
+        factors = factorization.fit_factors(model, p.facts())
+        candidates = recommend_top_n_existing_users(spark, source_dir)
+        return factorization.rerank_with_factors(
+            model, factors, candidates, p.item_attributes(), 2021, TOP_RECOMMENDATIONS
+        )
+
+    return p.stored("factor_recommendations", build).select("user_id", "item_id", "pred_additive", "pred", "rank")
+
+
+# -- reject and quarantine tables -----------------------------------------------------
+
+def rating_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rating lines that failed to parse, with file, line number and reason."""
+    return _project(spark, source_dir).line_rejects()
+
+
+def catalog_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog lines without an integer movie id."""
+    return _project(spark, source_dir).catalog_rejects()
+
+
+def unreadable_sheet_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed sheet ratings that could not be read as star values, with sheet and row."""
+    return _project(spark, source_dir).sheet_unreadable()

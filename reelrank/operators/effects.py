@@ -9,7 +9,7 @@
 Stages run once, in order: item (``item_id``), user (``user_id``), genre
 (the whole ``genres`` string, never split) and time (``year_diff``, a
 category).  Null keys form a group of their own and match it when scoring.
-A row whose key has no effect gets a null prediction, never a zero.
+By default a row whose key has no effect gets a null prediction, not a zero.
 
 Each effect table is an aggregate with map-side partial sums.  Item, genre
 and age tables are bounded by the catalog and are broadcast after a size
@@ -87,13 +87,20 @@ class EffectsModel:
             out = lookup(out, eff, key, max_broadcast_rows=EFFECT_BROADCAST_ROWS)
         return out
 
-    def predict(self, rows: DataFrame, stages: Sequence[str] | None = None) -> DataFrame:
-        """``rows`` with ``pred`` = mu + the stages' effects (null if one is missing)."""
+    def predict(self, rows: DataFrame, stages: Sequence[str] | None = None, on_unseen: str = "null") -> DataFrame:
+        """``rows`` with ``pred`` = mu + the stages' effects.
+
+        A key without an effect makes ``pred`` null (``on_unseen="null"``, the
+        default) or contributes 0 (``on_unseen="zero"``).
+        """
+        if on_unseen not in ("null", "zero"):
+            raise ValueError("on_unseen must be 'null' or 'zero'")
         stages = list(stages or self.stages)
         scored = self.with_effects(rows, stages)
         pred = F.lit(self.mu)
         for stage in stages:
-            pred = pred + F.col(effect_column(stage))
+            b = F.col(effect_column(stage))
+            pred = pred + (F.coalesce(b, F.lit(0.0)) if on_unseen == "zero" else b)
         return scored.withColumn("pred", pred).drop(*[effect_column(s) for s in stages])
 
 

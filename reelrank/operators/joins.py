@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_proven_rows: dict[tuple[str, int], int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count is one action on what is normally a small stored table; it is
-    the proof of size that a broadcast needs.
+    the proof of size that a broadcast needs.  A table joined twice (train
+    and test rows, say) is counted once: the proof is remembered by plan.
     """
-    n = df.limit(max_rows + 1).count()
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    n = _proven_rows.get(key)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        _proven_rows[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 

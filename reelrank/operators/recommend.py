@@ -47,17 +47,24 @@ def attach_attributes(rows: DataFrame, attributes: DataFrame, year: int) -> Data
 
 
 def onboard_users(facts: DataFrame, sheet_rows: DataFrame, attributes: DataFrame,
-                  users: DataFrame | None = None, year: int = DEFAULT_SHEET_YEAR) -> DataFrame:
-    """The rating history extended by every rated sheet row."""
+                  users: DataFrame | None = None, year: int = DEFAULT_SHEET_YEAR,
+                  history_time_effect: bool = True) -> DataFrame:
+    """The rating history extended by every rated sheet row.
+
+    History rows keep their own age (``year_diff``).  With
+    ``history_time_effect=False`` they get none, as when only the new rows
+    carry a rating year; age effects then come from the sheets alone.
+    """
     users = sheet_users(facts, sheet_rows) if users is None else users
     rated = sheet_rows.filter(F.col("rating").isNotNull()).join(users, "sheet_id")
     sheet_part = attach_attributes(rated, attributes, year).select(
         "user_id", "item_id", F.lit(None).cast("bigint").alias("rated_at"), "rating", "genres",
         "release_year", "rating_year", "year_diff", F.lit("sheet").alias("source"), "sheet_id",
     )
+    history_age = F.col("year_diff") if history_time_effect else F.lit(None).cast("int")
     history = facts.select(
         "user_id", "item_id", "rated_at", "rating", "genres", "release_year", "rating_year",
-        "year_diff", F.lit("history").alias("source"), F.lit(None).cast("string").alias("sheet_id"),
+        history_age.alias("year_diff"), F.lit("history").alias("source"), F.lit(None).cast("string").alias("sheet_id"),
     )
     return history.unionByName(sheet_part)
 
@@ -82,9 +89,15 @@ def new_user_rmse(onboarded: DataFrame, users: DataFrame, model: EffectsModel) -
 
 
 def recommend_for_sheets(sheet_rows: DataFrame, users: DataFrame, attributes: DataFrame,
-                         model: EffectsModel, year: int = DEFAULT_SHEET_YEAR, top_n: int = 10) -> DataFrame:
-    """Top-N clamped predictions among each sheet's listed movies, ties kept."""
-    rows = attach_attributes(sheet_rows.join(users, "sheet_id"), attributes, year)
+                         model: EffectsModel, year: int = DEFAULT_SHEET_YEAR, top_n: int = 10,
+                         include_rated: bool = True) -> DataFrame:
+    """Top-N clamped predictions among each sheet's listed movies, ties kept.
+
+    Every listed movie is scored, rated or not; ``include_rated=False`` keeps
+    only the movies the user left unrated.
+    """
+    listed = sheet_rows if include_rated else sheet_rows.filter(F.col("rating").isNull())
+    rows = attach_attributes(listed.join(users, "sheet_id"), attributes, year)
     scored = model.predict(
         rows.select("sheet_id", "user_id", "item_id", "title", "rating", "genres", "year_diff")
     )

@@ -24,7 +24,6 @@ from reelrank.operators.selection import at_or_below_cutoff, kth_smallest_cutoff
 from reelrank.sources.feed import RATING_KEY
 
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-STAR_VALUES = tuple(0.5 * k for k in range(1, 11))
 
 # Coverage check tables (users or items lacking a kept row) are broadcast up
 # to this many rows and shuffle-joined beyond it.
@@ -36,18 +35,61 @@ def holdout_quota(m: int, p) -> int:
     return math.ceil(m * Fraction(str(p)))
 
 
-def rating_breaks(df: DataFrame, rating_col: str = "rating") -> list[float]:
+# Above this many distinct values the breaks come from Spark's percentile
+# aggregate instead of a per-value count table.
+MAX_COUNTED_VALUES = 1000
+
+
+def quantiles_from_counts(counts: dict, qs=QUANTILES) -> list[float]:
+    """Quantiles with linear interpolation at (n-1)q, from value -> count."""
+    values = sorted(counts)
+    n = sum(counts.values())
+    cumulative, running = [], 0
+    for v in values:
+        running += counts[v]
+        cumulative.append(running)
+
+    def value_at(index: int) -> float:
+        for v, c in zip(values, cumulative):
+            if index < c:
+                return v
+        return values[-1]
+
+    out = []
+    for q in qs:
+        pos = (n - 1) * q
+        lo = int(math.floor(pos))
+        frac = pos - lo
+        a, b = value_at(lo), value_at(min(lo + 1, n - 1))
+        out.append(a + (b - a) * frac if frac else a)
+    return out
+
+
+def rating_value_counts(df: DataFrame, rating_col: str = "rating") -> dict | None:
+    """Rows per distinct rating, or None when there are too many values to list."""
+    counts = df.groupBy(rating_col).count().limit(MAX_COUNTED_VALUES + 1).collect()
+    if len(counts) > MAX_COUNTED_VALUES:
+        return None
+    return {float(r[rating_col]): r["count"] for r in counts if r[rating_col] is not None}
+
+
+def rating_breaks(df: DataFrame, rating_col: str = "rating", counts: dict | None = None) -> list[float]:
     """Distinct quantile breaks of the rating, ascending.
 
-    ``percentile`` keeps a count per distinct value, and ratings take at most
-    ten values, so this exact aggregate stays tiny at any scale.
+    Ratings take at most ten values, so one pass counting rows per value
+    gives exact quantiles; ``percentile`` covers columns with many values.
     """
+    counts = rating_value_counts(df, rating_col) if counts is None else counts
+    if counts is not None:
+        return sorted(set(quantiles_from_counts(counts))) if counts else []
     row = df.agg(F.percentile(F.col(rating_col), list(QUANTILES)).alias("q")).collect()[0]
-    if row["q"] is None:
-        return []
     return sorted(set(float(v) for v in row["q"]))
 
 
+def stratum_number(value: float, breaks: list[float]) -> int:
+    return 1 + sum(1 for b in breaks[1:-1] if value > b)
+
+
 def stratum_of(rating: Column, breaks: list[float]) -> Column:
     """1-based interval number: first (b_k, b_k+1] holding the rating."""
     stratum = F.lit(1)
@@ -66,11 +108,18 @@ class HoldoutPlan:
 
 def plan_holdout(df: DataFrame, p, seed: int, key=RATING_KEY) -> tuple[DataFrame, HoldoutPlan]:
     """Attach stratum, digest and key text; find the per-stratum cutoffs."""
-    breaks = rating_breaks(df)
+    counts = rating_value_counts(df)
+    breaks = rating_breaks(df, counts=counts)
     keyed = df.withColumn("stratum", stratum_of(F.col("rating"), breaks)).withColumn(
         "_key_text", key_text(seed, *key)
     ).withColumn("_digest", F.md5(F.col("_key_text")))
-    sizes = {r["stratum"]: r["n"] for r in keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts is not None:
+        sizes: dict = {}
+        for value, n in counts.items():
+            s = stratum_number(value, breaks)
+            sizes[s] = sizes.get(s, 0) + n
+    else:
+        sizes = {r["stratum"]: r["n"] for r in keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = {s: holdout_quota(m, p) for s, m in sizes.items()}
     select_all = tuple(s for s, q in quotas.items() if q >= sizes[s])
     partial = {s: q for s, q in quotas.items() if 0 < q < sizes[s]}

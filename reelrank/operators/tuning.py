@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,20 +122,27 @@ def sweep_curve(sums: DataFrame, grid: Sequence[float], tag: str = "t") -> DataF
     return curve.select("penalty", F.col("n_unscored").cast("bigint"), rmse.alias("rmse"))
 
 
-def choose_penalty(curve: DataFrame) -> tuple[float, float | None]:
+def _rounded(x: float) -> Decimal:
+    """Round half up at the choice precision, on the decimal form of the double."""
+    return Decimal(repr(x)).quantize(Decimal(1).scaleb(-CHOICE_DECIMALS), rounding=ROUND_HALF_UP)
+
+
+def choose_from_points(points: Sequence[tuple[float, float | None]]) -> tuple[float, float | None]:
     """Lowest rounded RMSE, lower penalty on a tie; null RMSE never wins.
 
     When every RMSE of the grid is null (some test key is unseen whatever the
     penalty), all values tie and the lowest penalty is kept, so later stages
     and refits still have a penalty to use.
     """
-    best = (
-        curve.orderBy(F.col("rmse").isNull(), F.round("rmse", CHOICE_DECIMALS), "penalty")
-        .select("penalty", "rmse")
-        .take(1)
-    )
-    rmse = best[0]["rmse"]
-    return float(best[0]["penalty"]), (None if rmse is None else float(rmse))
+    scored = [(p, r) for p, r in points if r is not None]
+    if scored:
+        return min(scored, key=lambda pr: (_rounded(pr[1]), pr[0]))
+    return min(p for p, _ in points), None
+
+
+def choose_penalty(curve: DataFrame) -> tuple[float, float | None]:
+    """``choose_from_points`` over a curve table (a grid's worth of rows)."""
+    return choose_from_points([(float(r["penalty"]), r["rmse"]) for r in curve.select("penalty", "rmse").collect()])
 
 
 def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
@@ -155,10 +163,13 @@ def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
     chosen_penalties = []
     for step, (stage, key) in enumerate(stages, start=1):
         sums = materialize(key_sums(train, test, key, mu, plain_cols, tuned_cols))
-        curve = materialize(sweep_curve(sums, grids[stage], "t"))
-        lam, lam_rmse = choose_penalty(curve)
+        points = sweep_curve(sums, grids[stage], "t").collect()
+        lam, lam_rmse = choose_from_points([(float(r["penalty"]), r["rmse"]) for r in points])
         chosen_penalties.append(lam)
-        curves.append(curve.select(F.lit(stage).alias("stage"), "penalty", "n_unscored", "rmse"))
+        curves.append(spark.createDataFrame(
+            [(stage, float(r["penalty"]), int(r["n_unscored"]), r["rmse"]) for r in points],
+            "stage string, penalty double, n_unscored bigint, rmse double",
+        ))
         choices.append((stage, step, lam, lam_rmse))
         plain_point = sweep_curve(sums, [0.0], "p").select(
             F.lit(stage).alias("stage"), F.lit(step).alias("step"), "n_unscored", "rmse"

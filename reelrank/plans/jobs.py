@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, explore, factorization, recommend, sketches
-from reelrank.operators.effects import STAGE_KEYS, STAGES
+from reelrank.operators.effects import MODEL_COLUMNS, STAGE_KEYS, STAGES
 from reelrank.operators.split import random_star_guess, stratified_holdout
 from reelrank.plans.project import (
     GUESS_SEED,
@@ -312,9 +312,7 @@ def time_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def regularized_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train fit with penalties 2, 5.25, 4 and 340, stored as a model table."""
-    return _project(spark, source_dir).fixed_model_table().select(
-        "stage", "item_id", "user_id", "genres", "year_diff", "n", "effect", "mu"
-    )
+    return _project(spark, source_dir).fixed_model_table().select(*MODEL_COLUMNS)
 
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,9 +425,7 @@ def onboard_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refit_with_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _project(spark, source_dir).onboarded_model_table().select(
-        "stage", "item_id", "user_id", "genres", "year_diff", "n", "effect", "mu"
-    )
+    return _project(spark, source_dir).onboarded_model_table().select(*MODEL_COLUMNS)
 
 
 def new_user_rmse(spark: SparkSession, source_dir: str) -> DataFrame:

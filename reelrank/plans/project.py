@@ -35,7 +35,6 @@ from reelrank.sources.facts import FACT_COLUMNS, build_facts
 from reelrank.sources.tables import ensure_context_checkpoint_dir, load_or_build, workspace_for
 
 KEY = ("user_id", "item_id", "rated_at")
-MODEL_KEYS = ("item_id", "user_id", "genres", "year_diff")
 
 # Split parameters: a 10% validation holdout (seed 1), then a 20% tuning
 # test holdout of development (seed 2); the exploration sample takes one
@@ -56,6 +55,7 @@ class RatingProject:
         self.source_dir = source_dir.rstrip("/")
         ensure_context_checkpoint_dir(spark)
         self.workspace = workspace or workspace_for(spark, self.source_dir)
+        self._models: dict[str, EffectsModel] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "RatingProject":
@@ -188,6 +188,12 @@ class RatingProject:
         return self.stored("fixed_model", lambda: fit_effects(self.train(), FIXED_PENALTIES).table())
 
     def model(self, name: str) -> EffectsModel:
+        """A stored model by name, loaded once per project."""
+        if name not in self._models:
+            self._models[name] = self._load_model(name)
+        return self._models[name]
+
+    def _load_model(self, name: str) -> EffectsModel:
         table = {
             "fixed": self.fixed_model_table,
             "plain": self.plain_model_table,

@@ -28,6 +28,7 @@ RATING_LOG_SCHEMA = T.StructType(
     ]
 )
 
+
 def feed_rules() -> tuple[tuple[str, Column], ...]:
     """Validation rules in the order they are reported: (reason, the row fails)."""
     return (

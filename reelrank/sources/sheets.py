@@ -26,8 +26,6 @@ RATING_SHEETS_SCHEMA = T.StructType(
     ]
 )
 
-SHEET_COLUMNS = ("sheet_id", "item_id", "row_no", "title", "rating", "submitted_at")
-
 
 def read_rating_sheets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RATING_SHEETS_SCHEMA).parquet(path)

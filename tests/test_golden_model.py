@@ -73,3 +73,10 @@ def test_null_keys_form_their_own_group(spark):
     assert None in genres and "A" in genres
     scored = model.predict(rows).collect()
     assert all(r.pred is not None for r in scored)
+
+
+def test_unseen_key_can_count_as_zero(spark):
+    model = fit_effects(_rows(spark, TRAIN), (0, 0, 0, 0))
+    odd = _rows(spark, TEST).withColumn("year_diff", F.lit(99))
+    preds = [r.pred for r in model.predict(odd, on_unseen="zero").collect()]
+    assert all(p is not None for p in preds)

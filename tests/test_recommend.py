@@ -60,3 +60,24 @@ def test_dense_rank_is_global_and_dense(spark):
     ids = spark.createDataFrame([(f"S{k:03d}",) for k in (5, 1, 1, 9, 3, 7, 5, 2)], "sheet_id string")
     ranks = {r.sheet_id: r.rank for r in dense_rank_distinct(ids, "sheet_id").collect()}
     assert ranks == {"S001": 1, "S002": 2, "S003": 3, "S005": 4, "S007": 5, "S009": 6}
+
+
+def test_sheet_options_follow_the_chosen_behaviour(spark):
+    from reelrank.operators.recommend import onboard_users, recommend_for_sheets, sheet_users
+
+    facts = _facts(spark).withColumn("rating_year", F.lit(2020)).withColumn("title", F.lit("t"))
+    # made-up sheet: one rated movie, two unrated ones
+    sheet = spark.createDataFrame(
+        [("S1", 21, 1, "x", 5.0), ("S1", 22, 2, "y", None), ("S1", 23, 3, "z", None)],
+        "sheet_id string, item_id bigint, row_no int, title string, rating double",
+    )
+    attrs = item_attributes(facts)
+    users = sheet_users(facts, sheet)
+    plain = onboard_users(facts, sheet, attrs, users)
+    literal = onboard_users(facts, sheet, attrs, users, history_time_effect=False)
+    assert literal.filter("source = 'history' AND year_diff IS NOT NULL").count() == 0
+    assert plain.filter("source = 'history' AND year_diff IS NULL").count() == 0
+    model = fit_effects(plain, (2.0, 5.25, 4.0, 340.0))
+    everything = {r.item_id for r in recommend_for_sheets(sheet, users, attrs, model, 2021, 10).collect()}
+    unrated = {r.item_id for r in recommend_for_sheets(sheet, users, attrs, model, 2021, 10, include_rated=False).collect()}
+    assert unrated <= {22, 23} and 21 not in unrated and everything >= unrated

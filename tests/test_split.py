@@ -88,3 +88,16 @@ def test_exact_sample_size_and_no_repeats(spark):
     assert sample.count() == 321
     assert sample.select("user_id", "item_id", "rated_at").distinct().count() == 321
     assert exact_sample(df, 5000, 4).count() == 1500
+
+
+def test_quantiles_from_counts_match_spark_percentile(spark):
+    from reelrank.operators.split import QUANTILES, quantiles_from_counts
+
+    for values in ([1.0, 2.0, 3.5, 4.0, 5.0, 5.0], [3.0], [0.5, 5.0], [1.0, 1.0, 1.0, 2.0]):
+        df = spark.createDataFrame([(v,) for v in values], "rating double")
+        want = df.agg(F.percentile("rating", list(QUANTILES))).collect()[0][0]
+        counts = {}
+        for v in values:
+            counts[v] = counts.get(v, 0) + 1
+        got = quantiles_from_counts(counts)
+        assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got, want)), (values, got, want)

@@ -393,6 +393,16 @@ def rmse_by_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return preds.groupBy("bucket").agg(*evaluation.rmse_columns(F.col("pred"), F.col("rating")))
 
 
+def rmse_by_item_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation error by movie popularity: bucket = floor(log10(development ratings of the movie))."""
+    p = _project(spark, source_dir)
+    popularity = p.development_model_table().filter(F.col("stage") == "item").select(
+        "item_id", F.floor(F.log10(F.col("n").cast("double"))).cast("int").alias("bucket")
+    )
+    preds = p.validation_predictions().join(popularity, "item_id", "left")
+    return preds.groupBy("bucket").agg(*evaluation.rmse_columns(F.col("pred"), F.col("rating")))
+
+
 def rmse_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     preds = _project(spark, source_dir).validation_predictions()
     return preds.groupBy("genres").agg(*evaluation.rmse_columns(F.col("pred"), F.col("rating")))

@@ -503,6 +503,13 @@ SELECT bucket, count(*) AS n, count(*) FILTER (WHERE pred_clamped IS NULL) AS n_
             THEN sqrt(avg((pred_clamped - rating) * (pred_clamped - rating))) END AS rmse
 FROM val_preds v LEFT JOIN activity a ON v.user_id = a.user_id GROUP BY bucket"""
 
+RMSE_BY_ITEM_POPULARITY = _DEV_FIT + """,
+popularity AS (SELECT item_id, CAST(floor(log10(count(*))) AS INTEGER) AS bucket FROM development GROUP BY item_id)
+SELECT bucket, count(*) AS n, count(*) FILTER (WHERE pred_clamped IS NULL) AS n_unscored,
+       CASE WHEN count(*) FILTER (WHERE pred_clamped IS NULL) = 0
+            THEN sqrt(avg((pred_clamped - rating) * (pred_clamped - rating))) END AS rmse
+FROM val_preds v LEFT JOIN popularity p ON v.item_id = p.item_id GROUP BY bucket"""
+
 RMSE_BY_GENRE = _DEV_FIT + """
 SELECT genres, count(*) AS n, count(*) FILTER (WHERE pred_clamped IS NULL) AS n_unscored,
        CASE WHEN count(*) FILTER (WHERE pred_clamped IS NULL) = 0

@@ -21,30 +21,38 @@ def winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
     Input rows already have the output columns (``old_rating`` null and
     ``is_new`` 1), so the common case -- a key seen for the first time -- is a
-    one-row slice of the input.  The state holds the winner's (received
-    microseconds, rating); a replaced winner emits the rating it replaces.
+    one-row slice of the input.  The key's rows are folded chunk by chunk,
+    keeping only the best row so far, so a key delivered very many times
+    never has to fit in memory at once.  The state holds the winner's
+    (received microseconds, rating); a replaced winner emits the rating it
+    replaces.
     """
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    received = rows["received_us"].to_numpy()
-    ratings = rows["rating"].to_numpy()
-    if len(received) == 1:
-        i = 0
-    else:
-        latest = received == received.max()
-        i = int(np.flatnonzero(latest)[np.argmax(ratings[latest])])
-    best = (int(received[i]), float(ratings[i]))
+    best = None
+    best_row = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        received = chunk["received_us"].to_numpy()
+        ratings = chunk["rating"].to_numpy()
+        if len(received) == 1:
+            i = 0
+        else:
+            latest = received == received.max()
+            i = int(np.flatnonzero(latest)[np.argmax(ratings[latest])])
+        candidate = (int(received[i]), float(ratings[i]))
+        if best is None or candidate > best:
+            best, best_row = candidate, chunk.iloc[i : i + 1]
+    if best is None:
+        return
     if state.exists:
         previous = tuple(state.get)
         if best <= previous:
             return
-        out = rows.iloc[i : i + 1].copy()
-        out["old_rating"] = previous[1]
-        out["is_new"] = 0
-    else:
-        out = rows.iloc[i : i + 1]
+        best_row = best_row.copy()
+        best_row["old_rating"] = previous[1]
+        best_row["is_new"] = 0
     state.update(best)
-    yield out
+    yield best_row
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

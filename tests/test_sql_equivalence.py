@@ -56,6 +56,7 @@ CASES = [
     ("validation_predictions", sql.VALIDATION_PREDICTIONS),
     ("rmse_by_user_activity", sql.RMSE_BY_USER_ACTIVITY),
     ("rmse_by_genre", sql.RMSE_BY_GENRE),
+    ("rmse_by_item_popularity", sql.RMSE_BY_ITEM_POPULARITY),
     ("parse_rating_sheets", sql.PARSE_RATING_SHEETS),
     ("export_rating_sheet", sql.EXPORT_RATING_SHEET),
     ("onboard_users", sql.ONBOARD_USERS),

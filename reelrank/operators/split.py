@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import digest_uint32, key_text
-from reelrank.operators.joins import bounded_broadcast
+from reelrank.operators.joins import bounded_broadcast, materialize
 from reelrank.operators.selection import at_or_below_cutoff, kth_smallest_cutoffs
 from reelrank.sources.feed import RATING_KEY
 
@@ -134,14 +134,17 @@ def stratified_holdout(df: DataFrame, p=0.1, seed: int = 1, key=RATING_KEY) -> D
     return keyed.withColumn("holdout", flag).drop("_digest", "_key_text")
 
 
-def _uncovered(marked: DataFrame, key: str) -> DataFrame:
-    """Keys with no kept (non-holdout) row; they decide returns and drops."""
-    return (
-        marked.groupBy(key)
-        .agg(F.max(~F.col("holdout")).alias("_kept"))
-        .filter(~F.col("_kept"))
-        .select(key, F.lit(True).alias(f"_uncovered_{key}"))
+def uncovered_keys(marked: DataFrame) -> DataFrame:
+    """Users and movies with no kept (non-holdout) row, from one scan.
+
+    Both come from one grouping-sets aggregate (partial sums map-side), and
+    the result -- normally small -- is materialized once for both lookups.
+    """
+    kept = F.max(~F.col("holdout")).alias("_kept")
+    grouped = marked.groupingSets([["user_id"], ["item_id"]], "user_id", "item_id").agg(
+        kept, F.grouping_id().alias("_gid")
     )
+    return materialize(grouped.filter(~F.col("_kept")).select("user_id", "item_id", "_gid"))
 
 
 def split_with_coverage(marked: DataFrame, held: str, kept: str, uncovered: str) -> DataFrame:
@@ -152,17 +155,20 @@ def split_with_coverage(marked: DataFrame, held: str, kept: str, uncovered: str)
     are joined back, and those tables are small, so the fact rows themselves
     are never shuffled for the check.
     """
-    labelled = marked
-    for key in ("user_id", "item_id"):
-        missing = bounded_broadcast(_uncovered(marked, key), COVERAGE_BROADCAST_ROWS)
-        labelled = labelled.join(missing, key, "left")
-    covered = F.col("_uncovered_user_id").isNull() & F.col("_uncovered_item_id").isNull()
+    missing = uncovered_keys(marked)
+    # grouping id 1: the row groups by user (movie rolled up); 2: by movie.
+    users = missing.filter(F.col("_gid") == 1).select("user_id", F.lit(True).alias("_uncovered_user"))
+    items = missing.filter(F.col("_gid") == 2).select("item_id", F.lit(True).alias("_uncovered_item"))
+    labelled = marked.join(bounded_broadcast(users, COVERAGE_BROADCAST_ROWS), "user_id", "left").join(
+        bounded_broadcast(items, COVERAGE_BROADCAST_ROWS), "item_id", "left"
+    )
+    covered = F.col("_uncovered_user").isNull() & F.col("_uncovered_item").isNull()
     split = (
         F.when(~F.col("holdout"), F.lit(kept))
         .when(covered, F.lit(held))
         .otherwise(F.lit(uncovered))
     )
-    return labelled.withColumn("split", split).drop("_uncovered_user_id", "_uncovered_item_id")
+    return labelled.withColumn("split", split).drop("_uncovered_user", "_uncovered_item")
 
 
 def validation_split(facts: DataFrame, p=0.1, seed: int = 1) -> DataFrame:

@@ -40,6 +40,13 @@ from reelrank.sources.tables import SUCCESS_MARKER, hadoop_path, list_dirs, new_
 from reelrank.streaming.winner_state import winner_changes
 
 LATE_SECONDS = 86400
+SECONDS_PER_HOUR = 3600
+
+
+def utc_hour_start(ts: str) -> "F.Column":
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
 
 CHANGE_EVENT_SCHEMA = T.StructType(
     [
@@ -235,7 +242,7 @@ class FeedStreams:
             bad = batch.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
             self._write(bad, "quarantine", QUARANTINE_SCHEMA, batch_id)
             marked = batch.select(
-                F.date_trunc("hour", F.col("received_at")).alias("window_start"),
+                utc_hour_start("received_at").alias("window_start"),
                 utc_date(F.unix_seconds("received_at")).alias("arrival_day"),
                 valid.alias("_valid"),
                 F.when(valid, delay).alias("_delay"),
@@ -296,7 +303,7 @@ class FeedStreams:
     def _run_distinct(self) -> None:
         feed = read_feed_stream(self.spark, self.feed_path).filter(is_valid_feed_row())
         day = F.unix_date(utc_date("rated_at")).cast("bigint")
-        hour = F.unix_seconds(F.date_trunc("hour", F.col("received_at")))
+        hour = F.unix_seconds(utc_hour_start("received_at"))
         pairs = feed.select(
             F.explode(
                 F.array(

@@ -77,3 +77,20 @@ def test_t_quantiles_match_tables():
     for df, expected in [(1, 12.7062047), (2, 4.3026527), (10, 2.2281389), (30, 2.0422725), (1000, 1.9623391)]:
         assert math.isclose(t_quantile(0.975, df), expected, rel_tol=1e-7)
     assert math.isclose(t_quantile(0.025, 5), -t_quantile(0.975, 5))
+
+
+def test_hour_start_is_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from reelrank.streaming.feed_stream import utc_hour_start
+
+    df = spark.createDataFrame([(1_000_000_123,)], "s bigint").selectExpr("timestamp_seconds(s) AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            start = df.select(utc_hour_start("ts").alias("h")).selectExpr("unix_seconds(h)").collect()[0][0]
+            assert start == 1_000_000_123 - 1_000_000_123 % 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert dt.datetime.fromtimestamp(start, dt.timezone.utc).minute == 0

@@ -5,9 +5,10 @@ Every stage of the analysis is a stored table under the project's workspace
 and reruns after a stop, read the newest complete build instead of redoing
 the work.  Stages depend on each other as
 
-    rating_log ──> clean_ratings ─┐
-    rating_lines ─> line_ratings ─┼─> facts ─> validation_split ─> test_split ─> tuning ─> ...
-    movie_lines ──> catalog ──────┘
+    rating_log + (rating_lines -> line_ratings)  -> rating_keys   (one shuffle)
+    rating_keys                                  -> clean_ratings (scan)
+    rating_keys + (movie_lines -> catalog)       -> facts         (scan, broadcast catalog)
+    facts -> validation_split -> test_split -> tuning -> models -> ...
 
 Only scalars (the training mean, quantile breaks, chosen penalties) ever
 reach the Spark driver.
@@ -31,7 +32,7 @@ from reelrank.sources import catalog as catalog_src
 from reelrank.sources import feed as feed_src
 from reelrank.sources import rating_text
 from reelrank.sources import sheets as sheets_src
-from reelrank.sources.facts import FACT_COLUMNS, build_facts
+from reelrank.sources.facts import FACT_COLUMNS, clean_from_keys, enrich, keyed_ratings, ratings_from_keys
 from reelrank.sources.tables import ensure_context_checkpoint_dir, load_or_build, workspace_for
 
 KEY = ("user_id", "item_id", "rated_at")
@@ -87,8 +88,14 @@ class RatingProject:
         return load_or_build(self.spark, self.workspace, name, build, partition_by)
 
     # -- ingest --------------------------------------------------------------
+    def rating_keys(self) -> DataFrame:
+        """Feed winner and best line rating per rating key (the one ingest shuffle)."""
+        return self.stored(
+            "rating_keys", lambda: keyed_ratings(feed_src.valid_feed_rows(self.rating_log()), self.line_ratings())
+        )
+
     def clean_ratings(self) -> DataFrame:
-        return self.stored("clean_ratings", lambda: feed_src.clean_ratings(self.rating_log()))
+        return self.stored("clean_ratings", lambda: clean_from_keys(self.rating_keys()))
 
     def feed_quarantine(self) -> DataFrame:
         return self.stored("feed_quarantine", lambda: feed_src.quarantine_rows(self.rating_log()))
@@ -107,7 +114,7 @@ class RatingProject:
 
     def facts(self) -> DataFrame:
         return self.stored(
-            "facts", lambda: build_facts(self.clean_ratings(), self.line_ratings(), self.catalog())
+            "facts", lambda: enrich(ratings_from_keys(self.rating_keys()), self.catalog())
         ).select(*FACT_COLUMNS)
 
     # -- splits ----------------------------------------------------------------

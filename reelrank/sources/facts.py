@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import utc_year
 from reelrank.operators.joins import bounded_broadcast
-from reelrank.sources.feed import RATING_KEY
+from reelrank.sources.feed import RATING_KEY, unpack_winner, winner_order
 
 FACT_COLUMNS = (
     "user_id",
@@ -45,6 +45,41 @@ def combine_ratings(clean_feed: DataFrame, line_ratings: DataFrame) -> DataFrame
     return winners.select("user_id", "item_id", rating.alias("rating"), "rated_at")
 
 
+def keyed_ratings(valid_feed: DataFrame, line_ratings: DataFrame) -> DataFrame:
+    """Every rating key with its feed winner and its best text-drop rating, in one shuffle.
+
+    ``_feed`` is the packed feed winner (latest received, then higher rating;
+    null when only lines have the key) and ``_line`` twice the highest line
+    rating (null when no line has it).  Both the clean feed table and the fact
+    ratings are projections of this one aggregate, so ingest shuffles the
+    ratings once instead of once per output.
+    """
+    feed = valid_feed.select(
+        *RATING_KEY, winner_order().alias("_feed"), F.lit(None).cast("int").alias("_line")
+    )
+    lines = line_ratings.select(
+        *RATING_KEY, F.lit(None).cast("bigint").alias("_feed"), (F.col("rating") * 2).cast("int").alias("_line")
+    )
+    return feed.unionByName(lines).groupBy(*RATING_KEY).agg(
+        F.max("_feed").alias("_feed"), F.max("_line").alias("_line")
+    )
+
+
+def clean_from_keys(keys: DataFrame) -> DataFrame:
+    """The clean feed table: keys the feed delivered, with their winning row."""
+    rating, received = unpack_winner("_feed")
+    return keys.filter(F.col("_feed").isNotNull()).select(
+        "user_id", "item_id", rating.alias("rating"), "rated_at", received.alias("received_at")
+    )
+
+
+def ratings_from_keys(keys: DataFrame) -> DataFrame:
+    """One rating per key: the feed's winner, else the highest line rating."""
+    feed_rating, _ = unpack_winner("_feed")
+    rating = F.when(F.col("_feed").isNotNull(), feed_rating).otherwise(F.col("_line").cast("double") / F.lit(2.0))
+    return keys.select("user_id", "item_id", rating.alias("rating"), "rated_at")
+
+
 def with_time_features(df: DataFrame, rating_year_col=None) -> DataFrame:
     """Add rating_year (UTC) and year_diff = rating_year - release_year."""
     year = utc_year("rated_at") if rating_year_col is None else rating_year_col

@@ -56,3 +56,16 @@ def test_tuning_sums_prune_partitions_and_columns(project):
 def test_batch_jobs_run_without_python_workers(spark, job):
     plan = plan_text(getattr(jobs, job)(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_ingest_shuffles_ratings_once(project):
+    from reelrank.sources.facts import clean_from_keys, enrich, keyed_ratings, ratings_from_keys
+    from reelrank.sources.feed import valid_feed_rows
+
+    keys_plan = plan_text(keyed_ratings(valid_feed_rows(project.rating_log()), project.line_ratings()))
+    tree = keys_plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "SortAggregate" not in keys_plan
+    for derived in (clean_from_keys(project.rating_keys()),
+                    enrich(ratings_from_keys(project.rating_keys()), project.catalog())):
+        tree = plan_text(derived).split("\n\n")[0]
+        assert "Exchange hashpartitioning" not in tree and "SortMergeJoin" not in tree

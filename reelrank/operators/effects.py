@@ -37,7 +37,7 @@ STAGES: tuple[tuple[str, str], ...] = (
 STAGE_KEYS = dict(STAGES)
 KEY_TYPES = {"item_id": T.LongType(), "user_id": T.LongType(), "genres": T.StringType(), "year_diff": T.IntegerType()}
 
-# Penalties the analysis fixes for item, user, genre and time.
+# Fixed penalties for item, user, genre and time, used by refits that are not tuned.
 FIXED_PENALTIES = (2.0, 5.25, 4.0, 340.0)
 
 MODEL_COLUMNS = ("stage", "item_id", "user_id", "genres", "year_diff", "n", "effect", "mu")

@@ -60,12 +60,14 @@ def parse_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_movie_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per movie id (lowest line wins): title, opaque genre string, release year; rejects stored beside."""
     p = _project(spark, source_dir)
     p.catalog_rejects()
     return p.catalog().select("item_id", "title", "genres", "release_year")
 
 
 def build_rating_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rating (feed first, then text drops) joined to the catalog, with rating year and age; stored."""
     return _project(spark, source_dir).facts().select(*FACT_COLUMNS)
 
 
@@ -126,12 +128,14 @@ def fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def item_attributes_from_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre string, release year and rating count per rated movie, as onboarding needs them."""
     return _project(spark, source_dir).item_attributes().select("item_id", "genres", "release_year", "n_ratings")
 
 
 # -- table-wide and per-key statistics ----------------------------------------
 
 def global_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Table-wide counts, rating range and mean, highest user id and time span of the facts."""
     facts = _project(spark, source_dir).facts()
     return facts.agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -148,6 +152,7 @@ def global_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def item_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and mean of ratings per movie, with its catalog title (null when unknown)."""
     p = _project(spark, source_dir)
     stats = explore.key_stats(p.facts(), "item_id")
     titles = p.catalog().select("item_id", "title")
@@ -155,6 +160,7 @@ def item_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and mean of ratings per user, with the user's first and last rating time."""
     return _project(spark, source_dir).facts().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("mean_rating"),
@@ -164,18 +170,22 @@ def user_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rating_matrix_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users, movies and user-movie pairs, and how much of the matrix is filled."""
     return sketches.matrix_density(_project(spark, source_dir).facts())
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie from a fixed-size sketch, with the exact row count."""
     return sketches.approx_distinct_raters(_project(spark, source_dir).facts())
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per whole genre string."""
     return sketches.approx_rating_quantiles(_project(spark, source_dir).facts(), "genres")
 
 
 def approx_heavy_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies holding at least 1% of all ratings, with their counts, for skew monitoring."""
     return sketches.heavy_items(_project(spark, source_dir).facts(), 0.01)
 
 
@@ -189,28 +199,34 @@ def stratified_holdout_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holdout_validation_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact's split: development, or the final 10% validation holdout (uncovered rows returned)."""
     return _project(spark, source_dir).validation_split().select(*KEY, "split")
 
 
 def holdout_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each development fact's split: train, the 20% tuning test, or dropped when uncovered."""
     return _project(spark, source_dir).test_split().select(*KEY, "split")
 
 
 def sample_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact-size seeded sample of development ratings (all of them when fewer) for the age view."""
     return _project(spark, source_dir).sample().select(*KEY, "year_diff", "rating")
 
 
 def random_rating_guess(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seeded uniform star guess for every test rating, the random baseline."""
     test = _project(spark, source_dir).test()
     return test.select(*KEY, "rating", random_star_guess(GUESS_SEED).alias("guess"))
 
 
 def baseline_random_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test error of the random guesses."""
     guesses = random_rating_guess(spark, source_dir)
     return evaluation.rmse_summary(guesses, "guess").select("n", "rmse")
 
 
 def baseline_mean_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test error of always predicting the training mean."""
     p = _project(spark, source_dir)
     mu = p.train().agg(F.avg("rating")).collect()[0][0]
     return evaluation.rmse_summary(p.test().withColumn("pred", F.lit(mu))).select(
@@ -225,46 +241,56 @@ def _hist(spark, source_dir, values_of) -> DataFrame:
 
 
 def hist_ratings_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of log10 ratings per movie over development."""
     return _hist(spark, source_dir, lambda d: explore.log10_counts(d, "item_id"))
 
 
 def hist_item_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of the mean rating per movie over development."""
     return _hist(spark, source_dir, lambda d: explore.key_means(d, "item_id"))
 
 
 def hist_ratings_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of log10 ratings per user over development."""
     return _hist(spark, source_dir, lambda d: explore.log10_counts(d, "user_id"))
 
 
 def hist_user_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of the mean rating per user over development."""
     return _hist(spark, source_dir, lambda d: explore.key_means(d, "user_id"))
 
 
 def hist_ratings_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of log10 ratings per whole genre string over development."""
     return _hist(spark, source_dir, lambda d: explore.log10_counts(d, "genres"))
 
 
 def genre_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and mean of development ratings per whole genre string (null genres as one group)."""
     return explore.key_stats(_project(spark, source_dir).development(), "genres").select(
         "genres", "n", "mean_rating"
     )
 
 
 def supported_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre strings with more than 500 development ratings: the pool for best and worst genres."""
     return genre_rating_stats(spark, source_dir).filter(F.col("n") > F.lit(SUPPORT_MIN))
 
 
 def best_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-rated supported genre strings, ties kept."""
     ranked = explore.rank_with_ties(supported_genres(spark, source_dir), "mean_rating", TOP_GENRES, True)
     return ranked.select("genres", "n", "mean_rating", "rank")
 
 
 def worst_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five worst-rated supported genre strings, ties kept."""
     ranked = explore.rank_with_ties(supported_genres(spark, source_dir), "mean_rating", TOP_GENRES, False)
     return ranked.select("genres", "n", "mean_rating", "rank")
 
 
 def most_rated_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most-rated movies in development, ties kept, with titles."""
     p = _project(spark, source_dir)
     stats = explore.key_stats(p.development(), "item_id")
     ranked = explore.rank_with_ties(stats, "n", TOP_ITEMS, True, decimals=None)
@@ -273,16 +299,19 @@ def most_rated_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_rating_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sampled (age, rating) points for a scatter view."""
     return sample_ratings(spark, source_dir)
 
 
 def mean_rating_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and mean rating per rating age (rating year minus release year) over the sample."""
     return explore.key_stats(_project(spark, source_dir).sample(), "year_diff").select(
         "year_diff", "n", "mean_rating"
     )
 
 
 def age_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares line through the per-age means with its 95% band at each age."""
     return explore.linear_trend(mean_rating_by_age(spark, source_dir), "year_diff", "mean_rating", 0.95)
 
 
@@ -295,18 +324,22 @@ def _stage_effects(spark, source_dir, stage: str) -> DataFrame:
 
 
 def item_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpenalized movie effect per movie on the training rows."""
     return _stage_effects(spark, source_dir, "item")
 
 
 def user_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpenalized user effect per user after the movie effect."""
     return _stage_effects(spark, source_dir, "user")
 
 
 def genre_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpenalized genre effect per whole genre string after movie and user effects."""
     return _stage_effects(spark, source_dir, "genre")
 
 
 def time_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpenalized age effect per rating age after movie, user and genre effects."""
     return _stage_effects(spark, source_dir, "time")
 
 
@@ -316,6 +349,7 @@ def regularized_effects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unclamped predictions of the fixed-penalty model for every test rating (null when a key is unseen)."""
     p = _project(spark, source_dir)
     model = p.model("fixed")
     rows = p.test().select(*KEY, "genres", "year_diff", "rating")
@@ -323,24 +357,29 @@ def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test error for every penalty of each stage's grid: the tuning curves."""
     return _project(spark, source_dir).penalty_curves().select("stage", "penalty", "n_unscored", "rmse")
 
 
 def tune_penalties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The penalty chosen for each stage, in order, with its test error."""
     return _project(spark, source_dir).penalty_choices().select("stage", "step", "penalty", "rmse")
 
 
 def clamped_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test error of the tuned model before and after clamping to 0.5..5, with the prediction range."""
     preds = _project(spark, source_dir).tuned_test_predictions()
     return evaluation.clamped_summary(preds, "pred")
 
 
 def rounded_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnostic test error after clamping and rounding to half stars."""
     preds = _project(spark, source_dir).tuned_test_predictions()
     return evaluation.rounded_summary(preds, "pred")
 
 
 def regularization_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent test-error gain of the tuned penalized model over the unpenalized one."""
     preds = _project(spark, source_dir).tuned_test_predictions()
     err_p = F.col("pred_plain") - F.col("rating")
     err_t = F.col("pred") - F.col("rating")
@@ -368,6 +407,7 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refit_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clamped validation error of the model refitted on development with the tuned penalties."""
     p = _project(spark, source_dir)
     penalties = p.chosen_penalties()
     summary = evaluation.rmse_summary(p.validation_predictions(), "pred")
@@ -379,12 +419,14 @@ def refit_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validation_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and clamped prediction for every validation rating; stored for error analysis."""
     return _project(spark, source_dir).validation_predictions().select(
         *KEY, "rating", "pred_raw", "pred"
     )
 
 
 def rmse_by_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation error by user activity bucket (floor of log10 development ratings)."""
     p = _project(spark, source_dir)
     activity = p.development_model_table().filter(F.col("stage") == "user").select(
         "user_id", F.floor(F.log10(F.col("n").cast("double"))).cast("int").alias("bucket")
@@ -404,6 +446,7 @@ def rmse_by_item_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rmse_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation error per whole genre string."""
     preds = _project(spark, source_dir).validation_predictions()
     return preds.groupBy("genres").agg(*evaluation.rmse_columns(F.col("pred"), F.col("rating")))
 
@@ -411,6 +454,7 @@ def rmse_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- rating sheets and recommendations ------------------------------------------
 
 def parse_rating_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned sheets as typed rows; unreadable entries count as unrated and are reported."""
     p = _project(spark, source_dir)
     p.sheet_unreadable()
     return p.sheet_rows().select("sheet_id", "item_id", "row_no", "title", "rating", "submitted_at")
@@ -431,19 +475,23 @@ def export_rating_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def onboard_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating history extended by every rated sheet row, each sheet numbered as a new user."""
     return _project(spark, source_dir).onboarded().select(*recommend.ONBOARD_COLUMNS)
 
 
 def refit_with_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fixed-penalty model refitted on history and sheets together."""
     return _project(spark, source_dir).onboarded_model_table().select(*MODEL_COLUMNS)
 
 
 def new_user_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In-sample, unclamped error of the refit on each new user's rated rows."""
     p = _project(spark, source_dir)
     return recommend.new_user_rmse(p.onboarded(), p.sheet_users(), p.model("onboarded"))
 
 
 def recommend_for_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten clamped predictions per sheet among its listed movies, ties kept; stored."""
     p = _project(spark, source_dir)
 
     def build():
@@ -455,6 +503,7 @@ def recommend_for_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_top_n_existing_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten unrated popular movies per existing user under the all-facts model; stored."""
     p = _project(spark, source_dir)
 
     def build():
@@ -478,28 +527,34 @@ def _streams(spark: SparkSession, source_dir: str) -> FeedStreams:
 
 
 def stream_ingest_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean ratings table as maintained by the streaming ingest."""
     return _streams(spark, source_dir).clean_ratings().select(
         "user_id", "item_id", "rating", "rated_at", "received_at"
     )
 
 
 def stream_item_running_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-movie count, mean and latest arrival, kept current by the stream."""
     return _streams(spark, source_dir).item_running_stats()
 
 
 def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, valid, late and distinct users per UTC arrival hour, from the stream."""
     return _streams(spark, source_dir).hourly_volume()
 
 
 def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings, distinct raters and movies, and mean per rating day, updated by late rows."""
     return _streams(spark, source_dir).daily_activity()
 
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid and late rows and the worst delay per UTC arrival day, from the stream."""
     return _streams(spark, source_dir).late_arrivals()
 
 
 def stream_genre_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and mean rating per whole genre string, kept current by the stream."""
     return _streams(spark, source_dir).genre_running_mean()
 
 

@@ -69,19 +69,29 @@ class TuningResult:
     plain_rmse: DataFrame  # stage, step, n, n_unscored, rmse
     plain_model: EffectsModel
     tuned_model: EffectsModel
-    test_scored: DataFrame  # test rows with plain and tuned effect columns
+    test_scored: DataFrame  # test rows with plain, tuned (and fixed) effect columns
+    fixed_model: EffectsModel | None = None
 
 
 def key_sums(train: DataFrame, test: DataFrame, key: str, mu: float,
-             plain_cols: Sequence[str], tuned_cols: Sequence[str]) -> DataFrame:
-    """Per-key train and test sums for both chains, in one aggregation."""
+             plain_cols: Sequence[str], tuned_cols: Sequence[str],
+             fixed_cols: Sequence[str] | None = None) -> DataFrame:
+    """Per-key train and test sums for the chains, in one aggregation.
+
+    The plain and tuned chains get train and test sums; a fixed-penalty
+    chain, when given, only needs its train sum.
+    """
     def project(df: DataFrame, is_train: int) -> DataFrame:
-        return df.select(
+        cols = [
             F.col(key),
             F.lit(is_train).alias("_train"),
             _residual(mu, "rating", plain_cols).alias("_rp"),
             _residual(mu, "rating", tuned_cols).alias("_rt"),
-        )
+        ]
+        if fixed_cols is not None:
+            fixed = _residual(mu, "rating", fixed_cols) if is_train else F.lit(None).cast("double")
+            cols.append(fixed.alias("_rf"))
+        return df.select(*cols)
 
     rows = project(train, 1).unionByName(project(test, 0))
     is_train = F.col("_train") == 1
@@ -96,6 +106,8 @@ def key_sums(train: DataFrame, test: DataFrame, key: str, mu: float,
             F.sum(F.when(is_test, r * r)).alias(f"Q{tag}"),
             F.count(F.when(is_test & r.isNull(), 1)).alias(f"u{tag}"),
         ]
+    if fixed_cols is not None:
+        aggs.append(F.sum(F.when(is_train, F.col("_rf"))).alias("Sf"))
     return rows.groupBy(key).agg(*aggs)
 
 
@@ -146,8 +158,14 @@ def choose_penalty(curve: DataFrame) -> tuple[float, float | None]:
 
 
 def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
-         stages: Sequence[tuple[str, str]] = STAGES) -> TuningResult:
-    """Choose each stage's penalty in order, earlier stages fixed at their choices."""
+         stages: Sequence[tuple[str, str]] = STAGES,
+         fixed_penalties: Sequence[float] | None = None) -> TuningResult:
+    """Choose each stage's penalty in order, earlier stages fixed at their choices.
+
+    With ``fixed_penalties`` the model with those penalties is fitted in the
+    same passes (its effects ride along as a third chain), so it costs no
+    further pass or user lookup over the rows.
+    """
     spark = train.sparkSession
     grids = grids or DEFAULT_GRIDS
     keys = [k for _, k in stages]
@@ -157,12 +175,14 @@ def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
     mu = mean_rating(train)
     plain_cols: list[str] = []
     tuned_cols: list[str] = []
+    fixed_cols: list[str] | None = [] if fixed_penalties is not None else None
+    fixed = EffectsModel(mu=mu, penalties=tuple(fixed_penalties)) if fixed_penalties is not None else None
     plain = EffectsModel(mu=mu, penalties=tuple(0.0 for _ in stages))
     tuned = EffectsModel(mu=mu, penalties=())
     curves, choices, plains = [], [], []
     chosen_penalties = []
     for step, (stage, key) in enumerate(stages, start=1):
-        sums = materialize(key_sums(train, test, key, mu, plain_cols, tuned_cols))
+        sums = materialize(key_sums(train, test, key, mu, plain_cols, tuned_cols, fixed_cols))
         points = sweep_curve(sums, grids[stage], "t").collect()
         lam, lam_rmse = choose_from_points([(float(r["penalty"]), r["rmse"]) for r in points])
         chosen_penalties.append(lam)
@@ -176,18 +196,25 @@ def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
         )
         plains.append(plain_point)
         lam_value = F.lit(lam).cast("double")
-        effects = materialize(
-            sums.filter(F.col("n") > 0).select(
-                key,
-                F.col("n").cast("bigint").alias("n"),
-                (F.col("Sp") / F.col("n")).alias("plain"),
-                (F.col("St") / (F.col("n") + lam_value)).alias("tuned"),
-            )
-        )
+        effect_cols = [
+            key,
+            F.col("n").cast("bigint").alias("n"),
+            (F.col("Sp") / F.col("n")).alias("plain"),
+            (F.col("St") / (F.col("n") + lam_value)).alias("tuned"),
+        ]
+        if fixed is not None:
+            fixed_lam = F.lit(float(fixed_penalties[step - 1]))
+            effect_cols.append((F.col("Sf") / (F.col("n") + fixed_lam)).alias("fixed"))
+        effects = materialize(sums.filter(F.col("n") > 0).select(*effect_cols))
         plain.effects[stage] = effects.select(key, "n", F.col("plain").alias("effect"))
         tuned.effects[stage] = effects.select(key, "n", F.col("tuned").alias("effect"))
         pc, tc = f"bp_{stage}", f"bt_{stage}"
-        table = effects.select(key, F.col("plain").alias(pc), F.col("tuned").alias(tc))
+        table_cols = [key, F.col("plain").alias(pc), F.col("tuned").alias(tc)]
+        if fixed is not None:
+            fixed.effects[stage] = effects.select(key, "n", F.col("fixed").alias("effect"))
+            table_cols.append(F.col("fixed").alias(f"bf_{stage}"))
+            fixed_cols.append(f"bf_{stage}")
+        table = effects.select(*table_cols)
         last = step == len(stages)
         if not last:
             train = lookup(train, table, key)
@@ -217,4 +244,5 @@ def tune(train: DataFrame, test: DataFrame, grids: dict | None = None,
         plain_model=plain,
         tuned_model=tuned,
         test_scored=test,
+        fixed_model=fixed,
     )

@@ -349,11 +349,13 @@ def regularized_effects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unclamped predictions of the fixed-penalty model for every test rating (null when a key is unseen)."""
-    p = _project(spark, source_dir)
-    model = p.model("fixed")
-    rows = p.test().select(*KEY, "genres", "year_diff", "rating")
-    return model.predict(rows).select(*KEY, "rating", "pred")
+    """Unclamped predictions of the fixed-penalty model for every test rating (null when a key is unseen).
+
+    The fixed-penalty effects are fitted in the tuning passes, and the test
+    rows already carry them there, so scoring costs no further lookups.
+    """
+    preds = _project(spark, source_dir).tuned_test_predictions()
+    return preds.select(*KEY, "rating", F.col("pred_fixed").alias("pred"))
 
 
 def penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ class RatingProject:
     # -- tuning and models -------------------------------------------------------
     @cached_property
     def _tuning(self):
-        return tune(self.train(), self.test(), DEFAULT_GRIDS)
+        return tune(self.train(), self.test(), DEFAULT_GRIDS, fixed_penalties=FIXED_PENALTIES)
 
     def penalty_curves(self) -> DataFrame:
         return self.stored("penalty_curves", lambda: self._tuning.curves)
@@ -175,15 +175,18 @@ class RatingProject:
         return self.stored("tuned_model", lambda: self._tuning.tuned_model.table())
 
     def tuned_test_predictions(self) -> DataFrame:
-        """Test rows with the tuned and the unpenalized four-stage predictions."""
+        """Test rows with the tuned, unpenalized and fixed-penalty four-stage predictions."""
         def build():
             t = self._tuning
             mu = F.lit(t.mu)
-            pred_t, pred_p = mu, mu
+            pred_t, pred_p, pred_f = mu, mu, mu
             for stage, _ in STAGES:
                 pred_t = pred_t + F.col(f"bt_{stage}")
                 pred_p = pred_p + F.col(f"bp_{stage}")
-            return t.test_scored.select(*KEY, "rating", pred_t.alias("pred"), pred_p.alias("pred_plain"))
+                pred_f = pred_f + F.col(f"bf_{stage}")
+            return t.test_scored.select(
+                *KEY, "rating", pred_t.alias("pred"), pred_p.alias("pred_plain"), pred_f.alias("pred_fixed")
+            )
         return self.stored("tuned_test_predictions", build)
 
     def chosen_penalties(self) -> tuple[float, ...]:
@@ -191,8 +194,8 @@ class RatingProject:
         return tuple(rows[s] for s, _ in STAGES)
 
     def fixed_model_table(self) -> DataFrame:
-        """Train fit with the fixed penalties 2, 5.25, 4 and 340."""
-        return self.stored("fixed_model", lambda: fit_effects(self.train(), FIXED_PENALTIES).table())
+        """Train fit with the fixed penalties 2, 5.25, 4 and 340 (from the tuning passes)."""
+        return self.stored("fixed_model", lambda: self._tuning.fixed_model.table())
 
     def model(self, name: str) -> EffectsModel:
         """A stored model by name, loaded once per project."""

@@ -60,3 +60,25 @@ def test_larger_penalty_never_grows_an_effect(spark):
     small = {r.item_id: r.effect for r in fit_effects(train, (0.0, 0, 0, 0)).effects["item"].collect()}
     large = {r.item_id: r.effect for r in fit_effects(train, (10.0, 0, 0, 0)).effects["item"].collect()}
     assert all(abs(large[k]) <= abs(small[k]) + 1e-15 for k in small)
+
+
+def test_fixed_chain_equals_a_separate_fit(spark):
+    from reelrank.operators.effects import STAGE_KEYS
+
+    train, test = _data(spark)
+    penalties = (2.0, 5.25, 4.0, 340.0)
+    grids = {"item": [0.0, 1.0], "user": [0.0, 2.0], "genre": [0.0], "time": [0.0, 30.0]}
+    result = tune(train, test, grids, fixed_penalties=penalties)
+    separate = fit_effects(train, penalties)
+    for stage, key in STAGE_KEYS.items():
+        got = {r[key]: r.effect for r in result.fixed_model.effects[stage].collect()}
+        want = {r[key]: r.effect for r in separate.effects[stage].collect()}
+        assert set(got) == set(want)
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12) for k in want)
+    mu = F.lit(result.mu)
+    pred = mu + F.col("bf_item") + F.col("bf_user") + F.col("bf_genre") + F.col("bf_time")
+    got = {(r.user_id, r.item_id, r.rated_at): r.p for r in result.test_scored.select(
+        "user_id", "item_id", "rated_at", pred.alias("p")).collect()}
+    want = {(r.user_id, r.item_id, r.rated_at): r.pred for r in separate.predict(test).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)

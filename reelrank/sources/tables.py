@@ -12,12 +12,14 @@ one clean copy of every row.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,8 +128,24 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_base(spark)}/rdd")
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source: stored tables are only reused by the code that built them."""
+    package = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        h.update(str(path.relative_to(package)).encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def workspace_for(spark: SparkSession, source_dir: str) -> str:
-    """Folder for the stored tables derived from one input snapshot."""
+    """Folder for the stored tables derived from one input snapshot by this version of the code.
+
+    A checkpoint folder outlives a session (it may be set for the whole
+    cluster), so the folder is keyed by the input location and by the code:
+    a changed job never picks up a table built by older code.
+    """
     location = source_dir if "://" in source_dir else os.path.abspath(source_dir)
     digest = hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_base(spark)}/reelrank/{digest}"
+    return f"{checkpoint_base(spark)}/reelrank/{digest}/{code_digest()}"

@@ -35,3 +35,12 @@ def test_newest_complete_build_wins(spark, scratch_dir):
     newest = write_table(spark.range(2), root, "t")
     assert complete_build(spark, root, "t") == newest
     assert load_or_build(spark, root, "t", lambda: spark.range(9)).count() == 2
+
+
+def test_workspace_is_keyed_by_input_and_code(spark):
+    from reelrank.sources.tables import code_digest, workspace_for
+
+    a = workspace_for(spark, "/data/one")
+    assert a == workspace_for(spark, "/data/one/")
+    assert a != workspace_for(spark, "/data/two")
+    assert a.endswith("/" + code_digest()) and len(code_digest()) == 12

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, quality
+from reelrank.llm import exact_dedup, mixing, packing, quality, sharding, token_files
+from reelrank.llm.stored import stored
+from reelrank.operators.joins import lookup
+from reelrank.sources.tables import checkpoint_base, new_build_id
+
+SHARDS = 40
+#: Bytes that a row takes besides its text.
+ROW_BYTES = 16
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,3 +36,54 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text: the latest, by id."""
     found = exact_dedup.find_copies(_table(spark, source_dir, "documents"), keep="largest")
     return found.withColumnRenamed("digest", "text_sha256")
+
+
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens, with a checksum of the ids found there."""
+    sequences = packing.pack(packing.encode_documents(_table(spark, source_dir, "documents")))
+    pieces = sequences.select("sequence_id", "ids", F.explode("pieces").alias("piece"))
+    own_ids = F.substring(F.col("ids"), F.col("piece.offset").cast("int") * 4 + 1, F.col("piece.length").cast("int") * 4)
+    return pieces.select(
+        "piece.doc_id",
+        "piece.start",
+        "piece.length",
+        F.crc32(own_ids).alias("ids_crc32"),
+        "piece.doc_tokens",
+        "sequence_id",
+        "piece.offset",
+    )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard and slot of every document: near equal bytes, equal texts together."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = _table(spark, source_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    placed = sharding.assign_shards(rows, group="text_hash", size="size", order="doc_id", shards=SHARDS)
+    return placed.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def token_file_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as read back from the token files written for the whole table."""
+    docs = _table(spark, source_dir, "documents")
+    folder = f"{checkpoint_base(spark)}/text/token_files/{new_build_id()}"
+    manifest = token_files.write_token_files(docs, folder)
+    return token_files.read_token_files(spark, manifest, docs.schema["doc_id"].dataType)
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes, beside its source's size and target."""
+    docs = _table(spark, source_dir, "documents")
+    sizes = stored(
+        docs.select("doc_id", "source", F.size(quality.words_of(F.coalesce(F.col("text"), F.lit("")))).cast("long").alias("size")),
+        "document_sizes",
+    )
+    plan = mixing.plan_sources(sizes)
+    by_source = plan.select("source", "source_size", "target")
+    counted = lookup(mixing.with_copies(sizes, plan), by_source, "source")
+    return counted.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-_proven_rows: dict[tuple[str, int], int] = {}
+# A table, the rows counted in it and the limit at which counting stopped, by application and plan hash.
+_counted: dict[tuple[str, int], tuple[DataFrame, int, int]] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -23,13 +24,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The count is one action on what is normally a small stored table; it is
     the proof of size that a broadcast needs.  A table joined twice (train
-    and test rows, say) is counted once: the proof is remembered by plan.
+    and test rows, say) is counted once: the proof is remembered by plan.  A
+    count stops just above its limit, so a later call with a higher limit
+    counts again unless the whole table was counted.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    n = _proven_rows.get(key)
-    if n is None:
+    known, n, limit = _counted.get(key, (None, 0, -1))
+    if known is None or not known.sameSemantics(df) or limit < min(n, max_rows):
         n = df.limit(max_rows + 1).count()
-        _proven_rows[key] = n
+        _counted[key] = df, n, max_rows
     return F.broadcast(df) if n <= max_rows else df
 
 

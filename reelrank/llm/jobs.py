@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, mixing, packing, quality, sharding, token_files
+from reelrank.llm import exact_dedup, mixing, ngram_join, packing, quality, sharding, token_files
 from reelrank.llm.stored import stored
 from reelrank.operators.joins import lookup
 from reelrank.sources.tables import checkpoint_base, new_build_id
@@ -38,6 +38,11 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumnRenamed("digest", "text_sha256")
 
 
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the first of those it is linked with by nearly equal sets of four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1024 tokens, with a checksum of the ids found there."""
     sequences = packing.pack(packing.encode_documents(_table(spark, source_dir, "documents")))

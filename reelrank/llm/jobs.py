@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, mixing, ngram_join, packing, quality, sharding, token_files
+from reelrank.llm import exact_dedup, mixing, ngram_join, packing, quality, sharding, token_files, url_filter
 from reelrank.llm.stored import stored
 from reelrank.operators.joins import lookup
 from reelrank.sources.tables import checkpoint_base, new_build_id
@@ -18,6 +18,13 @@ SHARDS = 40
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
 
+URL_RULES = (
+    url_filter.Rule("net", "/", allow=False),
+    url_filter.Rule("example.net", "/en/", allow=True),
+    url_filter.Rule("example.com", "/de/", allow=False),
+    url_filter.Rule("org", "/fr/", allow=True),
+)
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -43,6 +50,15 @@ def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return ngram_join.similar_documents(_table(spark, source_dir, "documents"), words=4, percent=85)
 
 
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to allow each page's address: by rule, else by a model of the addresses that rules decide."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    host, path = url_filter.host_and_path(F.col("url"))
+    decided = url_filter.by_rule(F.col("url"), URL_RULES)
+    labelled = pages.select(host.alias("host"), path.alias("path"), decided["allow"].alias("allow"))
+    return url_filter.judge_urls(pages, URL_RULES, labelled).drop("url")
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1024 tokens, with a checksum of the ids found there."""
     sequences = packing.pack(packing.encode_documents(_table(spark, source_dir, "documents")))

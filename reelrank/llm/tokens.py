@@ -22,9 +22,13 @@ ID = np.dtype("<u4")
 MEMORY_WORDS = 1_000_000
 #: Longer stretches without a border are encoded each time they occur.
 LONGEST_REMEMBERED = 64
+_WORDS_IN_A_ROW = 500
 
 _BLANK = 0x20
 _IS_ASCII_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, _BLANK])
+_IS_ALNUM = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
+# The apostrophe can belong to the letters after it ('s, 're).
+_IS_MARK = np.array([32 < i < 127 and not chr(i).isalnum() and i != ord("'") for i in range(256)])
 # First bytes of the characters among which Unicode has further white space.
 _MAY_BEGIN_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -43,9 +47,10 @@ def tokenizer_definition(path: str | None = None) -> str:
 def word_borders(data: np.ndarray) -> np.ndarray:
     """Marks the places in UTF-8 ``data`` where the tokenizer surely splits.
 
-    That is before a single blank between two visible characters, and on both
-    sides of any other single white space there.  Where longer white space
-    may be involved, there is no border: the words there stay together.
+    That is before a single blank between two visible characters, on both
+    sides of any other single white space there, and between letters or digits
+    and punctuation.  Where longer white space may be involved, there is no
+    border: the words there stay together.
     """
     at = np.flatnonzero(_IS_ASCII_SPACE[data[1:-1]]) + 1 if len(data) > 2 else np.zeros(0, np.int64)
     before_is_visible = ~_IS_ASCII_SPACE[data[at - 1]]
@@ -57,6 +62,8 @@ def word_borders(data: np.ndarray) -> np.ndarray:
     borders = np.zeros(len(data) + 1, bool)
     borders[at] = True
     borders[at[data[at] != _BLANK] + 1] = True
+    alnum, mark = _IS_ALNUM[data], _IS_MARK[data]
+    borders[1:-1] |= (alnum[:-1] & mark[1:]) | (mark[:-1] & alnum[1:])
     return borders
 
 
@@ -68,16 +75,41 @@ class WordEncoder:
         # A special token's name inside a text is ordinary text.
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        # In a byte-level vocabulary every character of a token's name stands for one byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._id_bytes[list(vocabulary.values())] = [len(name) for name in vocabulary]
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of each word.
+
+        Words of a blank and letters never merge with each other.  They are
+        encoded in a row, a few hundred at a time, which is faster; every id
+        stands for a known number of bytes, so the row can be taken apart.
+        """
+        plain = [word for word in words if word[0] == " " and word[1:].isalnum()]
+        learned = {}
+        rows = [plain[k : k + _WORDS_IN_A_ROW] for k in range(0, len(plain), _WORDS_IN_A_ROW)]
+        for row, encoded in zip(rows, self._encode(["".join(row) for row in rows]), strict=True):
+            ids = np.array(encoded, ID)
+            ends = np.cumsum([len(word.encode()) for word in row])
+            cuts = ((np.searchsorted(np.cumsum(self._id_bytes[ids]), ends) + 1) * ID.itemsize).tolist()
+            packed = ids.tobytes()
+            learned.update((word, packed[a:b]) for word, a, b in zip(row, [0, *cuts], cuts, strict=False))
+        others = [word for word in words if word not in learned]
+        learned.update((word, np.array(ids, ID).tobytes()) for word, ids in zip(others, self._encode(others), strict=True))
+        return learned
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         if len(self._known) > MEMORY_WORDS:
             self._known = {}
         known = self._known
-        new = [word for word in words if word not in known]
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: np.array(e.ids, ID).tobytes() for word, e in zip(new, encoded, strict=True)}
+        fresh = self._learn([word for word in words if word not in known])
         known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_REMEMBERED)
-        return [fresh[word] if word in fresh else known[word] for word in words]
+        return [known[word] if word in known else fresh[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where each text's ids begin (with the end last).

@@ -47,7 +47,8 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for row, texts in text_bytes.slices(batch["text"]):
                 sets = shingle_sets(texts, words)
-                keys = iter(sketcher.keys([s for s in sets if len(s)]).tolist())
+                lengths = np.array([len(s) for s in sets if len(s)], np.int64)
+                keys = iter(sketcher.keys(np.concatenate(sets), np.cumsum(lengths) - lengths).tolist())
                 columns = {
                     "doc_id": batch["doc_id"].slice(row, len(texts)),
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -83,49 +84,32 @@ def _segments(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, shingles array<long>")
 
 
-def _can_link(a: str, b: str, percent: int) -> Column:
-    """Whether the shingles that other documents have too are enough for a link."""
-    most = F.least(f"{a}.shared", f"{b}.shared")
-    return 100 * most >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - most)
+def _reaches(most: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether an overlap of ``most`` is enough to link two sets of these sizes."""
+    return 100 * most >= percent * (n_a + n_b - most)
 
 
-def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough: partial overlaps, summed for each pair."""
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with their ``overlap``: partial counts of each fragment, summed for each pair."""
     of_a = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("in_a"))
     of_b = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("in_b"))
-    overlaps = (
-        pairs.join(of_a, "a")
-        .join(of_b, ["b", "fragment"])
-        .groupBy("a", "b")
-        .agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("overlap"))
-    )
-    n_a, n_b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    union = F.col("n_a") + F.col("n_b") - F.col("overlap")
-    return overlaps.join(n_a, "a").join(n_b, "b").where(100 * F.col("overlap") >= percent * union).select("a", "b")
+    partial = F.size(F.array_intersect("in_a", "in_b"))
+    return pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.sum(partial).alias("overlap"))
 
 
-def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents that are linked by similar sets of ``words``-word shingles.
+def _links(overlaps: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    n_a, n_b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    enough = _reaches(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)
+    return overlaps.join(n_a, "a").join(n_b, "b").where(enough).select("a", "b")
 
-    Two documents are linked when their overlap is at least ``percent`` per
-    cent of their union.  Words are divided by white space, and A to Z count
-    as lower case.
 
-    Columns: ``doc_id`` (long), ``n_shingles``, ``component_id`` (the smallest
-    id reachable by links, the document itself included).  A text with fewer
-    words than a shingle counts as one shingle; a text without words, or null,
-    is linked with nothing.  Rows that repeat an id with the same text are
-    linked like any other equal texts.  Other columns are not looked at.
-    """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(_sketches(docs, words, percent), "shingle_sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-    ones = sketches.join(classes.select(F.col("first_id").alias("doc_id"), "set_digest"), ["doc_id", "set_digest"])
-    buckets = stored(ones.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")), "buckets")
+def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that are linked with another one.
 
-    shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    open_buckets = stored(buckets.join(shared_buckets, "bucket"), "shared_buckets")
-    segments = stored(_segments(docs.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi"), words), "segments")
+    ``buckets`` (``doc_id``, ``bucket``) says which sets may be similar,
+    ``segments`` (``doc_id``, ``fragment``, ``shingles``) has their members.
+    A set that is linked with none is not listed.
+    """
     own = (
         segments.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -134,30 +118,82 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
     )
-    sizes = open_buckets.select("doc_id", "n_shingles").distinct().join(own, "doc_id", "left")
+    sizes = segments.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("n_shingles")).join(own, "doc_id", "left")
     sizes = sizes.withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     able = stored(sizes.where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("own"), "candidates")
     members = stored(
-        open_buckets.select("doc_id", "bucket").join(able, "doc_id").select("bucket", F.struct("doc_id", "n_shingles", "shared").alias("a")),
+        buckets.select("doc_id", "bucket").join(able, "doc_id").select("bucket", F.struct("doc_id", "n_shingles", "shared").alias("a")),
         "candidate_buckets",
     )
 
+    # First every set with the centre of its buckets, the one with the smallest share of its own shingles.
     own_share = 1 - F.col("a.shared") / F.col("a.n_shingles")
     centres = members.groupBy("bucket").agg(F.min(F.struct(own_share, "a.doc_id", "a")).alias("centre"))
     with_centre = members.join(centres.select("bucket", F.col("centre.a").alias("b")), "bucket")
-    spokes = with_centre.where("a.doc_id != b.doc_id").where(_can_link("a", "b", percent))
-    links = stored(_links(_pairs(spokes), segments, able, percent), "similar_pairs")
+    most = F.least("a.shared", "b.shared")
+    can_link = _reaches(most, F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
+    pairs = with_centre.where("a.doc_id != b.doc_id").where(can_link)
+    overlaps = stored(_overlaps(_pairs(pairs), segments), "overlaps")
+    links = stored(_links(overlaps, able, percent), "similar_pairs")
 
+    # Then the sets that share a bucket and are not connected by now.
     groups = components(links).withColumnRenamed("node", "doc_id")
-    placed = members.join(groups, F.col("a.doc_id") == groups["doc_id"], "left").select(
-        "bucket", "a", F.coalesce("component", "a.doc_id").alias("component")
+    placed = with_centre.join(groups, F.col("a.doc_id") == groups["doc_id"], "left").select(
+        "bucket", "a", F.col("b.doc_id").alias("centre"), F.coalesce("component", "a.doc_id").alias("component")
     )
     split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("bucket")
-    rest = stored(placed.join(split, "bucket"), "unconnected")
-    others = rest.select("bucket", F.col("a").alias("b"), F.col("component").alias("component_b"))
-    apart = rest.join(others, "bucket").where("component < component_b").where(_can_link("a", "b", percent))
-    more = _links(_pairs(apart), segments, able, percent)
-    groups = components(links.unionByName(more))
+    rest = placed.join(split, "bucket").withColumns({"low": F.least("centre", "a.doc_id"), "high": F.greatest("centre", "a.doc_id")})
+    rest = rest.join(overlaps.toDF("low", "high", "overlap"), ["low", "high"], "left")
+    with_itself = F.when(F.col("centre") == F.col("a.doc_id"), F.col("a.n_shingles"))
+    rest = rest.select("bucket", F.col("a").alias("set"), "component", F.coalesce(with_itself, "overlap").alias("with_centre"))
+    buckets_of = rest.groupBy(F.col("set.doc_id").alias("id")).agg(F.collect_set("bucket").alias("buckets"))
+    rest = stored(rest.join(buckets_of, F.col("set.doc_id") == F.col("id")).drop("id"), "unconnected")
+    apart = _unconnected_pairs(rest, percent)
+    more = _links(_overlaps(apart, segments), able, percent)
+    return components(links.unionByName(more))
+
+
+def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
+    """Pairs in a common bucket but in different components that can still be similar.
+
+    Both sets have been compared with the bucket's centre.  They share at most
+    what the smaller of these overlaps holds, and outside the centre at most
+    what the one with fewer such shingles has.  A pair with several common
+    buckets is taken from the first.
+    """
+    x, y = rest.alias("x"), rest.alias("y")
+    outside = F.least(F.col("x.set.shared") - F.col("x.with_centre"), F.col("y.set.shared") - F.col("y.with_centre"))
+    both_known = F.col("x.with_centre").isNotNull() & F.col("y.with_centre").isNotNull()
+    most = F.when(both_known, F.least("x.with_centre", "y.with_centre") + outside).otherwise(F.least("x.set.shared", "y.set.shared"))
+    can_link = _reaches(most, F.col("x.set.n_shingles"), F.col("y.set.n_shingles"), percent)
+    is_first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
+    joined = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & can_link & is_first)
+    return _pairs(joined.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")))
+
+
+def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents that are linked by similar sets of ``words``-word shingles.
+
+    Two documents are linked when their overlap is at least ``percent`` per
+    cent of their union.  Words are divided by white space, and A to Z count
+    as lower case.
+
+    Columns: ``doc_id`` (long), ``n_shingles``, ``component_id`` (the smallest
+    id reachable by links, the document itself included).  A text with fewer
+    words than a shingle counts as one shingle; a text without words, or null,
+    is linked with nothing.  Rows that repeat an id with the same text are
+    linked like any other equal texts.  Other columns are not looked at.
+    """
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    sketches = stored(_sketches(docs, words, percent), "shingle_sketches")
+    classes = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
+    ones = sketches.join(classes.select(F.col("first_id").alias("doc_id"), "set_digest"), ["doc_id", "set_digest"])
+    buckets = stored(ones.dropDuplicates(["doc_id"]).select("doc_id", F.explode("buckets").alias("bucket")), "buckets")
+
+    shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    open_buckets = stored(buckets.join(shared_buckets, "bucket"), "shared_buckets")
+    segments = stored(_segments(docs.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi"), words), "segments")
+    groups = connect(open_buckets, segments, percent)
 
     # From documents to the one that stands for their set, and on to its component.
     return (

@@ -6,10 +6,21 @@ returns a DataFrame with one row for each document (or page, or piece).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, mixing, ngram_join, packing, quality, sharding, token_files, url_filter
+from reelrank.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    token_files,
+    url_filter,
+)
 from reelrank.llm.stored import stored
 from reelrank.operators.joins import lookup
 from reelrank.sources.tables import checkpoint_base, new_build_id
@@ -30,6 +41,16 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how many lines it has and which of them repeat an earlier line of any document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    removed = line_dedup.repeated_lines(docs)
+    counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    return counted.join(removed, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
+    )
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures of every document's text and whether the line rules keep it."""
     judged = quality.judge(_table(spark, source_dir, "documents").select("doc_id", "text"))
@@ -59,6 +80,21 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, labelled).drop("url")
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans with the tagger's."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1024 tokens, with a checksum of the ids found there."""
     sequences = packing.pack(packing.encode_documents(_table(spark, source_dir, "documents")))

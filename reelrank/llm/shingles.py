@@ -80,31 +80,51 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def character_shingles(texts: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of ``characters`` characters of all texts in a row, and where each text's begin (with the end last).
+
+    Capitals count as small letters.  The texts hold no line feed.  One that
+    is shorter than a shingle has none.
+    """
+    codes = np.frombuffer("\n".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.flatnonzero(codes == 10)
+    joined = np.zeros(max(0, len(codes) - characters + 1), np.uint64)
+    for k in range(characters):
+        joined = joined * np.uint64(_BASE) + codes[k : k + len(joined)]
+    counts = np.maximum(np.diff(ends, prepend=-1) - characters, 0)
+    # A shingle belongs to a text if no end lies inside it.
+    at = np.arange(len(joined))
+    inside = np.searchsorted(ends, at) == np.searchsorted(ends, at + characters)
+    return mix(joined[inside]), np.concatenate([[0], np.cumsum(counts)])
+
+
 class Sketcher:
     """Bucket keys such that two similar sets almost surely have one in common.
 
     A key stands for the smallest members of a set in ``ROWS`` random orders.
     Two sets of Jaccard similarity s have all of them in common with the
     probability s ** ROWS; there are so many keys that a pair at the threshold
-    misses every bucket less than once in a thousand million times.
+    misses every bucket with the probability ``miss`` at most.
     """
 
     ROWS = 5
-    MISS = 1e-9
 
-    def __init__(self, similarity: float):
-        self.bands = math.ceil(math.log(self.MISS) / math.log(1 - similarity**self.ROWS))
+    def __init__(self, similarity: float, miss: float = 1e-9):
+        self.bands = math.ceil(math.log(miss) / math.log(1 - similarity**self.ROWS))
         orders = np.random.default_rng(21)
         self._factors = orders.integers(0, 1 << 31, self.bands * self.ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
         self._shifts = orders.integers(0, 1 << 32, self.bands * self.ROWS, np.uint32)
 
-    def keys(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A row of keys for each set; no set may be empty."""
-        if not sets:
-            return np.zeros((0, self.bands), np.int64)
-        members = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-        begin = np.cumsum([0, *map(len, sets[:-1])])
-        keys = np.zeros((len(sets), self.bands), np.uint64)
+    def keys(self, members: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """A row of keys for each set.
+
+        ``members`` has all sets in a row, repeated members allowed, and
+        ``begin`` says where each begins.  No set may be empty.
+        """
+        keys = np.zeros((len(begin), self.bands), np.uint64)
+        if not len(begin):
+            return keys.view(np.int64)
+        members = (members >> np.uint64(32)).astype(np.uint32)
         for k, (factor, shift) in enumerate(zip(self._factors, self._shifts, strict=True)):
             smallest = np.minimum.reduceat(members * factor + shift, begin)
             band = k // self.ROWS

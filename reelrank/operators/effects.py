@@ -140,10 +140,10 @@ def fit_effects(
     return model
 
 
-def model_from_table(table: DataFrame) -> EffectsModel:
+def model_from_table(table: DataFrame, penalties: Sequence[float] = ()) -> EffectsModel:
     """Rebuild a model from its stored long table."""
     mu_row = table.agg(F.first("mu").alias("mu")).collect()[0]
-    model = EffectsModel(mu=float(mu_row["mu"]), penalties=())
+    model = EffectsModel(mu=float(mu_row["mu"]), penalties=tuple(penalties))
     present = {r["stage"] for r in table.select("stage").distinct().collect()}
     for stage, key in STAGES:
         if stage in present:

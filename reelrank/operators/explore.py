@@ -84,14 +84,26 @@ def rank_with_ties(df: DataFrame, value: Column | str, k: int, descending: bool
 def item_attributes(facts: DataFrame) -> DataFrame:
     """Genre string and release year per rated movie, with its number of ratings.
 
-    Every fact row of a movie carries the same catalog values, so any row's
-    values serve; ``max`` is a deterministic choice that keeps nulls null.
+    Every fact row of a movie carries the same catalog values, so grouping by
+    them too gives one row for each movie, by hash aggregation.
     """
-    return facts.groupBy("item_id").agg(
-        F.max("genres").alias("genres"),
-        F.max("release_year").alias("release_year"),
-        F.count(F.lit(1)).alias("n_ratings"),
-    )
+    return facts.groupBy("item_id", "genres", "release_year").agg(F.count(F.lit(1)).alias("n_ratings"))
+
+
+#: Genre strings that name no genre.
+NO_GENRES = ("", "(no genres listed)")
+
+
+def taste_profile(scored: DataFrame, penalty: float) -> DataFrame:
+    """How much more each user likes each single genre than expected.
+
+    ``scored`` has user_id, genres and ``residual``.  A rating counts fully
+    for every name in its genre string; the sum is shrunk like an effect.
+    """
+    names = F.array_remove(F.array_distinct(F.split("genres", r"\|")), "")
+    single = scored.filter(~F.col("genres").isin(*NO_GENRES)).select("user_id", F.explode(names).alias("genre"), "residual")
+    n = F.count(F.lit(1))
+    return single.groupBy("user_id", "genre").agg(n.alias("n"), (F.sum("residual") / (n + F.lit(penalty))).alias("taste"))
 
 
 def linear_trend(points: DataFrame, x: str = "year_diff", y: str = "mean_rating",

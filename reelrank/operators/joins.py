@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sources.tables import checkpoint_base, write_table
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
@@ -65,9 +67,10 @@ def lookup(
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage with a table in the shared checkpoint folder.
 
-    The checkpoint goes to the cluster's shared checkpoint folder, so a lost
-    executor does not force the chain of joins behind ``df`` to rerun.
+    A lost executor then does not force the chain of joins behind ``df`` to
+    rerun.  The table is compressed and read by column, unlike a row checkpoint.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, f"{checkpoint_base(spark)}/reelrank/steps", "step"))

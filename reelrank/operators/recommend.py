@@ -46,27 +46,37 @@ def attach_attributes(rows: DataFrame, attributes: DataFrame, year: int) -> Data
     )
 
 
-def onboard_users(facts: DataFrame, sheet_rows: DataFrame, attributes: DataFrame,
-                  users: DataFrame | None = None, year: int = DEFAULT_SHEET_YEAR,
-                  history_time_effect: bool = True) -> DataFrame:
-    """The rating history extended by every rated sheet row.
+def rated_sheet_rows(sheet_rows: DataFrame, attributes: DataFrame, users: DataFrame,
+                     year: int = DEFAULT_SHEET_YEAR) -> DataFrame:
+    """Every rated sheet row as a row of the rating history, under its sheet's new user."""
+    rated = sheet_rows.filter(F.col("rating").isNotNull()).join(users, "sheet_id")
+    return attach_attributes(rated, attributes, year).select(
+        "user_id", "item_id", F.lit(None).cast("bigint").alias("rated_at"), "rating", "genres",
+        "release_year", "rating_year", "year_diff", F.lit("sheet").alias("source"), "sheet_id",
+    )
+
+
+def append_to_history(facts: DataFrame, new_rows: DataFrame, history_time_effect: bool = True) -> DataFrame:
+    """The rating history with the new users' rows after it.
 
     History rows keep their own age (``year_diff``).  With
     ``history_time_effect=False`` they get none, as when only the new rows
     carry a rating year; age effects then come from the sheets alone.
     """
-    users = sheet_users(facts, sheet_rows) if users is None else users
-    rated = sheet_rows.filter(F.col("rating").isNotNull()).join(users, "sheet_id")
-    sheet_part = attach_attributes(rated, attributes, year).select(
-        "user_id", "item_id", F.lit(None).cast("bigint").alias("rated_at"), "rating", "genres",
-        "release_year", "rating_year", "year_diff", F.lit("sheet").alias("source"), "sheet_id",
-    )
     history_age = F.col("year_diff") if history_time_effect else F.lit(None).cast("int")
     history = facts.select(
         "user_id", "item_id", "rated_at", "rating", "genres", "release_year", "rating_year",
         history_age.alias("year_diff"), F.lit("history").alias("source"), F.lit(None).cast("string").alias("sheet_id"),
     )
-    return history.unionByName(sheet_part)
+    return history.unionByName(new_rows)
+
+
+def onboard_users(facts: DataFrame, sheet_rows: DataFrame, attributes: DataFrame,
+                  users: DataFrame | None = None, year: int = DEFAULT_SHEET_YEAR,
+                  history_time_effect: bool = True) -> DataFrame:
+    """The rating history extended by every rated sheet row."""
+    users = sheet_users(facts, sheet_rows) if users is None else users
+    return append_to_history(facts, rated_sheet_rows(sheet_rows, attributes, users, year), history_time_effect)
 
 
 def new_user_rmse(onboarded: DataFrame, users: DataFrame, model: EffectsModel) -> DataFrame:
@@ -162,9 +172,8 @@ def recommend_existing_users(facts: DataFrame, model: EffectsModel, popular: Dat
         if pending.isEmpty():
             break
         cands = (
-            pending.select("user_id", "b_user", "rated", "limit",
-                           F.explode(F.sequence(F.lit(1), F.col("limit"))).alias("pos"))
-            .filter(~F.array_contains(F.col("rated"), F.col("pos")))
+            pending.select("user_id", "b_user", "limit",
+                           F.explode(F.array_except(F.sequence(F.lit(1), F.col("limit")), "rated")).alias("pos"))
             .join(by_pos, "pos")
             .withColumn("pred", clamp(F.lit(mu) + F.col("b_user") + F.col("s")))
             .withColumn("_p", F.round("pred", RANK_DECIMALS))

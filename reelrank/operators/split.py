@@ -15,11 +15,11 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import digest_uint32, key_text
-from reelrank.operators.joins import bounded_broadcast, materialize
+from reelrank.operators.joins import bounded_broadcast, lookup, materialize
 from reelrank.operators.selection import at_or_below_cutoff, kth_smallest_cutoffs
 from reelrank.sources.feed import RATING_KEY
 
@@ -35,11 +35,6 @@ def holdout_quota(m: int, p) -> int:
     return math.ceil(m * Fraction(str(p)))
 
 
-# Above this many distinct values the breaks come from Spark's percentile
-# aggregate instead of a per-value count table.
-MAX_COUNTED_VALUES = 1000
-
-
 def quantiles_from_counts(counts: dict, qs=QUANTILES) -> list[float]:
     """Quantiles with linear interpolation at (n-1)q, from value -> count."""
     values = sorted(counts)
@@ -65,25 +60,16 @@ def quantiles_from_counts(counts: dict, qs=QUANTILES) -> list[float]:
     return out
 
 
-def rating_value_counts(df: DataFrame, rating_col: str = "rating") -> dict | None:
-    """Rows per distinct rating, or None when there are too many values to list."""
-    counts = df.groupBy(rating_col).count().limit(MAX_COUNTED_VALUES + 1).collect()
-    if len(counts) > MAX_COUNTED_VALUES:
-        return None
-    return {float(r[rating_col]): r["count"] for r in counts if r[rating_col] is not None}
+def rating_value_counts(df: DataFrame, rating_col: str = "rating") -> dict:
+    """Rows per distinct rating; a star rating takes ten values at most."""
+    counts = df.filter(F.col(rating_col).isNotNull()).groupBy(rating_col).count().collect()
+    return {float(r[rating_col]): r["count"] for r in counts}
 
 
 def rating_breaks(df: DataFrame, rating_col: str = "rating", counts: dict | None = None) -> list[float]:
-    """Distinct quantile breaks of the rating, ascending.
-
-    Ratings take at most ten values, so one pass counting rows per value
-    gives exact quantiles; ``percentile`` covers columns with many values.
-    """
+    """Distinct quantile breaks of the rating, ascending, exact from the rows per value."""
     counts = rating_value_counts(df, rating_col) if counts is None else counts
-    if counts is not None:
-        return sorted(set(quantiles_from_counts(counts))) if counts else []
-    row = df.agg(F.percentile(F.col(rating_col), list(QUANTILES)).alias("q")).collect()[0]
-    return sorted(set(float(v) for v in row["q"]))
+    return sorted(set(quantiles_from_counts(counts))) if counts else []
 
 
 def stratum_number(value: float, breaks: list[float]) -> int:
@@ -113,13 +99,10 @@ def plan_holdout(df: DataFrame, p, seed: int, key=RATING_KEY) -> tuple[DataFrame
     keyed = df.withColumn("stratum", stratum_of(F.col("rating"), breaks)).withColumn(
         "_key_text", key_text(seed, *key)
     ).withColumn("_digest", F.md5(F.col("_key_text")))
-    if counts is not None:
-        sizes: dict = {}
-        for value, n in counts.items():
-            s = stratum_number(value, breaks)
-            sizes[s] = sizes.get(s, 0) + n
-    else:
-        sizes = {r["stratum"]: r["n"] for r in keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes: dict = {}
+    for value, n in counts.items():
+        s = stratum_number(value, breaks)
+        sizes[s] = sizes.get(s, 0) + n
     quotas = {s: holdout_quota(m, p) for s, m in sizes.items()}
     select_all = tuple(s for s, q in quotas.items() if q >= sizes[s])
     partial = {s: q for s, q in quotas.items() if 0 < q < sizes[s]}
@@ -199,3 +182,27 @@ def exact_sample(df: DataFrame, n: int, seed: int, key=RATING_KEY) -> DataFrame:
 def random_star_guess(seed: int = 3, key=RATING_KEY) -> Column:
     """Seeded uniform guess among the ten star values: 0.5 * (1 + H mod 10)."""
     return F.lit(0.5) * (F.lit(1) + F.pmod(digest_uint32(seed, *key), F.lit(10))).cast("double")
+
+
+def time_ordered_split(facts: DataFrame, p=0.1) -> DataFrame:
+    """``facts`` with ``split``: each user's latest ratings held out, the others being 'development'.
+
+    Of a user's m ratings the last ceil(m * p), by time and then movie, are
+    candidates.  A candidate is 'validation' if its user and its movie both
+    occur in development, else 'dropped': to return it would put a future
+    rating into development.
+    """
+    share = Fraction(str(p))
+    of_user = Window.partitionBy("user_id")
+    m = F.count(F.lit(1)).over(of_user)
+    held_out = F.expr(f"(_m * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    marked = materialize(
+        facts.withColumn("_m", m)
+        .withColumn("_at", F.row_number().over(of_user.orderBy("rated_at", "item_id")))
+        .withColumn("_kept", F.col("_m") - held_out)
+    )
+    is_development = F.col("_at") <= F.col("_kept")
+    known = marked.filter(is_development).select("item_id").distinct().withColumn("_known", F.lit(True))
+    is_covered = (F.col("_kept") > 0) & F.col("_known").isNotNull()
+    split = F.when(is_development, "development").when(is_covered, "validation").otherwise("dropped")
+    return lookup(marked, known, "item_id").withColumn("split", split).select(*facts.columns, "split")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, explore, factorization, recommend, sketches
-from reelrank.operators.effects import MODEL_COLUMNS, STAGE_KEYS, STAGES
+from reelrank.functions.columns import clamp
+from reelrank.operators.effects import FIXED_PENALTIES, MODEL_COLUMNS, STAGE_KEYS, STAGES, fit_effects
 from reelrank.operators.split import random_star_guess, stratified_holdout
 from reelrank.plans.project import (
     GUESS_SEED,
@@ -32,6 +33,7 @@ POPULAR_MIN = 1000
 TOP_GENRES = 5
 TOP_ITEMS = 10
 TOP_RECOMMENDATIONS = 10
+SHEET_YEAR = recommend.DEFAULT_SHEET_YEAR
 
 
 def _project(spark: SparkSession, source_dir: str) -> RatingProject:
@@ -113,18 +115,22 @@ def latest_rating_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rating per (user, movie): latest rated_at, then latest received, then higher."""
     # Clean ratings are unique per (user, movie, rated_at), so the latest
     # rated_at alone picks the current row: a fixed-width max_by.
-    clean = _project(spark, source_dir).clean_ratings()
-    return clean.groupBy("user_id", "item_id").agg(
-        F.max_by("rating", "rated_at").alias("rating"),
-        F.max("rated_at").alias("rated_at"),
-        F.min("rated_at").alias("first_rated_at"),
-        F.count(F.lit(1)).alias("times_rated"),
+    p = _project(spark, source_dir)
+    return p.stored(
+        "current_ratings",
+        lambda: p.clean_ratings().groupBy("user_id", "item_id").agg(
+            F.max_by("rating", "rated_at").alias("rating"),
+            F.max("rated_at").alias("rated_at"),
+            F.min("rated_at").alias("first_rated_at"),
+            F.count(F.lit(1)).alias("times_rated"),
+        ),
     )
 
 
 def fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First ten facts by (user_id, item_id, rated_at)."""
-    return _project(spark, source_dir).facts().orderBy(*KEY).limit(10)
+    """First ten facts by (user_id, item_id, rated_at), stored as a preview table."""
+    p = _project(spark, source_dir)
+    return p.stored("fact_preview", lambda: p.facts().orderBy(*KEY).limit(10))
 
 
 def item_attributes_from_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -487,77 +493,94 @@ def refit_with_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_user_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """In-sample, unclamped error of the refit on each new user's rated rows."""
+    """In-sample, unclamped error of the refit on each new user's rated rows; stored."""
     p = _project(spark, source_dir)
-    return recommend.new_user_rmse(p.onboarded(), p.sheet_users(), p.model("onboarded"))
+    return p.stored(
+        "new_user_rmse", lambda: recommend.new_user_rmse(p.sheet_ratings(), p.sheet_users(), p.model("onboarded"))
+    )
 
 
-def recommend_for_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top ten clamped predictions per sheet among its listed movies, ties kept; stored."""
+def recommend_for_sheets(spark: SparkSession, source_dir: str, top_n: int = TOP_RECOMMENDATIONS,
+                         year: int = SHEET_YEAR) -> DataFrame:
+    """The best clamped predictions per sheet among its listed movies, ties kept; stored with each user's error."""
     p = _project(spark, source_dir)
 
     def build():
         return recommend.recommend_for_sheets(
-            p.sheet_rows(), p.sheet_users(), p.item_attributes(), p.model("onboarded"), 2021, TOP_RECOMMENDATIONS
+            p.sheet_rows(), p.sheet_users(), p.item_attributes(), p.model("onboarded"), year, top_n
         )
 
-    return p.stored("sheet_recommendations", build)
+    new_user_rmse(spark, source_dir)
+    return p.stored(f"sheet_recommendations_{top_n}_{year}", build)
 
 
-def recommend_top_n_existing_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top ten unrated popular movies per existing user under the all-facts model; stored."""
+def recommend_for_sheets_with_error(spark: SparkSession, source_dir: str, top_n: int = TOP_RECOMMENDATIONS,
+                                    year: int = SHEET_YEAR) -> tuple[DataFrame, DataFrame]:
+    """The sheets' recommendations, and how well the model fits each new user's own ratings."""
+    return recommend_for_sheets(spark, source_dir, top_n, year), new_user_rmse(spark, source_dir)
+
+
+def recommend_top_n_existing_users(spark: SparkSession, source_dir: str, top_n: int = TOP_RECOMMENDATIONS,
+                                   year: int = SHEET_YEAR) -> DataFrame:
+    """The best unrated popular movies per existing user under the all-facts model; stored."""
     p = _project(spark, source_dir)
 
     def build():
         popular = p.item_attributes().filter(F.col("n_ratings") > F.lit(POPULAR_MIN)).select("item_id")
         return recommend.recommend_existing_users(
-            p.facts(), p.model("all_facts"), popular, p.item_attributes(), 2021, TOP_RECOMMENDATIONS
+            p.facts(), p.model("all_facts"), popular, p.item_attributes(), year, top_n
         )
 
-    return p.stored("existing_user_recommendations", build).select("user_id", "item_id", "pred", "rank")
-
+    return p.stored(f"user_recommendations_{top_n}_{year}", build).select("user_id", "item_id", "pred", "rank")
 
 
 # -- streaming views of the feed ---------------------------------------------------
 
 def _streams(spark: SparkSession, source_dir: str) -> FeedStreams:
-    """Run the feed's streaming jobs up to the data available now."""
     p = _project(spark, source_dir)
-    streams = FeedStreams(spark, p.source_path("rating_log"), f"{p.workspace}/streams", catalog=p.catalog())
-    streams.run()
-    return streams
+    return FeedStreams(spark, p.source_path("rating_log"), p.stream_folder, catalog=p.catalog())
 
 
 def stream_ingest_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean ratings table as maintained by the streaming ingest."""
-    return _streams(spark, source_dir).clean_ratings().select(
-        "user_id", "item_id", "rating", "rated_at", "received_at"
-    )
+    streams = _streams(spark, source_dir)
+    streams.run_ratings()
+    return streams.clean_ratings().select("user_id", "item_id", "rating", "rated_at", "received_at")
 
 
 def stream_item_running_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-movie count, mean and latest arrival, kept current by the stream."""
-    return _streams(spark, source_dir).item_running_stats()
+    streams = _streams(spark, source_dir)
+    streams.run_ratings()
+    return streams.item_running_stats()
 
 
 def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, valid, late and distinct users per UTC arrival hour, from the stream."""
-    return _streams(spark, source_dir).hourly_volume()
+    streams = _streams(spark, source_dir)
+    streams.run_arrivals()
+    return streams.hourly_volume()
 
 
 def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings, distinct raters and movies, and mean per rating day, updated by late rows."""
-    return _streams(spark, source_dir).daily_activity()
+    streams = _streams(spark, source_dir)
+    streams.run_ratings()
+    return streams.daily_activity()
 
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid and late rows and the worst delay per UTC arrival day, from the stream."""
-    return _streams(spark, source_dir).late_arrivals()
+    streams = _streams(spark, source_dir)
+    streams.run_arrivals()
+    return streams.late_arrivals()
 
 
 def stream_genre_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and mean rating per whole genre string, kept current by the stream."""
-    return _streams(spark, source_dir).genre_running_mean()
+    streams = _streams(spark, source_dir)
+    streams.run_ratings()
+    return streams.genre_running_mean()
 
 
 # -- factor model ---------------------------------------------------------------------
@@ -574,19 +597,66 @@ def factor_model_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.stored("factor_model_rmse", build)
 
 
-def matrix_factorization_recommend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each user's additive-model recommendations re-ranked with a factor model of the residuals."""
+def matrix_factorization_recommend(spark: SparkSession, source_dir: str, top_n: int = TOP_RECOMMENDATIONS,
+                                   year: int = SHEET_YEAR) -> DataFrame:
+    """The best unrated popular movies per user by additive model plus factor model, all of them competing; stored."""
     p = _project(spark, source_dir)
 
     def build():
         model = p.model("all_facts")
-        factors = factorization.fit_factors(model, p.facts())
-        candidates = recommend_top_n_existing_users(spark, source_dir)
-        return factorization.rerank_with_factors(
-            model, factors, candidates, p.item_attributes(), 2021, TOP_RECOMMENDATIONS
+        popular = p.item_attributes().filter(F.col("n_ratings") > F.lit(POPULAR_MIN))
+        return factorization.recommend_with_factors(
+            model, factorization.fit_factors(model, p.facts()), recommend.item_scores(model, popular, year), p.facts(), top_n
         )
 
-    return p.stored("factor_recommendations", build).select("user_id", "item_id", "pred_additive", "pred", "rank")
+    return p.stored(f"factor_recommendations_{top_n}_{year}", build).select("user_id", "item_id", "pred_additive", "pred", "rank")
+
+
+def sheet_recommendations_with_factors(spark: SparkSession, source_dir: str, year: int = SHEET_YEAR) -> DataFrame:
+    """Every sheet's movies ranked with the new user's own taste, beside their rank without it; stored."""
+    p = _project(spark, source_dir)
+
+    def build():
+        model = p.model("onboarded")
+        rows = recommend.attach_attributes(p.sheet_rows().join(p.sheet_users(), "sheet_id"), p.item_attributes(), year)
+        rows = rows.select("sheet_id", "user_id", "item_id", "title", "rating", "genres", "year_diff")
+        return factorization.rerank_sheets(model, factorization.fit_factors(model, p.onboarded()), rows)
+
+    ranked = p.stored(f"sheet_ranks_with_factors_{year}", build)
+    p.stored(f"sheet_factor_recommendations_{year}", lambda: ranked.filter(F.col("rank") <= TOP_RECOMMENDATIONS))
+    return ranked
+
+
+# -- future ratings and tastes ----------------------------------------------------------
+
+def time_ordered_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact's split when every user's latest ratings are held out instead of random ones."""
+    return _project(spark, source_dir).time_split().select(*KEY, "split")
+
+
+def future_rating_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error on users' latest ratings of the model fitted to their earlier ones, beside predicting the mean."""
+    rows = _project(spark, source_dir).time_split()
+    model = fit_effects(rows.filter(F.col("split") == "development"), FIXED_PENALTIES)
+    scored = model.predict(rows.filter(F.col("split") == "validation").select("item_id", "user_id", "genres", "year_diff", "rating"))
+    error = clamp("pred") - F.col("rating")
+    error_of_mean = F.when(F.col("pred").isNotNull(), F.lit(model.mu) - F.col("rating"))
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pred").isNull()).alias("n_unscored"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.sqrt(F.avg(error_of_mean * error_of_mean)).alias("rmse_mean"),
+    )
+
+
+def user_taste_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more or less each user likes each single genre than movie and user effects explain; stored."""
+    p = _project(spark, source_dir)
+
+    def build():
+        scored = p.model("all_facts").predict(p.facts().select("user_id", "item_id", "genres", "rating"), ["item", "user"])
+        genre_penalty = FIXED_PENALTIES[list(STAGE_KEYS).index("genre")]
+        return explore.taste_profile(scored.withColumn("residual", F.col("rating") - F.col("pred")), genre_penalty)
+
+    return p.stored("user_taste_profile", build)
 
 
 # -- reject and quarantine tables -----------------------------------------------------

@@ -16,8 +16,6 @@ reach the Spark driver.
 
 from __future__ import annotations
 
-import os
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +23,27 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import clamp
 from reelrank.operators.effects import FIXED_PENALTIES, STAGES, EffectsModel, fit_effects, model_from_table
 from reelrank.operators.explore import item_attributes
-from reelrank.operators.recommend import onboard_users, sheet_users
-from reelrank.operators.split import exact_sample, train_test_split, validation_split
+from reelrank.operators.recommend import append_to_history, rated_sheet_rows, sheet_users
+from reelrank.operators.split import exact_sample, time_ordered_split, train_test_split, validation_split
 from reelrank.operators.tuning import DEFAULT_GRIDS, tune
 from reelrank.sources import catalog as catalog_src
 from reelrank.sources import feed as feed_src
 from reelrank.sources import rating_text
 from reelrank.sources import sheets as sheets_src
 from reelrank.sources.facts import FACT_COLUMNS, clean_from_keys, enrich, keyed_ratings, ratings_from_keys
-from reelrank.sources.tables import ensure_context_checkpoint_dir, load_or_build, workspace_for
+from reelrank.sources.tables import (
+    complete_build,
+    ensure_context_checkpoint_dir,
+    load_or_build,
+    stream_folder_for,
+    workspace_for,
+    write_table,
+)
 
 KEY = ("user_id", "item_id", "rated_at")
+SOURCE_TABLES = ("rating_log", "rating_lines", "movie_lines", "rating_sheets")
+#: Raised when the streams' tables change, which then start from the first file again.
+STREAMS_VERSION = 2
 
 # Split parameters: a 10% validation holdout (seed 1), then a 20% tuning
 # test holdout of development (seed 2); the exploration sample takes one
@@ -55,18 +63,18 @@ class RatingProject:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         ensure_context_checkpoint_dir(spark)
-        self.workspace = workspace or workspace_for(spark, self.source_dir)
+        self.workspace = workspace or workspace_for(spark, self.source_dir, SOURCE_TABLES)
+        self.stream_folder = stream_folder_for(spark, self.source_dir, STREAMS_VERSION)
         self._models: dict[str, EffectsModel] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "RatingProject":
-        """The project for ``source_dir`` in this session (reused between jobs)."""
-        key = (id(spark), os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
-        project = cls._open.get(key)
-        if project is None or project.spark is not spark:
-            project = cls(spark, source_dir)
-            cls._open[key] = project
-        return project
+        """The project for the present files in ``source_dir`` (reused between jobs while they stay the same)."""
+        project = cls(spark, source_dir)
+        known = cls._open.get(project.workspace)
+        if known is None or known.spark is not spark:
+            cls._open[project.workspace] = known = project
+        return known
 
     # -- sources -----------------------------------------------------------
     def source_path(self, name: str) -> str:
@@ -132,6 +140,12 @@ class RatingProject:
     def validation(self) -> DataFrame:
         return self.validation_split().filter(F.col("split") == "validation").select(*FACT_COLUMNS)
 
+    def time_split(self) -> DataFrame:
+        """Facts with split 'development', 'validation' (each user's latest ratings) or 'dropped'."""
+        return self.stored(
+            "time_split", lambda: time_ordered_split(self.facts(), VALIDATION_FRACTION), partition_by=("split",)
+        )
+
     def test_split(self) -> DataFrame:
         """Development facts with split 'train', 'test' or 'dropped'."""
         return self.stored(
@@ -155,39 +169,50 @@ class RatingProject:
         )
 
     # -- tuning and models -------------------------------------------------------
-    @cached_property
-    def _tuning(self):
-        return tune(self.train(), self.test(), DEFAULT_GRIDS, fixed_penalties=FIXED_PENALTIES)
+    def _tuned(self, name: str) -> DataFrame:
+        """One of the tables that tuning gives; they come from the same passes and are stored together."""
+        if complete_build(self.spark, self.workspace, name) is None:
+            found = tune(self.train(), self.test(), DEFAULT_GRIDS, fixed_penalties=FIXED_PENALTIES)
+            outputs = {
+                "penalty_curves": found.curves,
+                "penalty_choices": found.choices,
+                "plain_stage_rmse": found.plain_rmse,
+                "plain_model": found.plain_model.table(),
+                "tuned_model": found.tuned_model.table(),
+                "fixed_model": found.fixed_model.table(),
+                "tuned_test_predictions": self._test_predictions(found),
+            }
+            for output, table in outputs.items():
+                write_table(table, self.workspace, output, ("stage",) if output.endswith("model") else ())
+        return self.spark.read.parquet(complete_build(self.spark, self.workspace, name))
+
+    @staticmethod
+    def _test_predictions(found) -> DataFrame:
+        """Test rows with the tuned, unpenalized and fixed-penalty four-stage predictions."""
+        preds = {"pred": "bt", "pred_plain": "bp", "pred_fixed": "bf"}
+        return found.test_scored.select(
+            *KEY, "rating",
+            *[sum((F.col(f"{effects}_{stage}") for stage, _ in STAGES), F.lit(found.mu)).alias(name)
+              for name, effects in preds.items()],
+        )
 
     def penalty_curves(self) -> DataFrame:
-        return self.stored("penalty_curves", lambda: self._tuning.curves)
+        return self._tuned("penalty_curves")
 
     def penalty_choices(self) -> DataFrame:
-        return self.stored("penalty_choices", lambda: self._tuning.choices)
+        return self._tuned("penalty_choices")
 
     def plain_stage_rmse(self) -> DataFrame:
-        return self.stored("plain_stage_rmse", lambda: self._tuning.plain_rmse)
+        return self._tuned("plain_stage_rmse")
 
     def plain_model_table(self) -> DataFrame:
-        return self.stored("plain_model", lambda: self._tuning.plain_model.table())
+        return self._tuned("plain_model")
 
     def tuned_model_table(self) -> DataFrame:
-        return self.stored("tuned_model", lambda: self._tuning.tuned_model.table())
+        return self._tuned("tuned_model")
 
     def tuned_test_predictions(self) -> DataFrame:
-        """Test rows with the tuned, unpenalized and fixed-penalty four-stage predictions."""
-        def build():
-            t = self._tuning
-            mu = F.lit(t.mu)
-            pred_t, pred_p, pred_f = mu, mu, mu
-            for stage, _ in STAGES:
-                pred_t = pred_t + F.col(f"bt_{stage}")
-                pred_p = pred_p + F.col(f"bp_{stage}")
-                pred_f = pred_f + F.col(f"bf_{stage}")
-            return t.test_scored.select(
-                *KEY, "rating", pred_t.alias("pred"), pred_p.alias("pred_plain"), pred_f.alias("pred_fixed")
-            )
-        return self.stored("tuned_test_predictions", build)
+        return self._tuned("tuned_test_predictions")
 
     def chosen_penalties(self) -> tuple[float, ...]:
         rows = {r["stage"]: r["penalty"] for r in self.penalty_choices().collect()}
@@ -195,7 +220,7 @@ class RatingProject:
 
     def fixed_model_table(self) -> DataFrame:
         """Train fit with the fixed penalties 2, 5.25, 4 and 340 (from the tuning passes)."""
-        return self.stored("fixed_model", lambda: self._tuning.fixed_model.table())
+        return self._tuned("fixed_model")
 
     def model(self, name: str) -> EffectsModel:
         """A stored model by name, loaded once per project."""
@@ -204,19 +229,24 @@ class RatingProject:
         return self._models[name]
 
     def _load_model(self, name: str) -> EffectsModel:
-        table = {
-            "fixed": self.fixed_model_table,
-            "plain": self.plain_model_table,
-            "tuned": self.tuned_model_table,
-            "development": self.development_model_table,
-            "all_facts": self.all_facts_model_table,
-            "onboarded": self.onboarded_model_table,
-        }[name]()
-        return model_from_table(table)
+        unpenalized = (0.0,) * len(STAGES)
+        table, penalties = {
+            "fixed": (self.fixed_model_table, lambda: FIXED_PENALTIES),
+            "plain": (self.plain_model_table, lambda: unpenalized),
+            "tuned": (self.tuned_model_table, self.chosen_penalties),
+            "development": (self.development_model_table, self.chosen_penalties),
+            "all_facts": (self.all_facts_model_table, lambda: FIXED_PENALTIES),
+            "onboarded": (self.onboarded_model_table, lambda: FIXED_PENALTIES),
+        }[name]
+        return model_from_table(table(), penalties())
+
+    def _stored_model(self, name: str, rows) -> DataFrame:
+        """A model fitted to ``rows()``; each stage's effects lie in a folder of their own."""
+        return self.stored(name, rows, partition_by=("stage",))
 
     def development_model_table(self) -> DataFrame:
         """Refit on all development rows with the tuned penalties."""
-        return self.stored(
+        return self._stored_model(
             "development_model", lambda: fit_effects(self.development(), self.chosen_penalties()).table()
         )
 
@@ -230,7 +260,7 @@ class RatingProject:
         return self.stored("validation_predictions", build)
 
     def all_facts_model_table(self) -> DataFrame:
-        return self.stored("all_facts_model", lambda: fit_effects(self.facts(), FIXED_PENALTIES).table())
+        return self._stored_model("all_facts_model", lambda: fit_effects(self.facts(), FIXED_PENALTIES).table())
 
     # -- new users ---------------------------------------------------------------
     def sheet_rows(self) -> DataFrame:
@@ -243,14 +273,18 @@ class RatingProject:
         """(sheet_id, user_id) for every returned sheet."""
         return self.stored("sheet_users", lambda: sheet_users(self.facts(), self.sheet_rows()))
 
-    def onboarded(self) -> DataFrame:
+    def sheet_ratings(self) -> DataFrame:
+        """The new users' rated rows, as they are appended to the history."""
         return self.stored(
-            "onboarded_history",
-            lambda: onboard_users(self.facts(), self.sheet_rows(), self.item_attributes(), self.sheet_users()),
+            "sheet_ratings", lambda: rated_sheet_rows(self.sheet_rows(), self.item_attributes(), self.sheet_users())
         )
 
+    def onboarded(self) -> DataFrame:
+        """History and new users together; only the new rows are stored beside the facts."""
+        return append_to_history(self.facts(), self.sheet_ratings())
+
     def item_attributes(self) -> DataFrame:
         return self.stored("item_attributes", lambda: item_attributes(self.facts()))
 
     def onboarded_model_table(self) -> DataFrame:
-        return self.stored("onboarded_model", lambda: fit_effects(self.onboarded(), FIXED_PENALTIES).table())
+        return self._stored_model("onboarded_model", lambda: fit_effects(self.onboarded(), FIXED_PENALTIES).table())

@@ -34,17 +34,6 @@ FACT_COLUMNS = (
 CATALOG_BROADCAST_ROWS = 5_000_000
 
 
-def combine_ratings(clean_feed: DataFrame, line_ratings: DataFrame) -> DataFrame:
-    """One rating per key from the feed and the text drops."""
-    # Source first (feed 1, lines 0), then twice the rating: one small int
-    # whose max picks the winner in a hash aggregate.
-    feed = clean_feed.select(*RATING_KEY, (F.lit(32) + F.col("rating") * 2).cast("int").alias("_order"))
-    lines = line_ratings.select(*RATING_KEY, (F.col("rating") * 2).cast("int").alias("_order"))
-    winners = feed.unionByName(lines).groupBy(*RATING_KEY).agg(F.max("_order").alias("_order"))
-    rating = F.pmod(F.col("_order"), F.lit(32)).cast("double") / F.lit(2.0)
-    return winners.select("user_id", "item_id", rating.alias("rating"), "rated_at")
-
-
 def keyed_ratings(valid_feed: DataFrame, line_ratings: DataFrame) -> DataFrame:
     """Every rating key with its feed winner and its best text-drop rating, in one shuffle.
 
@@ -95,7 +84,3 @@ def enrich(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     joined = ratings.join(dims, "item_id", "left")
     return with_time_features(joined).select(*FACT_COLUMNS)
-
-
-def build_facts(clean_feed: DataFrame, line_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    return enrich(combine_ratings(clean_feed, line_ratings), catalog)

@@ -89,19 +89,3 @@ def unpack_winner(packed: str) -> tuple[Column, Column]:
     rating = low.cast("double") / F.lit(2.0)
     received = F.timestamp_micros(((F.col(packed) - low) / F.lit(RATING_BITS)).cast("bigint"))
     return rating, received
-
-
-def collapse_ratings(valid: DataFrame) -> DataFrame:
-    """One row per (user_id, item_id, rated_at): latest received, then higher rating.
-
-    The max is combined map-side before the shuffle, so exact redeliveries
-    and repeated keys collapse before they cross the network.
-    """
-    winners = valid.groupBy(*RATING_KEY).agg(F.max(winner_order()).alias("_winner"))
-    rating, received = unpack_winner("_winner")
-    return winners.select("user_id", "item_id", rating.alias("rating"), "rated_at", received.alias("received_at"))
-
-
-def clean_ratings(feed: DataFrame) -> DataFrame:
-    """The clean ratings table: valid rows with redeliveries collapsed."""
-    return collapse_ratings(valid_feed_rows(feed))

@@ -78,6 +78,11 @@ def blank_rating_sheet(item_counts: DataFrame, catalog: DataFrame, min_ratings:
 
 
 def write_sheet_csv(sheet: DataFrame, path: str) -> str:
-    """Write the sheet as CSV with a header, the form a person fills in."""
-    sheet.orderBy("item_id").write.mode("errorifexists").option("header", True).csv(path)
+    """Write the sheet as one CSV file with a header, the form a person fills in.
+
+    Quotes inside titles are doubled, as spreadsheet programs expect.  The
+    sheet lists popular movies only, so one task writes it.
+    """
+    one = sheet.coalesce(1).sortWithinPartitions("item_id")
+    one.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
     return path

@@ -12,14 +12,11 @@ one clean copy of every row.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
-import tempfile
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,11 +108,6 @@ def checkpoint_base(spark: SparkSession) -> str:
         # SparkContext.setCheckpointDir appends a per-context random folder;
         # stored tables belong beside it so later sessions can find them.
         return os.path.dirname(ctx_dir.rstrip("/"))
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session may use a fresh scratch folder of its own.
-        scratch = tempfile.mkdtemp(prefix="reelrank-")
-        spark.sparkContext.setCheckpointDir(scratch)
-        return os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     raise RuntimeError(
         "No checkpoint folder is set: set spark.checkpoint.dir to a folder "
         "every executor can reach."
@@ -128,24 +120,40 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_base(spark)}/rdd")
 
 
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this package's source: stored tables are only reused by the code that built them."""
-    package = Path(__file__).resolve().parents[1]
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        h.update(str(path.relative_to(package)).encode("utf-8"))
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+#: Raised whenever a stored stage changes its meaning, so that no job reads what older code stored.
+STAGES_VERSION = 2
 
 
-def workspace_for(spark: SparkSession, source_dir: str) -> str:
-    """Folder for the stored tables derived from one input snapshot by this version of the code.
+def _digest(*parts: str) -> str:
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
-    A checkpoint folder outlives a session (it may be set for the whole
-    cluster), so the folder is keyed by the input location and by the code:
-    a changed job never picks up a table built by older code.
+
+def _location(source_dir: str) -> str:
+    return (source_dir if "://" in source_dir else os.path.abspath(source_dir)).rstrip("/")
+
+
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file under ``path``, in order; empty if there is none."""
+    fs, hpath = hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
+def workspace_for(spark: SparkSession, source_dir: str, tables: Sequence[str]) -> str:
+    """Folder for the stored tables derived from the present files of ``tables`` in ``source_dir``.
+
+    A checkpoint folder outlives a session.  When an input file is added or
+    replaced, the folder is another one, so no job returns old results.
     """
-    location = source_dir if "://" in source_dir else os.path.abspath(source_dir)
-    digest = hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_base(spark)}/reelrank/{digest}/{code_digest()}"
+    files = [line for name in tables for line in input_files(spark, f"{source_dir}/{name}.parquet")]
+    return f"{checkpoint_base(spark)}/reelrank/{_digest(_location(source_dir))}/{_digest(str(STAGES_VERSION), *files)}"
+
+
+def stream_folder_for(spark: SparkSession, source_dir: str, version: int) -> str:
+    """Folder for a feed's streams: it stays the same while files arrive, so streams go on where they were."""
+    return f"{checkpoint_base(spark)}/reelrank/{_digest(_location(source_dir))}/streams-{version}"

@@ -44,3 +44,12 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-")
+
+
+def clean_feed(feed):
+    """The clean ratings of a feed without text drops, by way of the keyed ratings that ingest stores."""
+    from reelrank.sources.facts import clean_from_keys, keyed_ratings
+    from reelrank.sources.feed import valid_feed_rows
+
+    no_lines = feed.sparkSession.createDataFrame([], "user_id long, item_id long, rating double, rated_at long")
+    return clean_from_keys(keyed_ratings(valid_feed_rows(feed), no_lines))

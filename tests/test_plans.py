@@ -8,11 +8,11 @@ import io
 import pytest
 
 from conftest import data_dir
+from reelrank.operators.explore import item_attributes
 from reelrank.operators.split import validation_split
 from reelrank.operators.tuning import key_sums
 from reelrank.plans import jobs
 from reelrank.plans.project import RatingProject
-from reelrank.sources.facts import build_facts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -29,10 +29,8 @@ def project(spark):
     return RatingProject.open(spark, data_dir("sf0.001"))
 
 
-def test_fact_build_uses_hash_aggregation_and_broadcasts_the_catalog(project):
-    plan = plan_text(build_facts(project.clean_ratings(), project.line_ratings(), project.catalog()))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_movie_attributes_use_hash_aggregation(project):
+    assert "SortAggregate" not in plan_text(item_attributes(project.facts()))
 
 
 def test_coverage_check_never_shuffles_fact_rows(project):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from conftest import clean_feed
 from reelrank.sources.catalog import catalog_rejects, parse_movie_catalog
-from reelrank.sources.facts import build_facts
-from reelrank.sources.feed import RATING_LOG_SCHEMA, clean_ratings, quarantine_rows
+from reelrank.sources.facts import enrich, keyed_ratings, ratings_from_keys
+from reelrank.sources.feed import RATING_LOG_SCHEMA, quarantine_rows, valid_feed_rows
 from reelrank.sources.rating_text import parse_rating_lines
 from reelrank.sources.sheets import RATING_SHEETS_SCHEMA, parse_rating_sheets, unreadable_sheet_ratings
 
@@ -31,7 +32,7 @@ def test_feed_validation_and_collapse(spark):
         (3, 999, 4.0, 1000, T0),  # unknown item is kept
     ]
     feed = spark.createDataFrame(rows, RATING_LOG_SCHEMA)
-    clean = {(r.user_id, r.item_id, r.rated_at): r.rating for r in clean_ratings(feed).collect()}
+    clean = {(r.user_id, r.item_id, r.rated_at): r.rating for r in clean_feed(feed).collect()}
     assert clean == {(1, 10, 1000): 3.0, (1, 10, 2000): 5.0, (2, 10, 1000): 3.5, (3, 999, 1000): 4.0}
     reasons = sorted(r.reason for r in quarantine_rows(feed).collect())
     assert reasons == sorted(
@@ -91,7 +92,7 @@ def test_facts_prefer_feed_rows_and_keep_unknown_items(spark):
         "file_name string, line_no bigint, user_id bigint, item_id bigint, rating double, rated_at bigint",
     )
     catalog = spark.createDataFrame([(10, "Ten (1990)", "Drama", 1990)], "item_id bigint, title string, genres string, release_year int")
-    facts = {(r.item_id): r for r in build_facts(feed, lines, catalog).collect()}
+    facts = {(r.item_id): r for r in enrich(ratings_from_keys(keyed_ratings(valid_feed_rows(feed), lines)), catalog).collect()}
     assert facts[10].rating == 4.0 and facts[10].rating_year == 2000 and facts[10].year_diff == 10
     assert facts[11].rating == 4.5 and facts[11].title is None and facts[11].year_diff is None
     assert facts[11].rating_year == 2001

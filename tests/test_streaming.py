@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import clean_feed, data_dir
 from reelrank.functions.columns import utc_date
 from reelrank.sources.catalog import parse_movie_catalog, read_movie_lines
-from reelrank.sources.feed import clean_ratings, is_valid_feed_row, quarantine_rows, read_rating_log
+from reelrank.sources.feed import is_valid_feed_row, quarantine_rows, read_rating_log
 from reelrank.streaming.feed_stream import FeedStreams
 from result_compare import compare
 
@@ -33,9 +33,17 @@ def test_streams_match_batch_after_restart(spark, scratch_dir):
     streams = FeedStreams(spark, landing, root, catalog)
     streams.run()
     streams.run()  # nothing new: no change
+    # A stop between writing a batch and committing it: the batch runs again.
+    for job in ("arrivals", "ratings"):
+        commits = os.path.join(root, "checkpoints", job, "commits")
+        last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+        os.remove(os.path.join(commits, last))
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    streams = FeedStreams(spark, landing, root, catalog)
+    streams.run()
 
     feed = read_rating_log(spark, landing)
-    clean = clean_ratings(feed)
+    clean = clean_feed(feed)
     assert not compare(streams.clean_ratings().select(*clean.columns), clean.toPandas())
     expected_quarantine = quarantine_rows(feed).select("user_id", "item_id", "rated_at", "reason")
     assert not compare(streams.quarantine().select(*expected_quarantine.columns), expected_quarantine.toPandas())
@@ -57,7 +65,7 @@ def test_streams_match_batch_after_restart(spark, scratch_dir):
     assert not compare(streams.daily_activity(), days.toPandas())
 
     valid = is_valid_feed_row()
-    late = valid & ((F.unix_seconds("received_at") - F.col("rated_at")) > 86400)
+    late = valid & (F.unix_micros("received_at") - F.col("rated_at") * 1_000_000 > 86_400_000_000)
     hours = feed.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(valid).alias("valid"), F.count_if(late).alias("late"),
         F.count_distinct(F.when(valid, F.col("user_id"))).alias("users"),
@@ -70,3 +78,14 @@ def test_streams_match_batch_after_restart(spark, scratch_dir):
         F.max(delay).alias("max_delay_seconds"),
     )
     assert not compare(streams.late_arrivals(), arrivals.toPandas())
+
+
+def test_a_fraction_of_a_second_makes_an_arrival_late(spark, scratch_dir):
+    rows = [(1, 10, 4.0, 1_000_000_000, "2001-09-10 01:46:40"), (2, 10, 4.0, 1_000_000_000, "2001-09-10 01:46:40.5")]
+    feed = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at long, received_at string")
+    landing = os.path.join(scratch_dir, "landing")
+    feed.withColumn("received_at", F.to_timestamp("received_at")).write.parquet(landing)
+    streams = FeedStreams(spark, landing, os.path.join(scratch_dir, "streams"))
+    streams.run_arrivals()
+    (hour,) = streams.hourly_volume().collect()
+    assert (hour.rows, hour.valid, hour.late, hour.users) == (2, 2, 1, 2)

@@ -37,10 +37,28 @@ def test_newest_complete_build_wins(spark, scratch_dir):
     assert load_or_build(spark, root, "t", lambda: spark.range(9)).count() == 2
 
 
-def test_workspace_is_keyed_by_input_and_code(spark):
-    from reelrank.sources.tables import code_digest, workspace_for
+def test_stages_follow_the_input_files(spark, scratch_dir):
+    from reelrank.plans.project import RatingProject
 
-    a = workspace_for(spark, "/data/one")
-    assert a == workspace_for(spark, "/data/one/")
-    assert a != workspace_for(spark, "/data/two")
-    assert a.endswith("/" + code_digest()) and len(code_digest()) == 12
+    row = "1L user_id, 10L item_id, 4.0D rating, 1000000000L rated_at, timestamp'2001-09-10 00:00:00' received_at"
+    log = os.path.join(scratch_dir, "rating_log.parquet")
+    spark.sql(f"SELECT {row}").write.parquet(log)
+    first = RatingProject.open(spark, scratch_dir)
+    assert first.feed_quarantine().count() == 0
+    assert RatingProject.open(spark, scratch_dir + "/") is first
+    spark.sql(f"SELECT {row.replace('4.0D', '9.0D')}").write.mode("append").parquet(log)
+    second = RatingProject.open(spark, scratch_dir)
+    assert second.workspace != first.workspace
+    assert second.feed_quarantine().count() == 1
+    # Streams go on in the same folder when files arrive.
+    assert second.stream_folder == first.stream_folder
+
+
+def test_a_table_is_counted_again_for_a_higher_broadcast_limit(spark):
+    from reelrank.operators.joins import bounded_broadcast
+
+    def is_broadcast(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    table = spark.range(1000)
+    assert [is_broadcast(bounded_broadcast(table, n)) for n in (10, 100, 999, 1000, 10)] == [False, False, False, True, False]

@@ -72,7 +72,7 @@ def find_by_pattern(text: str) -> list[Span]:
     """Spans of the regular forms, by start and then kind; kinds may overlap."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".") if part.strip("0")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if 12 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
@@ -197,36 +197,38 @@ def _windows(text: str) -> list[int]:
 
 def find_by_tagger(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text."""
-    places = [(row, start) for row, text in enumerate(texts) for start in _windows(text)]
-    tags_of: dict[int, dict[int, tuple[int, int]]] = {}
+    starts = [_windows(text) for text in texts]
+    places = [(row, start) for row, own in enumerate(starts) for start in own]
+    tags = np.zeros((len(places), WINDOW), np.int8)
     for k in range(0, len(places), WINDOWS_AT_ONCE):
-        some = places[k : k + WINDOWS_AT_ONCE]
-        read = np.full((len(some), WINDOW), 4 + _MARKS.index(" "))
-        for line, (row, start) in zip(read, some, strict=True):
+        read = np.full((len(places[k : k + WINDOWS_AT_ONCE]), WINDOW), 4 + _MARKS.index(" "))
+        for line, (row, start) in zip(read, places[k : k + WINDOWS_AT_ONCE], strict=True):
             symbols = _symbols(texts[row][start : start + WINDOW])
             line[: len(symbols)] = symbols
-        for (row, start), tags in zip(some, tagger.tag(read), strict=True):
-            found = tags_of.setdefault(row, {})
-            for at in np.flatnonzero(tags).tolist() if tags.any() else ():
-                found.setdefault(start + at, (-1, 0))
-            # A character's tag comes from the window that shows most around it, also if that tag is "outside".
-            for at in [a for a in range(start, start + WINDOW) if a in found] if found else ():
-                room = min(at - start, start + WINDOW - 1 - at)
-                found[at] = max(found[at], (room, int(tags[at - start])))
-    return [_spans(texts[row], tags_of.get(row, {})) for row in range(len(texts))]
-
-
-def _spans(text: str, tags: dict[int, tuple[int, int]]) -> list[Span]:
+        tags[k : k + len(read)] = tagger.tag(read)
+    ends = np.cumsum([len(own) for own in starts])
+    return [_spans(text, own, tags[end - len(own) : end]) for text, own, end in zip(texts, starts, ends, strict=True)]
+
+
+def _spans(text: str, starts: list[int], tags: np.ndarray) -> list[Span]:
+    """The spans of one text from the tags of its windows."""
+    if not tags.any():
+        return []
+    in_window = np.arange(WINDOW)
+    at = np.add.outer(starts, in_window).ravel()
+    from_edge = np.tile(np.minimum(in_window, in_window[::-1]), len(starts))
+    best_first = np.lexsort((-from_edge, at))
+    at, chosen = np.unique(at[best_first], return_index=True)
+    tag_of = tags.ravel()[best_first][chosen]
     spans: list[Span] = []
-    for at in sorted(tags):
-        tag = tags[at][1]
-        if not tag or at >= len(text):
-            continue
+    for place, tag in zip(at[tag_of > 0].tolist(), tag_of[tag_of > 0].tolist(), strict=True):
         kind = KINDS[(tag - 1) // 2]
-        if spans and spans[-1][1:] == (at, kind) and tag % 2 == 0:
-            spans[-1] = (spans[-1][0], at + 1, kind)
+        if place >= len(text):
+            break
+        if spans and spans[-1][1:] == (place, kind) and tag % 2 == 0:
+            spans[-1] = (spans[-1][0], place + 1, kind)
         else:
-            spans.append((at, at + 1, kind))
+            spans.append((place, place + 1, kind))
     return [s for s in spans if len(_digits(text[s[0] : s[1]])) >= FEWEST_DIGITS[s[2]] and ("@" in text[s[0] : s[1]]) == (s[2] == "email")]
 
 

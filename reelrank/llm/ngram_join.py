@@ -36,7 +36,8 @@ from reelrank.llm.shingles import Sketcher, shingle_sets
 from reelrank.llm.stored import stored
 
 #: The order of shingles is cut into 2 ** FRAGMENT_BITS fragments.
-FRAGMENT_BITS = 3
+FRAGMENT_BITS = 4
+FRAGMENTS = range(1 << FRAGMENT_BITS)
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -90,16 +91,21 @@ def _reaches(most: Column, n_a: Column, n_b: Column, percent: int) -> Column:
 
 
 def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with their ``overlap``: partial counts of each fragment, summed for each pair."""
+    """``pairs`` (``a``, ``b``) with ``parts``, their overlap in each fragment; pairs without any are left out."""
     of_a = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("in_a"))
     of_b = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("in_b"))
-    partial = F.size(F.array_intersect("in_a", "in_b"))
-    return pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.sum(partial).alias("overlap"))
+    part = F.size(F.array_intersect("in_a", "in_b"))
+    parts = [F.sum(F.when(F.col("fragment") == k, part).otherwise(0)) for k in FRAGMENTS]
+    return pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.array(*parts).alias("parts"))
+
+
+def _total(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
 def _links(overlaps: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     n_a, n_b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    enough = _reaches(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)
+    enough = _reaches(_total(F.col("parts")), F.col("n_a"), F.col("n_b"), percent)
     return overlaps.join(n_a, "a").join(n_b, "b").where(enough).select("a", "b")
 
 
@@ -142,10 +148,10 @@ def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         "bucket", "a", F.col("b.doc_id").alias("centre"), F.coalesce("component", "a.doc_id").alias("component")
     )
     split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("bucket")
-    rest = placed.join(split, "bucket").withColumns({"low": F.least("centre", "a.doc_id"), "high": F.greatest("centre", "a.doc_id")})
-    rest = rest.join(overlaps.toDF("low", "high", "overlap"), ["low", "high"], "left")
-    with_itself = F.when(F.col("centre") == F.col("a.doc_id"), F.col("a.n_shingles"))
-    rest = rest.select("bucket", F.col("a").alias("set"), "component", F.coalesce(with_itself, "overlap").alias("with_centre"))
+    # The centre itself has been compared with all others of its bucket.
+    rest = placed.where("a.doc_id != centre").join(split, "bucket").withColumns({"low": F.least("centre", "a.doc_id"), "high": F.greatest("centre", "a.doc_id")})
+    rest = rest.join(overlaps.toDF("low", "high", "with_centre"), ["low", "high"], "left")
+    rest = rest.select("bucket", F.col("a").alias("set"), "component", "with_centre")
     buckets_of = rest.groupBy(F.col("set.doc_id").alias("id")).agg(F.collect_set("bucket").alias("buckets"))
     rest = stored(rest.join(buckets_of, F.col("set.doc_id") == F.col("id")).drop("id"), "unconnected")
     apart = _unconnected_pairs(rest, percent)
@@ -156,15 +162,18 @@ def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
     """Pairs in a common bucket but in different components that can still be similar.
 
-    Both sets have been compared with the bucket's centre.  They share at most
-    what the smaller of these overlaps holds, and outside the centre at most
-    what the one with fewer such shingles has.  A pair with several common
-    buckets is taken from the first.
+    Both sets have been compared with the bucket's centre.  In each fragment
+    they share at most as many of the centre's shingles as the one with fewer
+    of them has there, and of other shingles at most as many as the one with
+    fewer of those.  Copies with different changes differ in different
+    fragments, so the sum over the fragments stays below the threshold.  A
+    pair with several common buckets is taken from the first.
     """
     x, y = rest.alias("x"), rest.alias("y")
-    outside = F.least(F.col("x.set.shared") - F.col("x.with_centre"), F.col("y.set.shared") - F.col("y.with_centre"))
-    both_known = F.col("x.with_centre").isNotNull() & F.col("y.with_centre").isNotNull()
-    most = F.when(both_known, F.least("x.with_centre", "y.with_centre") + outside).otherwise(F.least("x.set.shared", "y.set.shared"))
+    inside = _total(F.zip_with("x.with_centre", "y.with_centre", lambda a, b: F.least(a, b)))
+    others = [F.col(f"{side}.set.shared") - _total(F.col(f"{side}.with_centre")) for side in "xy"]
+    # Null where a set was not compared with the centre, since it could not be linked with it.
+    most = F.coalesce(inside + F.least(*others), F.least("x.set.shared", "y.set.shared"))
     can_link = _reaches(most, F.col("x.set.n_shingles"), F.col("y.set.n_shingles"), percent)
     is_first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
     joined = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & can_link & is_first)

@@ -5,6 +5,11 @@ sets of character shingles: MinHash signatures put similar ones into common
 buckets, the exact Jaccard similarity of the candidates decides, and
 union-find over the links gives groups.  The first occurrence of each group
 stays, by document id and line number; all others go.
+
+A bucket's lines are first compared with one of them.  Lines that remain apart
+are compared with each other only where what they share with that first line
+leaves it possible.  So a line with thousands of variants does not cost
+millions of comparisons, and no similar pair of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -13,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm import text_bytes
-from reelrank.llm.ngram_join import connect
+from reelrank.llm.components import components
 from reelrank.llm.shingles import Sketcher, character_shingles
 from reelrank.llm.stored import stored
+from reelrank.operators.joins import bounded_broadcast
 
 SHINGLE_CHARACTERS = 10
 #: Shorter lines stay: headings and single words recur without being copies.
 MIN_CHARACTERS = 24
 PERCENT = 80
+#: Parts of the shingles' order in which overlaps are counted separately.
+PART_BITS = 6
 #: Share of pairs at the threshold that no bucket brings together.
 MISS = 0.005
 
@@ -35,7 +43,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``doc_id`` (the line's key) and ``bucket``; a line that recurs nearby is given once."""
+    """``key`` and ``bucket`` of every line; a line that recurs nearby is given once."""
     sketcher = Sketcher(PERCENT / 100, MISS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,24 +52,65 @@ def _buckets(lines: DataFrame) -> DataFrame:
                 keys, first = np.unique(batch["key"].slice(row, len(texts)).to_numpy(), return_index=True)
                 members, begin = character_shingles(texts.take(pa.array(first)).to_pylist(), SHINGLE_CHARACTERS)
                 buckets = sketcher.keys(members, begin[:-1])
-                yield pa.RecordBatch.from_pydict({"doc_id": np.repeat(keys, sketcher.bands), "bucket": buckets.ravel()})
+                yield pa.RecordBatch.from_pydict({"key": np.repeat(keys, sketcher.bands), "bucket": buckets.ravel()})
 
-    return lines.select("key", "line").mapInArrow(sketch, "doc_id long, bucket long")
+    return lines.select("key", "line").mapInArrow(sketch, "key long, bucket long")
 
 
-def _segments(lines: DataFrame) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_bytes.slices(batch["line"]):
-                members, begin = character_shingles(texts.to_pylist(), SHINGLE_CHARACTERS)
-                sets = [np.unique(members[a:b]).view(np.int64) for a, b in zip(begin, begin[1:])]
-                ids = batch["doc_id"].slice(row, len(texts))
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": ids, "fragment": pa.array(np.zeros(len(sets), np.int32)), "shingles": pa.array(sets, pa.list_(pa.int64()))}
-                )
+def _counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((shingles >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS)
 
-    # Lines are short, so one fragment holds a whole set.
-    return lines.mapInArrow(shingle, "doc_id long, fragment int, shingles array<long>")
+
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the number of shingles of either line and, for each part, those of ``a`` in ``b`` and not in ``b``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (in_a, at_a), (in_b, at_b) = (character_shingles(batch[side].to_pylist(), SHINGLE_CHARACTERS) for side in ("line_a", "line_b"))
+            rows: dict[str, list] = {"n_a": [], "n_b": [], "inside": [], "outside": []}
+            for k in range(batch.num_rows):
+                a, b = np.unique(in_a[at_a[k] : at_a[k + 1]]), np.unique(in_b[at_b[k] : at_b[k + 1]])
+                inside = _counts(np.intersect1d(a, b, assume_unique=True))
+                for column, value in zip(rows.values(), (len(a), len(b), inside, _counts(a) - inside), strict=True):
+                    column.append(value)
+            counts = {name: pa.array(column, pa.int64() if name[0] == "n" else pa.list_(pa.int64())) for name, column in rows.items()}
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], **counts})
+
+    of_a, of_b = (texts.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    both = pairs.distinct().join(of_a, "a").join(of_b, "b").select("a", "b", "line_a", "line_b")
+    return both.mapInArrow(compare, "a long, b long, n_a long, n_b long, inside array<long>, outside array<long>")
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
+def _reaches(overlap: Column, n_a: Column, n_b: Column) -> Column:
+    return 100 * overlap >= PERCENT * (n_a + n_b - overlap)
+
+
+def _groups(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key`` and ``component`` of all lines that are linked with another one."""
+    first = buckets.groupBy("bucket").agg(F.min("key").alias("b"))
+    members = buckets.join(first, "bucket").where("key != b").withColumnRenamed("key", "a")
+    compared = stored(_compare(members.select("a", "b"), texts), "compared_lines")
+    is_similar = _reaches(_total(F.col("inside")), F.col("n_a"), F.col("n_b"))
+    links = compared.where(is_similar).select("a", "b")
+
+    groups = components(links)
+    placed = members.join(groups.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("bucket")
+    rest = placed.join(split, "bucket")
+    buckets_of = rest.groupBy("a").agg(F.collect_set("bucket").alias("buckets"))
+    rest = stored(rest.join(buckets_of, "a").join(compared.drop("n_b"), ["a", "b"]), "unconnected_lines")
+    x, y = rest.alias("x"), rest.alias("y")
+    # In each part two lines share at most what the one with less of it has, in the first line and outside it.
+    most = sum(_total(F.zip_with(f"x.{side}", f"y.{side}", lambda a, b: F.least(a, b))) for side in ("inside", "outside"))
+    in_first_common = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
+    possible = in_first_common & _reaches(most, F.col("x.n_a"), F.col("y.n_a"))
+    apart = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & possible)
+    more = _compare(apart.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")), texts).where(is_similar).select("a", "b")
+    return components(links.unionByName(more)).withColumnRenamed("node", "key")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,15 +122,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     lines = _lines(docs, doc_id, text)
     in_bucket = Window.partitionBy("bucket")
-    found = _buckets(lines).withColumn("others", F.min("doc_id").over(in_bucket) < F.max("doc_id").over(in_bucket))
-    buckets = stored(found.where("others").select("doc_id", "bucket"), "line_buckets").distinct()
-    some = buckets.select(F.col("doc_id").alias("key")).distinct()
-    texts = lines.select("key", "line").join(some, "key", "left_semi").groupBy(F.col("key").alias("doc_id")).agg(F.min("line").alias("line"))
-    groups = connect(buckets, stored(_segments(texts), "line_shingles"), PERCENT)
+    found = _buckets(lines).withColumn("others", F.min("key").over(in_bucket) < F.max("key").over(in_bucket))
+    buckets = stored(found.where("others").select("key", "bucket").distinct(), "line_buckets")
+    candidates = bounded_broadcast(buckets.select("key").distinct())
+    some = lines.select("key", "line").join(candidates, "key", "left_semi")
+    groups = _groups(buckets, stored(some.groupBy("key").agg(F.min("line").alias("line")), "line_texts"))
 
     places = lines.where("doc_id is not null").select("doc_id", "line_no", "key")
     grouped = stored(
-        places.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        places.join(groups, "key", "left").select(
             F.struct("doc_id", "line_no").alias("place"), F.coalesce("component", "key").alias("component")
         ),
         "line_places",

@@ -4,7 +4,8 @@ Equal lines are one from the start.  Different lines are compared by their
 sets of character shingles: MinHash signatures put similar ones into common
 buckets, the exact Jaccard similarity of the candidates decides, and
 union-find over the links gives groups.  The first occurrence of each group
-stays, by document id and line number; all others go.
+stays, by document id and line number; all others go.  Lines shorter than a
+shingle are compared as a whole, and blank lines stay.
 
 A bucket's lines are first compared with one of them.  Lines that remain apart
 are compared with each other only where what they share with that first line
@@ -28,8 +29,6 @@ from reelrank.llm.stored import stored
 from reelrank.operators.joins import bounded_broadcast
 
 SHINGLE_CHARACTERS = 10
-#: Shorter lines stay: headings and single words recur without being copies.
-MIN_CHARACTERS = 24
 PERCENT = 80
 #: Parts of the shingles' order in which overlaps are counted separately.
 PART_BITS = 6
@@ -39,11 +38,11 @@ MISS = 0.005
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     numbered = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return numbered.where(F.length(F.trim("line")) >= MIN_CHARACTERS).withColumn("key", F.xxhash64("line"))
+    return numbered.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.xxhash64(F.lower("line")))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``key`` and ``bucket`` of every line; a line that recurs nearby is given once."""
+    """``key`` and ``bucket`` of every line that has shingles; a line that recurs nearby is given once."""
     sketcher = Sketcher(PERCENT / 100, MISS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +53,7 @@ def _buckets(lines: DataFrame) -> DataFrame:
                 buckets = sketcher.keys(members, begin[:-1])
                 yield pa.RecordBatch.from_pydict({"key": np.repeat(keys, sketcher.bands), "bucket": buckets.ravel()})
 
-    return lines.select("key", "line").mapInArrow(sketch, "key long, bucket long")
+    return lines.where(F.length("line") >= SHINGLE_CHARACTERS).select("key", "line").mapInArrow(sketch, "key long, bucket long")
 
 
 def _counts(shingles: np.ndarray) -> np.ndarray:

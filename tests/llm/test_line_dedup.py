@@ -9,11 +9,11 @@ from reelrank.llm import line_dedup
 
 def shingles(line: str) -> set[str]:
     n = line_dedup.SHINGLE_CHARACTERS
-    return {line.lower()[k : k + n] for k in range(len(line) - n + 1)}
+    return {line.lower()[k : k + n] for k in range(max(1, len(line) - n + 1))}
 
 
 def expected(docs: list[tuple]) -> dict[int, list[int]]:
-    places = [(i, k, line) for i, text, *_ in docs for k, line in enumerate((text or "").split("\n")) if len(line.strip()) >= line_dedup.MIN_CHARACTERS]
+    places = [(i, k, line) for i, text, *_ in docs for k, line in enumerate((text or "").split("\n")) if line.strip()]
     sets = [shingles(line) for *_, line in places]
     group = list(range(len(places)))
     for a in range(len(places)):
@@ -54,6 +54,12 @@ def test_repeated_lines_equal_those_of_all_pairs(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == texts
 
 
+def test_short_lines_that_recur_go_and_blank_ones_stay(spark):
+    rows = [(1, "Menu\n\nAll rights reserved.\n \t"), (2, "MENU\n\nOther\nAll rights reserved.\n \t"), (3, "Menus\nall rights reserved")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {2: [0, 3], 3: [1]}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.repeated_lines(docs).count() == 0

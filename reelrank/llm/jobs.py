@@ -18,6 +18,7 @@ from reelrank.llm import (
     personal_data,
     quality,
     sharding,
+    site_labels,
     token_files,
     url_filter,
 )
@@ -72,12 +73,9 @@ def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether to allow each page's address: by rule, else by a model of the addresses that rules decide."""
+    """Whether to allow each page's address: by rule, else by a model of labelled sites."""
     pages = _table(spark, source_dir, "pages").select("page_id", "url")
-    host, path = url_filter.host_and_path(F.col("url"))
-    decided = url_filter.by_rule(F.col("url"), URL_RULES)
-    labelled = pages.select(host.alias("host"), path.alias("path"), decided["allow"].alias("allow"))
-    return url_filter.judge_urls(pages, URL_RULES, labelled).drop("url")
+    return url_filter.judge_urls(pages, URL_RULES, site_labels.labelled_sites(spark)).drop("url")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reelrank.llm import url_filter
+from reelrank.llm import jobs, url_filter
 from reelrank.llm.jobs import URL_RULES
 
 CASES = [
@@ -52,3 +52,12 @@ def test_model_on_held_out_addresses(spark):
     held_out = spark.createDataFrame(rows[2000:], schema)
     right = held_out.where(url_filter.model_blocks(weights, F.col("host"), F.col("path")) != F.col("allow")).count()
     assert right >= 970
+
+
+def test_sites_without_a_rule_are_judged_by_their_name(spark, tmp_path):
+    """Made-up sites, none of them labelled, in a folder where rules allow and in others."""
+    good, bad = ("pottery-class", "m.lakeside-news", "thonthe"), ("www.casino-palace", "slots-online", "pharmacy-pills")
+    pages = [(f"https://{name}.example.com/{folder}/{k}", name in good) for name in good + bad for k, folder in enumerate(("en", "es", "fr"))]
+    spark.createDataFrame([(i, url) for i, (url, _) in enumerate(pages)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: "allow" if allow else "block" for i, (_, allow) in enumerate(pages)}

@@ -1,11 +1,12 @@
 """Even shards of rows that must stay together in groups.
 
-Groups keep their order and every shard is a contiguous piece of it, so a
-group lies in one shard.  The smallest capacity that is enough for the given
-number of shards is found by binary search: a capacity will do if filling one
-shard after the other, greedily, uses no more shards than there are.  The cuts
-are then placed so that no shard exceeds that capacity and all come as close
-to the mean as the groups allow.
+A group larger than the mean shard gets a shard of its own.  The others keep
+their order and every other shard is a contiguous piece of it, so a group lies
+in one shard.  The smallest capacity that is enough for the number of these
+shards is found by binary search: a capacity will do if filling one shard
+after the other, greedily, uses no more shards than there are.  The cuts are
+then placed so that no shard exceeds that capacity and all come as close to
+the mean as the groups allow.
 """
 
 from __future__ import annotations
@@ -63,6 +64,17 @@ def cut(sizes: list[int], shards: int) -> list[int]:
     return begins
 
 
+def larger_than_mean(sizes: list[int], shards: int) -> list[int]:
+    """Positions of the sizes that exceed the mean shard of what is left without the larger ones."""
+    found, rest = [], sum(sizes)
+    for at in sorted(range(len(sizes)), key=lambda at: -sizes[at]):
+        if sizes[at] * (shards - len(found)) <= rest:
+            break
+        found.append(at)
+        rest -= sizes[at]
+    return found
+
+
 def assign_shards(rows: DataFrame, group: str, size: str, order: str, shards: int) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (place in the shard, gapless from 0).
 
@@ -73,10 +85,14 @@ def assign_shards(rows: DataFrame, group: str, size: str, order: str, shards: in
     """
     unit = F.shiftright(F.xxhash64(group), 64 - UNIT_BITS).cast("int")
     units = rows.groupBy(unit.alias("unit")).agg(F.sum(F.coalesce(F.col(size), F.lit(0))).alias("size")).orderBy("unit").collect()
-    begins = cut([row["size"] for row in units], shards)
+    alone = [units[at]["unit"] for at in larger_than_mean([row["size"] for row in units], shards)]
+    others = [row for row in units if row["unit"] not in alone]
+    begins = cut([row["size"] for row in others], shards - len(alone))
     # A shard's number is the number of later shards that begin at or before the unit.
-    firsts = [units[at]["unit"] for at in begins if at < len(units)]
+    firsts = [others[at]["unit"] for at in begins if at < len(others)]
     shard = sum(((unit >= F.lit(first)).cast("int") for first in firsts), F.lit(0))
+    for number, large in enumerate(alone, shards - len(alone)):
+        shard = F.when(unit == large, number).otherwise(shard)
 
     # Sorted partitions number their rows; how many rows of a shard lie in the partitions before follows.
     placed = rows.withColumn("shard", shard).repartitionByRange("shard", order).sortWithinPartitions("shard", order)

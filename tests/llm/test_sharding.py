@@ -42,3 +42,13 @@ def test_shards_are_even_and_groups_stay_together(spark):
         assert [d for _, d in sorted(numbered)] == sorted(d for _, d in numbered)
     assert max(sizes.values()) < 1.1 * sum(sizes.values()) / 10
     assert sharding.assign_shards(docs.limit(0), "word", "size", "doc_id", 10).count() == 0
+
+
+def test_a_large_group_leaves_the_other_shards_even(spark):
+    for hot in range(3):
+        rows = [(i, f"g{i}", 100) for i in range(4000)] + [(10_000 + i, f"hot{hot}", 200) for i in range(1000)]
+        docs = spark.createDataFrame(rows, "doc_id long, word string, size long")
+        got = sharding.assign_shards(docs, "word", "size", "doc_id", 13).groupBy("shard").sum("size").collect()
+        sizes = sorted(row[1] for row in got)
+        assert len(sizes) == 13 and sum(sizes) == 600_000
+        assert sizes[-1] < 201_000 and sizes[0] > 0.95 * 400_000 / 12 and sizes[-2] < 1.05 * 400_000 / 12

@@ -201,7 +201,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     open_buckets = stored(buckets.join(shared_buckets, "bucket"), "shared_buckets")
-    segments = stored(_segments(docs.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi"), words), "segments")
+    open_docs = docs.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    # A repeated row would count twice in sizes and overlaps.
+    segments = stored(_segments(open_docs.dropDuplicates(["doc_id"]), words), "segments")
     groups = connect(open_buckets, segments, percent)
 
     # From documents to the one that stands for their set, and on to its component.

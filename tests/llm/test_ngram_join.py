@@ -84,3 +84,14 @@ def test_components_of_paths_stars_and_loops(spark):
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == smallest_reachable(nodes, [e for e in edges if e[0] != e[1]])
     assert len(got) == len(nodes)
+
+
+def test_repeated_rows_count_once(spark):
+    words = [f"w{k}" for k in range(400)]
+    near = [*words[:390], *(f"n{k}" for k in range(10))]
+    related = [[*(f"r{k}" for k in range(400)), *(f"{side}{k}" for k in range(200))] for side in "xy"]
+    rows = [(1, " ".join(words))] * 2 + [(2, " ".join(near))]
+    rows += [(3, " ".join(related[0]))] * 2 + [(4, " ".join(related[1]))] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {(r.doc_id, r.component_id) for r in ngram_join.similar_documents(docs, words=4, percent=85).collect()}
+    assert got == {(1, 1), (2, 1), (3, 3), (4, 4)}

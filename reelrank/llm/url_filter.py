@@ -87,11 +87,11 @@ def _scores(weights: np.ndarray, features: np.ndarray, begin: np.ndarray) -> np.
 def fit(labelled: DataFrame, host: str = "host", path: str = "path", allow: str = "allow") -> np.ndarray:
     """Weights of the model, the last one being the constant.
 
-    Uses ``MOST_LABELLED`` rows of ``labelled`` at most.  Rows without label
-    are left out.  Without any rows, all weights are 0 and every address is
+    Uses ``MOST_LABELLED`` different rows of ``labelled`` at most.  Rows
+    without label are left out.  Without any rows, all weights are 0 and every address is
     allowed.
     """
-    rows = labelled.select(F.col(host).alias("host"), F.col(path).alias("path"), F.col(allow).alias("allow")).dropna(subset=["allow"])
+    rows = labelled.select(F.col(host).alias("host"), F.col(path).alias("path"), F.col(allow).alias("allow")).dropna(subset=["allow"]).distinct()
     chosen = rows.orderBy(F.xxhash64("host", "path"), "host", "path").limit(MOST_LABELLED).toPandas()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     if chosen.empty:

@@ -61,3 +61,11 @@ def test_sites_without_a_rule_are_judged_by_their_name(spark, tmp_path):
     spark.createDataFrame([(i, url) for i, (url, _) in enumerate(pages)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
     assert got == {i: "allow" if allow else "block" for i, (_, allow) in enumerate(pages)}
+
+
+def test_repeated_labels_do_not_crowd_out_others(spark, monkeypatch):
+    """Made-up addresses, each given more often than the model takes rows."""
+    monkeypatch.setattr(url_filter, "MOST_LABELLED", 2)
+    rows = spark.createDataFrame([("lake.com", "/a", True), ("poker.com", "/b", False)] * 5, "host string, path string, allow boolean")
+    blocked = url_filter.model_blocks(url_filter.fit(rows), F.col("host"), F.col("path"))
+    assert {(r.host, r.blocked) for r in rows.select("host", blocked.alias("blocked")).collect()} == {("lake.com", False), ("poker.com", True)}

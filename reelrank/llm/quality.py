@@ -54,10 +54,6 @@ MENU_MARKS = ("|", "»", "›", "•")
 #: A line this long without any mark that ends or divides a sentence is a word list.
 WORD_LIST_CHARS = 600
 
-#: Bits of a sort key that hold a word's position; no array of longs can be longer.
-POSITION_BITS = 28
-POSITION_MASK = (1 << POSITION_BITS) - 1
-
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
@@ -73,28 +69,18 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur twice or more in the text.
 
-    Each window becomes one integer, the leading bits of its hash before its
-    position, so sorting makes equal windows neighbours.  Neighbours are
-    compared by their whole hashes.  The positions of repeated windows are
-    then sorted, and each adds the words that the one before has not covered.
+    Each window's hash is sorted together with its position, so equal windows
+    are neighbours.  The positions of repeated windows are then sorted, and
+    each adds the words that the one before has not covered.
     """
     none = F.lit(0).cast("long")
 
-    def position(key: Column) -> Column:
-        return key.bitwiseAND(F.lit(POSITION_MASK)).cast("int")
-
-    def by_hash(hashes: Column) -> Column:
-        keys = F.transform(hashes, lambda h, i: F.shiftleft(h, POSITION_BITS).bitwiseOR(i.cast("long")))
-
-        def repeated(keys: Column) -> Column:
-            def same(a: Column, b: Column) -> Column:
-                near = F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)
-                return F.coalesce(near & (F.get(hashes, position(a)) == F.get(hashes, position(b))), F.lit(False))
-
-            found = F.filter(keys, lambda key, i: same(key, F.get(keys, i - 1)) | same(key, F.get(keys, i + 1)))
-            return with_value(F.sort_array(F.transform(found, position)), covered)
+    def repeated(windows: Column) -> Column:
+        def same(a: Column, b: Column) -> Column:
+            return F.coalesce(a["hash"] == b["hash"], F.lit(False))
 
-        return with_value(F.sort_array(keys), repeated)
+        found = F.filter(windows, lambda window, i: same(window, F.get(windows, i - 1)) | same(window, F.get(windows, i + 1)))
+        return with_value(F.sort_array(F.transform(found, lambda window: window["at"])), covered)
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - at, F.lit(3))))
@@ -102,9 +88,9 @@ def repeated_words(words: Column) -> Column:
 
     windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)),
+        lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
     )
-    return F.when(F.size(words) < 4, none).otherwise(with_value(windows, by_hash))
+    return F.when(F.size(words) < 4, none).otherwise(with_value(F.sort_array(windows), repeated))
 
 
 def line_passes(line: Column) -> Column:

@@ -85,3 +85,11 @@ def test_rules_stay_in_one_stage_without_python(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text and "Python" not in text
     assert text.count("xxhash64") <= 1
+
+
+def test_repeated_window_around_one_with_a_similar_hash(spark):
+    """The hashes of the windows "w1002491 left right" and "w594550 left right" end in the same 36 bits."""
+    pairs = [("w1002491", "w594550"), ("w594550", "w1002491")]
+    rows = [(f"{a} left right s1 s2 {b} left right s3 s4 {a} left right s5",) for a, b in pairs]
+    texts = spark.createDataFrame(rows, "text string")
+    assert [r[0] for r in texts.select(quality.repeated_words(F.split("text", " "))).collect()] == [6, 6]

@@ -6,12 +6,15 @@ returns a DataFrame with one row for each document (or page, or piece).
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
     exact_dedup,
     line_dedup,
+    merkle_manifest,
     mixing,
     ngram_join,
     packing,
@@ -29,6 +32,8 @@ from reelrank.sources.tables import checkpoint_base, new_build_id
 SHARDS = 40
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
+#: One document in so many is altered to try out the manifest.
+ALTERED_ONE_IN = 5
 
 URL_RULES = (
     url_filter.Rule("net", "/", allow=False),
@@ -142,3 +147,19 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     by_source = plan.select("source", "source_size", "target")
     counted = lookup(mixing.with_copies(sizes, plan), by_source, "source")
     return counted.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof that it is in the table's manifest, tried on a copy in which some texts have lost their capitals."""
+    docs = _table(spark, source_dir, "documents")
+    fixed = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.leaf_digest(*fixed, F.col("text"))
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    is_altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % ALTERED_ONE_IN == 0
+    presented = F.when(is_altered, merkle_manifest.leaf_digest(*fixed, small)).otherwise(leaf)
+    proofs = merkle_manifest.with_proofs(docs.select("doc_id", "source", leaf.alias("leaf"), presented.alias("presented")))
+    folded = proofs.withColumn("folded_root", merkle_manifest.folded_root("presented", "path"))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest("path").alias("proof_sha256"), "folded_root",
+        F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
+    )

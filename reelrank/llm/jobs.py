@@ -22,6 +22,7 @@ from reelrank.llm import (
     quality,
     sharding,
     site_labels,
+    token_alignment,
     token_files,
     url_filter,
 )
@@ -163,3 +164,8 @@ def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest("path").alias("proof_sha256"), "folded_root",
         F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
     )
+
+
+def token_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers are linked in every document, and how common these links are in all."""
+    return token_alignment.align_documents(_table(spark, source_dir, "documents"))

@@ -18,6 +18,7 @@ from reelrank.llm import (
     mixing,
     ngram_join,
     packing,
+    passage_dedup,
     personal_data,
     quality,
     sharding,
@@ -169,3 +170,16 @@ def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers are linked in every document, and how common these links are in all."""
     return token_alignment.align_documents(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes of every document lie in passages that occur earlier, and a digest of the others."""
+    found = passage_dedup.repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("passages.kept")).alias("n_removed"),
+        F.size("passages.begins").cast("long").alias("n_spans"),
+        F.sha2("passages.kept", 256).alias("kept_sha256"),
+    )

@@ -1,4 +1,4 @@
-"""Minimal perfect hashing: n known keys get the numbers 0 to n - 1, for about three bits a key."""
+"""Minimal perfect hashing: n known keys get the numbers 0 to n - 1, for about four bits a key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import numpy as np
 from reelrank.llm.shingles import mix
 
 #: Places in a level for each key that is still without one.
-PLACES_PER_KEY = 1.5
+PLACES_PER_KEY = 2.5
 _WORD = 64
 
 

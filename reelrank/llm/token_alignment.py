@@ -13,8 +13,10 @@ millions at a time, so no table in memory grows with the corpus.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +32,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from reelrank.llm import text_bytes
 from reelrank.llm.perfect_hash import PerfectHash
 from reelrank.llm.stored import stored
-from reelrank.llm.tokens import ID, tokenizer_definition, worker_encoder
+from reelrank.llm.tokens import ID, LONGEST_REMEMBERED, tokenizer_definition, worker_encoder
 
 #: Distinct pairs numbered and counted at a time, some 20 bytes each.
 PAIRS_AT_ONCE = 8_000_000
@@ -38,6 +40,13 @@ PAIRS_AT_ONCE = 8_000_000
 BLOCK_COUNTS = 1 << 17
 FAN_IN = 16
 
+#: Bytes of packed ids aligned at a time, and of text encoded at a time.
+SLICE_IDS_BYTES = 1_000_000
+SLICE_TEXT_BYTES = 2_000_000
+#: Words whose pieces a worker process remembers; beyond that it starts afresh.
+MEMORY_WORDS = 300_000
+
+_BLANK = 0x20
 _SPACE_MARK = "▁"
 
 
@@ -82,10 +91,48 @@ def piece_spelling(model: bytes) -> Spelling:
     return Spelling([spell(token) for token in range(pieces.get_piece_size())])
 
 
-def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and where each list's begin (with the end last)."""
-    begin = np.concatenate([[0], np.cumsum([len(ids) for ids in lists], dtype=np.int64)])
-    return np.fromiter((token for ids in lists for token in ids), ID, begin[-1]), begin
+class PieceEncoder:
+    """Encodes texts with a sentencepiece model, each distinct word once.
+
+    In such a model a blank only begins a piece, so the pieces of a text are
+    those of its words in a row, each word with the blanks before it.
+    """
+
+    def __init__(self, model: bytes):
+        self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = map(self._pieces.id_to_piece, range(self._pieces.get_piece_size()))
+        if any(_SPACE_MARK in name.lstrip(_SPACE_MARK) for name in names):
+            raise ValueError("the model has pieces of several words")
+        # The model gives no pieces for a text without characters, so it cannot be asked for a blank alone.
+        self._blank = {" ": array("I", [self._pieces.piece_to_id(_SPACE_MARK)]).tobytes()}
+        self._known = dict(self._blank)
+
+    def encode(self, data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in ``data``, each with a blank before it, and where each text's begin (with the end last)."""
+        blank = data == _BLANK
+        starts = blank & ~np.concatenate([[False], blank])[: len(blank)]
+        starts[begin[:-1]] = True
+        cuts = np.append(np.flatnonzero(starts), len(data))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self._known) > MEMORY_WORDS:
+            self._known = dict(self._blank)
+        fresh = [word for word in distinct if word not in self._known]
+        # The model puts the first blank there itself.
+        encoded = self._pieces.encode([word[1:] for word in fresh], num_threads=1)
+        learned = {word: array("I", ids).tobytes() for word, ids in zip(fresh, encoded, strict=True)}
+        each = [learned[word] if word in learned else self._known[word] for word in distinct]
+        self._known.update((word, ids) for word, ids in learned.items() if len(word) <= LONGEST_REMEMBERED)
+        order = words.indices.to_numpy()
+        lengths = np.fromiter(map(len, each), np.int64, len(each))[order] // ID.itemsize
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return np.frombuffer(b"".join(map(each.__getitem__, order.tolist())), ID), ends[np.searchsorted(cuts, begin)]
+
+
+@functools.lru_cache(maxsize=1)
+def _worker_pieces(model: bytes) -> PieceEncoder:
+    """The encoder of this worker process, kept between tasks so that its memory pays."""
+    return PieceEncoder(model)
 
 
 def _spells(spelling: Spelling, ids: np.ndarray, begin: np.ndarray, data: np.ndarray, text_begin: np.ndarray) -> np.ndarray:
@@ -118,18 +165,16 @@ class Tokenizers:
 
 def encode_both(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """``doc_id`` and the packed ids ``a`` and ``b`` of a blank and the text, both empty where they do not spell the text."""
+    spelling_a, spelling_b = byte_level_spelling(tokenizers.byte_level), piece_spelling(tokenizers.pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = worker_encoder(tokenizers.byte_level), sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
-        spelling_a, spelling_b = byte_level_spelling(tokenizers.byte_level), piece_spelling(tokenizers.pieces)
+        encoder, pieces = worker_encoder(tokenizers.byte_level), _worker_pieces(tokenizers.pieces)
         for batch in batches:
-            for row, texts in text_bytes.slices(batch["text"]):
-                texts = pc.fill_null(texts, "")
-                spaced = pc.binary_join_element_wise(" ", texts, "")
+            for row, texts in text_bytes.slices(batch["text"], SLICE_TEXT_BYTES):
+                spaced = pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), "")
                 data, text_begin = text_bytes.flat(spaced)
                 a, begin_a = encoder.encode(spaced)
-                # This tokenizer puts the blank before the text itself.
-                b, begin_b = _flat(pieces.encode(texts.to_pylist(), num_threads=1))
+                b, begin_b = pieces.encode(data, text_begin)
                 good = _spells(spelling_a, a, begin_a, data, text_begin) & _spells(spelling_b, b, begin_b, data, text_begin)
                 good &= np.diff(text_begin) > 1
                 packed = {
@@ -149,6 +194,16 @@ def _equal_runs(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nda
     return ids[starts], groups[starts], np.diff(starts, append=len(ids))
 
 
+@functools.lru_cache(maxsize=1)
+def _numerals(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of 0 to ``most``, right-aligned with one place after them, and which of these places are used."""
+    width = len(str(most))
+    digits = np.arange(most + 1)[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    used = np.concatenate([digits > 0, np.ones((most + 1, 1), bool)], axis=1)
+    used[0, -2] = True
+    return np.pad(digits % 10 + ord("0"), ((0, 0), (0, 1))).astype(np.uint8), used
+
+
 class Alignment:
     """The groups and links of some documents at once, from their packed ids."""
 
@@ -162,6 +217,7 @@ class Alignment:
         self._last_a, self._last_b = ending[ends_a] == 2, ending[ends_b] == 2
         self._group_a = np.cumsum(self._last_a) - self._last_a
         self._group_b = np.cumsum(self._last_b) - self._last_b
+        self._most = max(len(lengths_a), len(lengths_b))
         #: Where each document's groups begin (with the end last).
         self.groups = np.concatenate([[0], np.cumsum(self._last_a)])[self._begin_a]
 
@@ -191,7 +247,8 @@ class Alignment:
         of_a = np.repeat(np.arange(len(a)), each)
         of_b = np.arange(len(of_a)) + np.repeat(first[group_a] - (np.cumsum(each) - each), each)
         pairs = a[of_a].astype(np.uint64) << np.uint64(32) | b[of_b]
-        return pairs, times_a[of_a] * times_b[of_b], np.searchsorted(self.groups, group_a[of_a], side="right") - 1
+        document = np.repeat(np.arange(len(self.groups) - 1), np.diff(self.groups))
+        return pairs, times_a[of_a] * times_b[of_b], document[group_a[of_a]]
 
     def texts(self) -> list[bytes]:
         """Each document's groups written out, like ``a1,a2|b1;a3|b2,b3``."""
@@ -202,11 +259,10 @@ class Alignment:
         marks = np.full(len(ids), ord(","), np.uint8)
         ids[at_a], ids[at_b] = self._a, self._b
         marks[at_a[self._last_a]], marks[at_b[self._last_b]] = ord("|"), ord(";")
-        width = len(str(ids.max(initial=0)))
-        digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1)
-        shown = np.concatenate([digits > 0, np.ones((len(ids), 1), bool)], axis=1)
-        shown[:, -2] = True
-        written = np.concatenate([digits % 10 + ord("0"), marks[:, None]], axis=1).astype(np.uint8)[shown]
+        digits, used = _numerals(self._most)
+        written, shown = digits[ids], used[ids]
+        written[:, -1] = marks
+        written = written[shown]
         ends = np.concatenate([[0], np.cumsum(shown.sum(axis=1))])[self._begin_a + self._begin_b]
         # The last group of a document has no mark after it.
         return [written[x : max(x, y - 1)].tobytes() for x, y in zip(ends, ends[1:], strict=False)]
@@ -214,7 +270,7 @@ class Alignment:
 
 def _alignments(batches: Iterator[pa.RecordBatch], lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
     for batch in batches:
-        for row, a in text_bytes.slices(batch["a"]):
+        for row, a in text_bytes.slices(batch["a"], SLICE_IDS_BYTES):
             part = batch.slice(row, len(a))
             yield part, Alignment(part["a"], part["b"], *lengths)
 

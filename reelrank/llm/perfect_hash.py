@@ -9,6 +9,7 @@ from reelrank.llm.shingles import mix
 #: Places in a level for each key that is still without one.
 PLACES_PER_KEY = 2.5
 _WORD = 64
+_WORD_SHIFT = 6
 
 
 class PerfectHash:
@@ -41,17 +42,18 @@ class PerfectHash:
     @staticmethod
     def _hash(keys: np.ndarray, level: int, size: int) -> np.ndarray:
         shift = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        return (mix(keys + shift) % np.uint64(size)).astype(np.int64)
+        # The upper half as a share of the places, which is quicker than a remainder.
+        return ((mix(keys + shift) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
     def _number(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         numbers, found = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
         waiting, begin = np.arange(len(keys)), 0
         for level, size in enumerate(self._sizes):
             at = self._hash(keys[waiting], level, size) + begin
-            word, bit = self._words[at // _WORD], (at % _WORD).astype(np.uint64)
+            word, bit = self._words[at >> _WORD_SHIFT], (at & (_WORD - 1)).astype(np.uint64)
             here = (word >> bit) & np.uint64(1) == 1
             below = word[here] & ((np.uint64(1) << bit[here]) - np.uint64(1))
-            numbers[waiting[here]] = self._before[at[here] // _WORD] + np.bitwise_count(below)
+            numbers[waiting[here]] = self._before[at[here] >> _WORD_SHIFT] + np.bitwise_count(below)
             found[waiting[here]] = True
             waiting, begin = waiting[~here], begin + size
         return numbers, found

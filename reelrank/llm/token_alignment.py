@@ -44,7 +44,7 @@ FAN_IN = 16
 SLICE_IDS_BYTES = 1_000_000
 SLICE_TEXT_BYTES = 2_000_000
 #: Words whose pieces a worker process remembers; beyond that it starts afresh.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 100_000
 
 _BLANK = 0x20
 _SPACE_MARK = "▁"
@@ -149,6 +149,10 @@ def _spells(spelling: Spelling, ids: np.ndarray, begin: np.ndarray, data: np.nda
     return same
 
 
+def _packing(lengths_a: np.ndarray, lengths_b: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(max(len(lengths_a), len(lengths_b)) - 1)
+
+
 @dataclass
 class Tokenizers:
     """A byte-level tokenizer and a sentencepiece one, as the contents of their files."""
@@ -164,8 +168,12 @@ class Tokenizers:
 
 
 def encode_both(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """``doc_id`` and the packed ids ``a`` and ``b`` of a blank and the text, both empty where they do not spell the text."""
+    """``doc_id`` and the ids ``a`` and ``b`` of a blank and the text, both empty where they do not spell the text.
+
+    Ids are packed in as few bytes as the larger vocabulary needs.
+    """
     spelling_a, spelling_b = byte_level_spelling(tokenizers.byte_level), piece_spelling(tokenizers.pieces)
+    packing = _packing(spelling_a.lengths, spelling_b.lengths)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = worker_encoder(tokenizers.byte_level), _worker_pieces(tokenizers.pieces)
@@ -178,7 +186,7 @@ def encode_both(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                 good = _spells(spelling_a, a, begin_a, data, text_begin) & _spells(spelling_b, b, begin_b, data, text_begin)
                 good &= np.diff(text_begin) > 1
                 packed = {
-                    name: pa.array([ids[x:y].tobytes() if ok else b"" for ok, x, y in zip(good, begin, begin[1:], strict=False)], pa.binary())
+                    name: pa.array([ids[x:y].astype(packing).tobytes() if ok else b"" for ok, x, y in zip(good, begin, begin[1:], strict=False)], pa.binary())
                     for name, ids, begin in (("a", a, begin_a), ("b", b, begin_b))
                 }
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(row, len(texts)), **packed})
@@ -195,21 +203,22 @@ def _equal_runs(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 @functools.lru_cache(maxsize=1)
-def _numerals(most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The decimal digits of 0 to ``most``, right-aligned with one place after them, and which of these places are used."""
+def _numerals(most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The decimal digits of 0 to ``most``, right-aligned with one place after them, and which and how many of these places are used."""
     width = len(str(most))
     digits = np.arange(most + 1)[:, None] // 10 ** np.arange(width - 1, -1, -1)
     used = np.concatenate([digits > 0, np.ones((most + 1, 1), bool)], axis=1)
     used[0, -2] = True
-    return np.pad(digits % 10 + ord("0"), ((0, 0), (0, 1))).astype(np.uint8), used
+    return np.pad(digits % 10 + ord("0"), ((0, 0), (0, 1))).astype(np.uint8), used, used.sum(axis=1)
 
 
 class Alignment:
     """The groups and links of some documents at once, from their packed ids."""
 
     def __init__(self, a: pa.Array, b: pa.Array, lengths_a: np.ndarray, lengths_b: np.ndarray):
-        self._a, self._begin_a = self._unpack(a)
-        self._b, self._begin_b = self._unpack(b)
+        packing = _packing(lengths_a, lengths_b)
+        self._a, self._begin_a = self._unpack(a, packing)
+        self._b, self._begin_b = self._unpack(b, packing)
         ends_a, ends_b = np.cumsum(lengths_a[self._a]), np.cumsum(lengths_b[self._b])
         ending = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, np.uint8)
         ending[ends_a] += 1
@@ -222,9 +231,9 @@ class Alignment:
         self.groups = np.concatenate([[0], np.cumsum(self._last_a)])[self._begin_a]
 
     @staticmethod
-    def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lengths = pc.binary_length(column).to_numpy(zero_copy_only=False) // ID.itemsize
-        return np.frombuffer(b"".join(column.to_pylist()), ID), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    def _unpack(column: pa.Array, packing: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        lengths = pc.binary_length(column).to_numpy(zero_copy_only=False) // packing.itemsize
+        return np.frombuffer(b"".join(column.to_pylist()), packing), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
     def sizes(self) -> dict[str, np.ndarray]:
         """Each document's numbers of tokens, groups and links."""
@@ -244,11 +253,10 @@ class Alignment:
         partners = np.bincount(group_b, minlength=self.groups[-1])
         first = np.cumsum(partners) - partners
         each = partners[group_a]
-        of_a = np.repeat(np.arange(len(a)), each)
-        of_b = np.arange(len(of_a)) + np.repeat(first[group_a] - (np.cumsum(each) - each), each)
-        pairs = a[of_a].astype(np.uint64) << np.uint64(32) | b[of_b]
-        document = np.repeat(np.arange(len(self.groups) - 1), np.diff(self.groups))
-        return pairs, times_a[of_a] * times_b[of_b], document[group_a[of_a]]
+        of_b = np.arange(each.sum()) + np.repeat(first[group_a] - (np.cumsum(each) - each), each)
+        pairs = np.repeat(a.astype(np.uint64) << np.uint64(32), each) | b[of_b]
+        document = np.repeat(np.arange(len(self.groups) - 1), np.diff(self.groups))[group_a]
+        return pairs, np.repeat(times_a, each) * times_b[of_b], np.repeat(document, each)
 
     def texts(self) -> list[bytes]:
         """Each document's groups written out, like ``a1,a2|b1;a3|b2,b3``."""
@@ -259,11 +267,11 @@ class Alignment:
         marks = np.full(len(ids), ord(","), np.uint8)
         ids[at_a], ids[at_b] = self._a, self._b
         marks[at_a[self._last_a]], marks[at_b[self._last_b]] = ord("|"), ord(";")
-        digits, used = _numerals(self._most)
+        digits, used, sizes = _numerals(self._most)
         written, shown = digits[ids], used[ids]
         written[:, -1] = marks
         written = written[shown]
-        ends = np.concatenate([[0], np.cumsum(shown.sum(axis=1))])[self._begin_a + self._begin_b]
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[self._begin_a + self._begin_b]
         # The last group of a document has no mark after it.
         return [written[x : max(x, y - 1)].tobytes() for x, y in zip(ends, ends[1:], strict=False)]
 
@@ -306,10 +314,10 @@ def _documents_with(tokens: DataFrame, hashed, lengths: tuple[np.ndarray, np.nda
         counts = np.zeros(-(-len(hashed.value) // BLOCK_COUNTS) * BLOCK_COUNTS, np.int64)
         for _, aligned in _alignments(batches, lengths):
             pairs, _, document = aligned.links()
-            numbers = hashed.value.number(pairs)
-            known = numbers >= 0
-            once = np.unique(document[known] * np.int64(len(counts)) + numbers[known])
-            np.add.at(counts, once % len(counts), 1)
+            # Both ids fit in 24 bits each, and so do the documents of a slice in the rest.
+            once = np.unique(document.astype(np.uint64) << np.uint64(48) | pairs >> np.uint64(32) << np.uint64(24) | pairs & np.uint64(0xFFFFFF))
+            numbers = hashed.value.number((once >> np.uint64(24) & np.uint64(0xFFFFFF)) << np.uint64(32) | once & np.uint64(0xFFFFFF))
+            np.add.at(counts, numbers[numbers >= 0], 1)
         for block, part in enumerate(counts.reshape(-1, BLOCK_COUNTS)):
             row = {"task": [TaskContext.get().partitionId()], "block": [block], "counts": [part.tobytes()]}
             yield pa.RecordBatch.from_pydict(row, pa.schema({"task": pa.int64(), "block": pa.int64(), "counts": pa.binary()}))

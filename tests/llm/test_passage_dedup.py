@@ -60,9 +60,10 @@ def test_equals_a_dictionary_of_all_strings(spark, monkeypatch, length, piece):
 
 def test_cleaned_texts_keep_whole_characters(spark):
     line = "é".join(str(k) for k in range(60))
-    docs = spark.createDataFrame([(1, line, "x"), (2, "My own words. " + line + "é!", "y"), (3, None, "z")], SCHEMA)
+    # The last letters differ in their second byte only.
+    docs = spark.createDataFrame([(1, line + "é", "x"), (2, "My own words. " + line + "è!", "y"), (3, None, "z")], SCHEMA)
     cleaned = {row.doc_id: row for row in passage_dedup.drop_repeated_passages(docs).collect()}
-    assert cleaned[1].text == line and cleaned[2].text == "My own words. !" and cleaned[3].text is None
+    assert cleaned[1].text == line + "é" and cleaned[2].text == "My own words. !" and cleaned[3].text is None
     assert cleaned[2].passages == "y"
 
 

@@ -238,8 +238,8 @@ def _cutter(length: int):
     return cut
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``passages``: where each text holds strings of ``length`` bytes that occur earlier.
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, into: str = "passages") -> DataFrame:
+    """``docs`` with ``passages`` (or another column name): where each text holds strings of ``length`` bytes that occur earlier.
 
     Earlier means in a document with a smaller id, or further ahead in the
     same text; both copies may overlap.  No string reaches from one text into
@@ -249,15 +249,15 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     A null text counts as an empty one, and a text shorter than ``length`` has
     no passages.  Rows without id come before all others.  Rows that repeat an id
     with the same text are one document; with other texts they are ordered by
-    a hash.  All other columns stay, but for one named ``passages``.
+    a hash.  All other columns stay, but for one named like the new one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     place = [F.col(doc_id).cast("long").alias("doc_id"), F.hash(body).alias("version")]
     texts = docs.select(*place, body.alias("text"))
     starts = _by_text(_repeated_starts(texts, length))
-    rows = docs.drop("passages").select(F.struct("*").alias("row"), *place, body.cast("binary").alias("body"))
+    rows = docs.drop(into).select(F.struct("*").alias("row"), *place, body.cast("binary").alias("body"))
     joined = rows.join(starts, _same_text(rows, starts), "left")
-    return joined.select("row.*", _cutter(length)("body", "ranges").alias("passages"))
+    return joined.select("row.*", _cutter(length)("body", "ranges").alias(into))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -270,6 +270,6 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda part: part.decode("utf-8", "ignore"))
 
-    found = repeated_passages(docs, doc_id, text, length)
-    cleaned = F.when(F.size("passages.begins") > 0, readable("passages.kept")).otherwise(F.col(text))
+    found = repeated_passages(docs, doc_id, text, length, into="__passages")
+    cleaned = F.when(F.size("__passages.begins") > 0, readable("__passages.kept")).otherwise(F.col(text))
     return found.withColumn(text, cleaned).select(*docs.columns)

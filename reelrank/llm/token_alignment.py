@@ -122,8 +122,10 @@ class PieceEncoder:
         encoded = self._pieces.encode([word[1:] for word in fresh], num_threads=1)
         learned = {word: array("I", ids).tobytes() for word, ids in zip(fresh, encoded, strict=True)}
         each = [learned[word] if word in learned else self._known[word] for word in distinct]
-        self._known.update((word, ids) for word, ids in learned.items() if len(word) <= LONGEST_REMEMBERED)
         order = words.indices.to_numpy()
+        # New words never end, but most occur once: those that recur are worth remembering.
+        recurring = np.flatnonzero(np.bincount(order, minlength=len(distinct)) > 1).tolist()
+        self._known.update((distinct[k], each[k]) for k in recurring if len(distinct[k]) <= LONGEST_REMEMBERED)
         lengths = np.fromiter(map(len, each), np.int64, len(each))[order] // ID.itemsize
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return np.frombuffer(b"".join(map(each.__getitem__, order.tolist())), ID), ends[np.searchsorted(cuts, begin)]
@@ -160,6 +162,11 @@ class Tokenizers:
     byte_level: str
     pieces: bytes
 
+    def __post_init__(self):
+        # Without one, a byte-level tokenizer spells every text.
+        if Tokenizer.from_str(self.byte_level).normalizer is not None:
+            raise ValueError("the byte-level tokenizer changes texts before it cuts them")
+
     @classmethod
     def from_files(cls, byte_level: str | None = None, pieces: str | None = None) -> Tokenizers:
         """From two files, by default those in the folder that TOKENIZER_DIR names."""
@@ -172,8 +179,8 @@ def encode_both(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     Ids are packed in as few bytes as the larger vocabulary needs.
     """
-    spelling_a, spelling_b = byte_level_spelling(tokenizers.byte_level), piece_spelling(tokenizers.pieces)
-    packing = _packing(spelling_a.lengths, spelling_b.lengths)
+    spelling = piece_spelling(tokenizers.pieces)
+    packing = _packing(byte_level_spelling(tokenizers.byte_level).lengths, spelling.lengths)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = worker_encoder(tokenizers.byte_level), _worker_pieces(tokenizers.pieces)
@@ -183,8 +190,7 @@ def encode_both(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                 data, text_begin = text_bytes.flat(spaced)
                 a, begin_a = encoder.encode(spaced)
                 b, begin_b = pieces.encode(data, text_begin)
-                good = _spells(spelling_a, a, begin_a, data, text_begin) & _spells(spelling_b, b, begin_b, data, text_begin)
-                good &= np.diff(text_begin) > 1
+                good = _spells(spelling, b, begin_b, data, text_begin) & (np.diff(text_begin) > 1)
                 packed = {
                     name: pa.array([ids[x:y].astype(packing).tobytes() if ok else b"" for ok, x, y in zip(good, begin, begin[1:], strict=False)], pa.binary())
                     for name, ids, begin in (("a", a, begin_a), ("b", b, begin_b))

@@ -7,10 +7,8 @@ union-find over the links gives groups.  The first occurrence of each group
 stays, by document id and line number; all others go.  Lines shorter than a
 shingle are compared as a whole, and blank lines stay.
 
-A bucket's lines are first compared with one of them.  Lines that remain apart
-are compared with each other only where what they share with that first line
-leaves it possible.  So a line with thousands of variants does not cost
-millions of comparisons, and no similar pair of a bucket is missed.
+A line with thousands of variants does not cost millions of comparisons, and
+no link between lines of a bucket is lost (see ``similar_sets``).
 """
 
 from __future__ import annotations
@@ -19,11 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm import text_bytes
-from reelrank.llm.components import components
+from reelrank.llm import similar_sets, text_bytes
 from reelrank.llm.shingles import Sketcher, character_shingles
 from reelrank.llm.stored import stored
 from reelrank.operators.joins import bounded_broadcast
@@ -76,42 +73,10 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], **counts})
 
     of_a, of_b = (texts.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    both = pairs.distinct().join(of_a, "a").join(of_b, "b").select("a", "b", "line_a", "line_b")
+    both = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "line_a", "line_b")
     return both.mapInArrow(compare, "a long, b long, n_a long, n_b long, inside array<long>, outside array<long>")
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
-
-
-def _reaches(overlap: Column, n_a: Column, n_b: Column) -> Column:
-    return 100 * overlap >= PERCENT * (n_a + n_b - overlap)
-
-
-def _groups(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """``key`` and ``component`` of all lines that are linked with another one."""
-    first = buckets.groupBy("bucket").agg(F.min("key").alias("b"))
-    members = buckets.join(first, "bucket").where("key != b").withColumnRenamed("key", "a")
-    compared = stored(_compare(members.select("a", "b"), texts), "compared_lines")
-    is_similar = _reaches(_total(F.col("inside")), F.col("n_a"), F.col("n_b"))
-    links = compared.where(is_similar).select("a", "b")
-
-    groups = components(links)
-    placed = members.join(groups.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("bucket")
-    rest = placed.join(split, "bucket")
-    buckets_of = rest.groupBy("a").agg(F.collect_set("bucket").alias("buckets"))
-    rest = stored(rest.join(buckets_of, "a").join(compared.drop("n_b"), ["a", "b"]), "unconnected_lines")
-    x, y = rest.alias("x"), rest.alias("y")
-    # In each part two lines share at most what the one with less of it has, in the first line and outside it.
-    most = sum(_total(F.zip_with(f"x.{side}", f"y.{side}", lambda a, b: F.least(a, b))) for side in ("inside", "outside"))
-    in_first_common = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
-    possible = in_first_common & _reaches(most, F.col("x.n_a"), F.col("y.n_a"))
-    apart = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & possible)
-    more = _compare(apart.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")), texts).where(is_similar).select("a", "b")
-    return components(links.unionByName(more)).withColumnRenamed("node", "key")
-
-
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Which lines of each document repeat an earlier one, in any document.
 
@@ -125,7 +90,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     buckets = stored(found.where("others").select("key", "bucket").distinct(), "line_buckets")
     candidates = bounded_broadcast(buckets.select("key").distinct())
     some = lines.select("key", "line").join(candidates, "key", "left_semi")
-    groups = _groups(buckets, stored(some.groupBy("key").agg(F.min("line").alias("line")), "line_texts"))
+    texts = stored(some.groupBy("key").agg(F.min("line").alias("line")), "line_texts")
+    groups = similar_sets.connect(buckets.withColumnRenamed("key", "node"), lambda pairs: _compare(pairs, texts), PERCENT)
+    groups = groups.withColumnRenamed("node", "key")
 
     places = lines.where("doc_id is not null").select("doc_id", "line_no", "key")
     grouped = stored(

@@ -15,24 +15,22 @@ Only pairs that can reach the threshold are counted:
 - A shingle that only one of the remaining documents has is in no overlap, so
   the number of the others bounds the similarity of a pair from above.  This
   removes most pairs inside a family of edited copies.
-- In each bucket all documents are first compared with the one that has the
-  fewest shingles of its own.  Pairs that are connected by then need no count,
-  since links matter only through what they connect.  All others are compared
-  in a second pass, so no connection is lost.
+- A document is first compared with one reference near it.  What is connected
+  by then needs no further count (see ``similar_sets``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm import text_bytes
-from reelrank.llm.components import components
+from reelrank.llm import similar_sets, text_bytes
 from reelrank.llm.shingles import Sketcher, shingle_sets
+from reelrank.llm.similar_sets import total
 from reelrank.llm.stored import stored
 
 #: The order of shingles is cut into 2 ** FRAGMENT_BITS fragments.
@@ -85,28 +83,23 @@ def _segments(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, shingles array<long>")
 
 
-def _reaches(most: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    """Whether an overlap of ``most`` is enough to link two sets of these sizes."""
-    return 100 * most >= percent * (n_a + n_b - most)
-
-
-def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``parts``, their overlap in each fragment; pairs without any are left out."""
+def _comparison(segments: DataFrame, sizes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Counts overlaps of pairs: in each fragment separately, then summed for the pair."""
     of_a = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("in_a"))
     of_b = segments.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("in_b"))
+    n_a = sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), "shared")
+    n_b = sizes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
     part = F.size(F.array_intersect("in_a", "in_b"))
     parts = [F.sum(F.when(F.col("fragment") == k, part).otherwise(0)) for k in FRAGMENTS]
-    return pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.array(*parts).alias("parts"))
-
 
-def _total(parts: Column) -> Column:
-    return F.aggregate(parts, F.lit(0).cast("long"), lambda total, n: total + n)
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        counted = pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.array(*parts).alias("inside"))
+        # Shingles that no other set has are in no overlap, so they don't count as outside.
+        outside = F.array(F.col("shared") - total("inside"))
+        return counted.join(n_a, "a").join(n_b, "b").withColumn("outside", outside)
 
-
-def _links(overlaps: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    n_a, n_b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    enough = _reaches(_total(F.col("parts")), F.col("n_a"), F.col("n_b"), percent)
-    return overlaps.join(n_a, "a").join(n_b, "b").where(enough).select("a", "b")
+    return compare
 
 
 def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -127,57 +120,8 @@ def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     sizes = segments.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("n_shingles")).join(own, "doc_id", "left")
     sizes = sizes.withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     able = stored(sizes.where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("own"), "candidates")
-    members = stored(
-        buckets.select("doc_id", "bucket").join(able, "doc_id").select("bucket", F.struct("doc_id", "n_shingles", "shared").alias("a")),
-        "candidate_buckets",
-    )
-
-    # First every set with the centre of its buckets, the one with the smallest share of its own shingles.
-    own_share = 1 - F.col("a.shared") / F.col("a.n_shingles")
-    centres = members.groupBy("bucket").agg(F.min(F.struct(own_share, "a.doc_id", "a")).alias("centre"))
-    with_centre = members.join(centres.select("bucket", F.col("centre.a").alias("b")), "bucket")
-    most = F.least("a.shared", "b.shared")
-    can_link = _reaches(most, F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-    pairs = with_centre.where("a.doc_id != b.doc_id").where(can_link)
-    overlaps = stored(_overlaps(_pairs(pairs), segments), "overlaps")
-    links = stored(_links(overlaps, able, percent), "similar_pairs")
-
-    # Then the sets that share a bucket and are not connected by now.
-    groups = components(links).withColumnRenamed("node", "doc_id")
-    placed = with_centre.join(groups, F.col("a.doc_id") == groups["doc_id"], "left").select(
-        "bucket", "a", F.col("b.doc_id").alias("centre"), F.coalesce("component", "a.doc_id").alias("component")
-    )
-    split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("bucket")
-    # The centre itself has been compared with all others of its bucket.
-    rest = placed.where("a.doc_id != centre").join(split, "bucket").withColumns({"low": F.least("centre", "a.doc_id"), "high": F.greatest("centre", "a.doc_id")})
-    rest = rest.join(overlaps.toDF("low", "high", "with_centre"), ["low", "high"], "left")
-    rest = rest.select("bucket", F.col("a").alias("set"), "component", "with_centre")
-    buckets_of = rest.groupBy(F.col("set.doc_id").alias("id")).agg(F.collect_set("bucket").alias("buckets"))
-    rest = stored(rest.join(buckets_of, F.col("set.doc_id") == F.col("id")).drop("id"), "unconnected")
-    apart = _unconnected_pairs(rest, percent)
-    more = _links(_overlaps(apart, segments), able, percent)
-    return components(links.unionByName(more))
-
-
-def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """Pairs in a common bucket but in different components that can still be similar.
-
-    Both sets have been compared with the bucket's centre.  In each fragment
-    they share at most as many of the centre's shingles as the one with fewer
-    of them has there, and of other shingles at most as many as the one with
-    fewer of those.  Copies with different changes differ in different
-    fragments, so the sum over the fragments stays below the threshold.  A
-    pair with several common buckets is taken from the first.
-    """
-    x, y = rest.alias("x"), rest.alias("y")
-    inside = _total(F.zip_with("x.with_centre", "y.with_centre", lambda a, b: F.least(a, b)))
-    others = [F.col(f"{side}.set.shared") - _total(F.col(f"{side}.with_centre")) for side in "xy"]
-    # Null where a set was not compared with the centre, since it could not be linked with it.
-    most = F.coalesce(inside + F.least(*others), F.least("x.set.shared", "y.set.shared"))
-    can_link = _reaches(most, F.col("x.set.n_shingles"), F.col("y.set.n_shingles"), percent)
-    is_first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
-    joined = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & can_link & is_first)
-    return _pairs(joined.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")))
+    members = buckets.join(able, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "bucket").distinct()
+    return similar_sets.connect(stored(members, "candidate_buckets"), _comparison(segments, able), percent)
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,11 +159,6 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    smaller, larger = F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id")
-    return stored(rows.select(smaller.alias("a"), larger.alias("b")).distinct(), "pairs")
-
-
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id; same columns as ``docs``."""
     groups = similar_documents(docs, doc_id, text, words, percent)

@@ -12,7 +12,7 @@ so ties at the cut return more than N rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import clamp
@@ -132,10 +132,18 @@ def item_scores(model: EffectsModel, items: DataFrame, year: int) -> DataFrame:
 def recommend_existing_users(facts: DataFrame, model: EffectsModel, popular: DataFrame,
                              attributes: DataFrame, year: int = DEFAULT_SHEET_YEAR,
                              top_n: int = 10) -> DataFrame:
-    """Top-N unrated popular movies per existing user, without a users x movies product.
+    """Top-N unrated popular movies for every user of the model, ties kept."""
+    cand = popular.select("item_id").join(attributes.select("item_id", "genres", "release_year"), "item_id", "left")
+    users = model.effects["user"].select("user_id", F.col("effect").alias("b_user"))
+    return top_unrated(facts, users, item_scores(model, cand, year), clamp(F.lit(model.mu) + F.col("b_user") + F.col("s")), top_n)
+
 
-    A user's score is clamp(mu + b_user + s_item), increasing in s_item, so
-    every user ranks the candidates in the same global order of s.  A user's
+def top_unrated(facts: DataFrame, users: DataFrame, scored_items: DataFrame, score: Column, top_n: int = 10) -> DataFrame:
+    """The best unrated movies for each of ``users``, without a users x movies product.
+
+    ``score`` is made of the columns of ``users`` (``user_id``, ``b_user``)
+    and of ``scored_items`` (``item_id``, ``s``), and never falls when ``s``
+    rises.  So every user ranks the candidates in the same global order of s.  A user's
     answer is a prefix of that order with the movies they rated removed: the
     first N unrated ones plus any further ones tied with the N-th.  Each user
     therefore scores only the first ``N + 1 + rated`` positions; users whose
@@ -144,22 +152,19 @@ def recommend_existing_users(facts: DataFrame, model: EffectsModel, popular: Dat
     plus ratings, and the result is exact.
     """
     spark = facts.sparkSession
-    mu = model.mu
-    cand = popular.select("item_id").join(attributes.select("item_id", "genres", "release_year"), "item_id", "left")
-    scored_items = item_scores(model, cand, year)
     ordered = materialize(
         scored_items.withColumn("pos", F.row_number().over(Window.orderBy(F.col("s").desc(), "item_id")))
     )
     n_items = ordered.count()
+    nothing = spark.createDataFrame([], "user_id bigint, item_id bigint, pred double, rank int")
     if n_items == 0:
-        return spark.createDataFrame([], "user_id bigint, item_id bigint, pred double, rank int")
+        return nothing
     by_pos = bounded_broadcast(ordered.select("pos", "item_id", "s"), ATTRIBUTE_BROADCAST_ROWS)
     by_item = bounded_broadcast(ordered.select("item_id", "pos"), ATTRIBUTE_BROADCAST_ROWS)
     rated = (
         facts.select("user_id", "item_id").join(by_item, "item_id")
         .groupBy("user_id").agg(F.array_sort(F.collect_set("pos")).alias("rated"))
     )
-    users = model.effects["user"].select("user_id", F.col("effect").alias("b_user"))
     pending = users.join(rated, "user_id", "left").select(
         "user_id", "b_user", F.coalesce(F.col("rated"), F.array().cast("array<int>")).alias("rated"),
     )
@@ -175,7 +180,7 @@ def recommend_existing_users(facts: DataFrame, model: EffectsModel, popular: Dat
             pending.select("user_id", "b_user", "limit",
                            F.explode(F.array_except(F.sequence(F.lit(1), F.col("limit")), "rated")).alias("pos"))
             .join(by_pos, "pos")
-            .withColumn("pred", clamp(F.lit(mu) + F.col("b_user") + F.col("s")))
+            .withColumn("pred", score)
             .withColumn("_p", F.round("pred", RANK_DECIMALS))
         )
         in_order = Window.partitionBy("user_id").orderBy("pos")
@@ -199,7 +204,41 @@ def recommend_existing_users(facts: DataFrame, model: EffectsModel, popular: Dat
             .withColumn("extra", F.col("extra") * 2 + F.lit(1))
             .drop("limit")
         )
-    out = results[0]
+    out = results[0] if results else nothing
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def recommendation_quality(development: DataFrame, validation: DataFrame, model: EffectsModel, attributes: DataFrame,
+                           popular_min: int, year: int = DEFAULT_SHEET_YEAR, top_n: int = 10) -> DataFrame:
+    """How many of the recommended movies users went on to rate, for the model and for a list of the most-rated movies.
+
+    Only users with ``validation`` rows get recommendations.  ``attributes``
+    has the movies of ``development`` with ``n_ratings``; those with more than
+    ``popular_min`` are candidates.  Both methods have a row even without any user.
+    """
+    users = materialize(validation.select("user_id").distinct())
+    history = materialize(development.select("user_id", "item_id").join(users, "user_id", "left_semi").distinct())
+    relevant = materialize(validation.select("user_id", "item_id").distinct().join(history, ["user_id", "item_id"], "left_anti"))
+    candidates = attributes.where(F.col("n_ratings") > F.lit(popular_min))
+    effects = model.effects["user"].select("user_id", F.col("effect").alias("b_user")).join(users, "user_id", "left_semi")
+    by_count = candidates.select("item_id", F.col("n_ratings").cast("double").alias("s"))
+    by_model = clamp(F.lit(model.mu) + F.col("b_user") + F.col("s"))
+    methods = {
+        "model": top_unrated(history, effects, item_scores(model, candidates, year), by_model, top_n),
+        "popular": top_unrated(history, users.withColumn("b_user", F.lit(0.0)), by_count, F.col("s"), top_n),
+    }
+    n_users, n_relevant = users.count(), relevant.count()
+    rows = None
+    for method, recommended in methods.items():
+        marked = recommended.join(relevant.withColumn("is_hit", F.lit(1)), ["user_id", "item_id"], "left")
+        counts = marked.agg(
+            F.lit(method).alias("method"), F.lit(n_users).cast("long").alias("users"), F.count(F.lit(1)).alias("recommended"),
+            F.lit(n_relevant).cast("long").alias("relevant"), F.count("is_hit").alias("hits"), F.count_distinct("item_id").alias("movies"),
+        )
+        rows = counts if rows is None else rows.unionByName(counts)
+    return rows.select(
+        "method", "users", "recommended", "relevant", "hits", F.try_divide("hits", "recommended").alias("precision"),
+        F.try_divide("hits", "relevant").alias("recall"), "movies",
+    )

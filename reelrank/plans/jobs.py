@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import evaluation, explore, factorization, recommend, sketches
+from reelrank.operators import evaluation, explore, factorization, recommend, segments, similarity, sketches
 from reelrank.functions.columns import clamp
 from reelrank.operators.effects import FIXED_PENALTIES, MODEL_COLUMNS, STAGE_KEYS, STAGES, fit_effects
 from reelrank.operators.split import random_star_guess, stratified_holdout
@@ -659,6 +659,39 @@ def user_taste_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.stored("user_taste_profile", build)
 
 
+def recommendation_quality(spark: SparkSession, source_dir: str, year: int = SHEET_YEAR) -> DataFrame:
+    """How often users went on to rate what the model recommends, beside recommending the most-rated movies; stored."""
+    p = _project(spark, source_dir)
+
+    def build():
+        rows = p.time_split()
+        development = rows.filter(F.col("split") == "development")
+        model = fit_effects(development, FIXED_PENALTIES)
+        return recommend.recommendation_quality(
+            development, rows.filter(F.col("split") == "validation"), model, explore.item_attributes(development), POPULAR_MIN, year, TOP_RECOMMENDATIONS
+        )
+
+    return p.stored(f"recommendation_quality_{year}", build)
+
+
+def similar_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every movie, the ten popular movies that the same users like or dislike alike, ties kept; stored."""
+    p = _project(spark, source_dir)
+
+    def build():
+        scored = p.model("all_facts").predict(p.facts().select("user_id", "item_id", "rated_at", "rating"), ["item", "user"])
+        latest = scored.groupBy("user_id", "item_id").agg(F.max_by(F.col("rating") - F.col("pred"), "rated_at").alias("deviation"))
+        return similarity.similar_items(latest, p.item_attributes().filter(F.col("n_ratings") > F.lit(POPULAR_MIN)))
+
+    return p.stored("similar_movies", build)
+
+
+def taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The segment of like taste that each user belongs to, and how far the user is from its middle; stored."""
+    p = _project(spark, source_dir)
+    return p.stored("taste_segments", lambda: segments.taste_segments(segments.taste_points(user_taste_profile(spark, source_dir))))
+
+
 # -- reject and quarantine tables -----------------------------------------------------
 
 def rating_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -97,10 +97,15 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads as prose: no menu, no shouting, no debris, no word list, no notice."""
     marks = "".join(MENU_MARKS)
     has_mark = functools.reduce(operator.or_, (line.contains(mark) for mark in MENU_MARKS))
-    menu = has_mark & line.rlike(f"[{marks}](?:[^{marks}]{{0,60}}[{marks}]){{2}}")
-    shouting = ~line.rlike(r"\p{Ll}") & line.rlike(r"(?:\p{Lu}+[^\p{L}]+){4}")
-    debris = line.rlike(r"[!?#*$%&<>=~^]{2}[^!?#*$%&<>=~^]{1,60}[!?#*$%&<>=~^]{2}")
-    word_list = (F.length(line) >= WORD_LIST_CHARS) & ~line.rlike(r"[.,;:!?…。，、！？]")
+    # A row of a table has a mark at both ends.
+    menu = has_mark & line.rlike(f"[{marks}](?:[^{marks}]{{0,60}}[{marks}]){{2}}") & ~line.rlike(r"^\s*+\|.*\|\s*+$")
+    # Patterns begin where a word does and give nothing back, so a long line takes no longer than its length.
+    shouting = ~line.rlike(r"\p{Ll}") & line.rlike(r"(?<!\p{Lu})(?:\p{Lu}++[^\p{L}]++){4}")
+    # Three words in a row that end in several marks; bold text and comparisons have single ones.
+    noisy_word = r"\S*[!?#*$%&<>=~^]{2}"
+    debris = line.rlike(rf"(?<!\S)(?:{noisy_word}\s++){{2}}{noisy_word}(?!\S)")
+    # Any script's punctuation counts, and some scripts do without.
+    word_list = (F.length(line) >= WORD_LIST_CHARS) & ~line.rlike(r"[\p{P}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]")
     notice = (F.length(line) <= NOTICE_CHARS) & line.rlike(r"(?i)\b(?:" + "|".join(NOTICES) + ")")
     return ~(menu | shouting | debris | word_list | notice)
 

@@ -81,8 +81,12 @@ def assign_shards(rows: DataFrame, group: str, size: str, order: str, shards: in
     Rows with equal ``group`` go to one shard; nulls are one group.  ``size``
     is a whole number, null counting as 0.  ``order`` decides the slots; ties
     are broken arbitrarily but once and for all, since the result is stored.
-    Other columns are kept; an empty table gives an empty table.
+    Other columns are kept, but for those named like the two new ones; rows that
+    repeat are placed like any others.  An empty table gives an empty table.
     """
+    kept = [name for name in rows.columns if name not in ("shard", "slot")]
+    rows = rows.select(F.struct(*kept).alias("row"), F.col(group).alias("group"), F.col(size).alias("size"), F.col(order).alias("order"))
+    group, size, order = "group", "size", "order"
     unit = F.shiftright(F.xxhash64(group), 64 - UNIT_BITS).cast("int")
     units = rows.groupBy(unit.alias("unit")).agg(F.sum(F.coalesce(F.col(size), F.lit(0))).alias("size")).orderBy("unit").collect()
     alone = [units[at]["unit"] for at in larger_than_mean([row["size"] for row in units], shards)]
@@ -103,4 +107,4 @@ def assign_shards(rows: DataFrame, group: str, size: str, order: str, shards: in
     # One row for each partition and each shard that begins inside one.
     before = F.broadcast(sum_before(parts, "__part", "n", within=["shard"]).drop("n"))
     slot = F.col("__row") - F.col("__first") + F.col("before")
-    return numbered.join(before, ["shard", "__part"]).withColumn("slot", slot).select(*rows.columns, "shard", "slot")
+    return numbered.join(before, ["shard", "__part"]).withColumn("slot", slot).select("row.*", "shard", "slot")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -93,3 +94,28 @@ def test_repeated_window_around_one_with_a_similar_hash(spark):
     rows = [(f"{a} left right s1 s2 {b} left right s3 s4 {a} left right s5",) for a, b in pairs]
     texts = spark.createDataFrame(rows, "text string")
     assert [r[0] for r in texts.select(quality.repeated_words(F.split("text", " "))).collect()] == [6, 6]
+
+
+def test_prose_of_many_scripts_bold_text_code_and_tables_stay(spark):
+    # Made-up lines; the long ones have no mark that Latin text would use.
+    lines = [
+        "यह एक लंबा वाक्य है जो बिना अल्पविराम के चलता है। " * 20,
+        "ประโยคนี้ยาวมากและไม่มีเครื่องหมายวรรคตอน " * 20,
+        "هذه جملة طويلة، بلا نقطة " * 40,
+        "这是一个很长的句子。" * 80,
+        "The **committee** met on Monday and the **chair** spoke first.",
+        "if a == b and c == d: return a != c",
+        "| Name | Age | City |",
+    ]
+    bad = ["Home | About | Contact | Login", "buy### now$$$ cheap!!! pills", "HAND THE BOX TO HIM NOW", "word " * 200]
+    rows = spark.createDataFrame([(k, line) for k, line in enumerate(lines + bad)], "k int, line string")
+    passed = {row.k: row.passes for row in rows.select("k", quality.line_passes(F.col("line")).alias("passes")).collect()}
+    assert [passed[k] for k in range(len(passed))] == [True] * len(lines) + [False] * len(bad)
+
+
+def test_very_long_lines_take_time_in_proportion(spark):
+    """A pattern that starts afresh at every letter would take hours here."""
+    long_lines = [("A" * 1_000_000,), ("#" * 1_000_000,), ("ACGT" * 250_000 + "!",), ("|" + "x" * 1_000_000,)]
+    started = time.monotonic()
+    spark.createDataFrame(long_lines, "line string").select(quality.line_passes(F.col("line"))).collect()
+    assert time.monotonic() - started < 30

@@ -52,3 +52,10 @@ def test_a_large_group_leaves_the_other_shards_even(spark):
         sizes = sorted(row[1] for row in got)
         assert len(sizes) == 13 and sum(sizes) == 600_000
         assert sizes[-1] < 201_000 and sizes[0] > 0.95 * 400_000 / 12 and sizes[-2] < 1.05 * 400_000 / 12
+
+
+def test_other_columns_may_have_any_name(spark):
+    rows = spark.createDataFrame([(k, f"t{k % 5}", 10, "b", 99, 98) for k in range(30)], "id long, text string, size long, before string, shard int, slot int")
+    placed = sharding.assign_shards(rows, group="text", size="size", order="id", shards=3)
+    assert sorted(placed.columns) == sorted(rows.columns) and {row.before for row in placed.collect()} == {"b"}
+    assert {row.shard for row in placed.collect()} <= {0, 1, 2}

@@ -43,7 +43,7 @@ from reelrank.sources.tables import (
 KEY = ("user_id", "item_id", "rated_at")
 SOURCE_TABLES = ("rating_log", "rating_lines", "movie_lines", "rating_sheets")
 #: Raised when the streams' tables change, which then start from the first file again.
-STREAMS_VERSION = 2
+STREAMS_VERSION = 3
 
 # Split parameters: a 10% validation holdout (seed 1), then a 20% tuning
 # test holdout of development (seed 2); the exploration sample takes one

@@ -34,7 +34,7 @@ from reelrank.sources.feed import (
     RATING_KEY,
     RATING_LOG_SCHEMA,
     is_valid_feed_row,
-    rejection_reason,
+    quarantine_rows,
     unpack_winner,
     winner_order,
 )
@@ -108,7 +108,8 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write new versions of the months in ``rows`` (column ``month``); returns what was written."""
-        path = write_batch(rows, f"{self.root}/months", batch_id, ("month",))
+        # Gathered by month, a month has as many files as its size asks for, not one from every task.
+        path = write_batch(rows.hint("rebalance", F.col("month")), f"{self.root}/months", batch_id, ("month",))
         written = {int(name.split("=", 1)[1]): f"{path}/{name}" for name in list_dirs(self.spark, path) if name.startswith("month=")}
         # A row for each month of the feed's history.
         index = self.spark.createDataFrame(sorted((self._paths(batch_id) | written).items()), self.INDEX)
@@ -230,19 +231,17 @@ class FeedStreams:
         self.run_ratings()
 
     def run_arrivals(self) -> None:
-        """Quarantine, volume per hour and late rows per day."""
+        """Volume per hour and late rows per day."""
         self._run("arrivals", self._take_arrivals)
 
     def run_ratings(self) -> None:
-        """The clean table with its figures per movie, genre and day."""
+        """The clean table with its figures per movie, genre and day, and the quarantine of invalid rows."""
         self._run("ratings", self._take_ratings)
 
     def _take_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         valid = is_valid_feed_row()
         delay_us = F.unix_micros("received_at") - F.col("rated_at") * 1_000_000
         batch = batch.persist()
-        bad = batch.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
-        self._write(bad, "quarantine", QUARANTINE_SCHEMA, batch_id)
         marked = batch.select(
             "user_id",
             utc_hour_start("received_at").alias("window_start"),
@@ -274,6 +273,7 @@ class FeedStreams:
         batch.unpersist()
 
     def _take_ratings(self, batch: DataFrame, batch_id: int) -> None:
+        self._write(quarantine_rows(batch), "quarantine", QUARANTINE_SCHEMA, batch_id)
         arrived = batch.filter(is_valid_feed_row()).select(*RATING_KEY, "rating", "received_at")
         months = {row[0] for row in arrived.select(utc_month(F.col("rated_at"))).distinct().collect()}
         if not months:

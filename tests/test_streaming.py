@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from conftest import clean_feed, data_dir
 from reelrank.functions.columns import utc_date
+from reelrank.plans import jobs
+from reelrank.plans.project import RatingProject
 from reelrank.sources.catalog import parse_movie_catalog, read_movie_lines
 from reelrank.sources.feed import is_valid_feed_row, quarantine_rows, read_rating_log
-from reelrank.streaming.feed_stream import FeedStreams
+from reelrank.streaming.feed_stream import FeedStreams, utc_month
 from result_compare import compare
 
 
@@ -89,3 +91,16 @@ def test_a_fraction_of_a_second_makes_an_arrival_late(spark, scratch_dir):
     streams.run_arrivals()
     (hour,) = streams.hourly_volume().collect()
     assert (hour.rows, hour.valid, hour.late, hour.users) == (2, 2, 1, 2)
+
+
+def test_ingest_job_keeps_clean_rows_and_quarantine(spark):
+    """The job by itself leaves both tables as the batch ingest does, with few files for each month."""
+    source = data_dir("sf0.001")
+    clean = jobs.stream_ingest_rating_feed(spark, source)
+    project = RatingProject.open(spark, source)
+    streams = FeedStreams(spark, project.source_path("rating_log"), project.stream_folder)
+    for kept, batch in ((clean, jobs.ingest_rating_feed(spark, source)), (streams.quarantine(), jobs.feed_quarantine(spark, source))):
+        assert batch.count() > 0
+        assert sorted(map(str, kept.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
+    months = clean.select(utc_month(F.col("rated_at"))).distinct().count()
+    assert len(clean.inputFiles()) <= 2 * months

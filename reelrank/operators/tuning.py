@@ -10,8 +10,9 @@ sums per key, not from refitting and rescoring the rows:
     SSE(l)   = sum over keys of  Q - 2 b T + m b^2
     RMSE(l)  = sqrt(SSE(l) / scored test rows)
 
-The cost is keys x grid instead of rows x grid, and one pass over the rows
-per stage serves every grid value.  Test rows whose key (or an earlier key)
+Keys with the same n share their denominator, so S T and m S^2 are summed over
+them before the grid is applied.  The cost is distinct counts x grid instead of
+rows x grid, and one pass over the rows per stage serves every grid value.  Test rows whose key (or an earlier key)
 has no effect are unscored and make that stage's error null.
 
 The unpenalized chain (all penalties 0), needed for the leaderboard and the
@@ -113,22 +114,22 @@ def key_sums(train: DataFrame, test: DataFrame, key: str, mu: float,
 
 def sweep_curve(sums: DataFrame, grid: Sequence[float], tag: str = "t") -> DataFrame:
     """(penalty, n_unscored, rmse) for every grid value from per-key sums."""
-    S, n, T, Q, m, u = (F.col(f"{c}{tag}") if c != "n" else F.col("n") for c in ("S", "n", "T", "Q", "m", "u"))
-    seen = n > 0
-    expanded = sums.select(
-        F.explode(F.array(*[F.lit(float(v)) for v in grid])).alias("penalty"), S.alias("S"), n.alias("n"),
-        T.alias("T"), Q.alias("Q"), m.alias("m"), u.alias("u"), seen.alias("seen"),
+    S, T, Q, m, u = (F.col(f"{c}{tag}") for c in "STQmu")
+    seen = F.col("n") > 0
+    # A key without scored test rows has no test sums either.
+    scored = seen & (m > 0)
+    by_count = sums.groupBy("n").agg(
+        F.sum(F.when(scored, Q)).alias("Q"),
+        F.sum(F.when(scored, S * T)).alias("ST"),
+        F.sum(F.when(scored, m * S * S)).alias("mSS"),
+        F.sum(F.when(seen, m).otherwise(0)).alias("scored"),
+        F.sum(u + F.when(seen, 0).otherwise(m)).alias("unscored"),
     )
-    b = F.col("S") / (F.col("n") + F.col("penalty"))
-    per_key = expanded.select(
-        "penalty",
-        F.when(F.col("seen") & (F.col("m") > 0), F.col("Q") - F.lit(2.0) * b * F.col("T") + F.col("m") * b * b)
-        .otherwise(F.lit(0.0)).alias("sse"),
-        F.when(F.col("seen"), F.col("m")).otherwise(F.lit(0)).alias("scored"),
-        (F.col("u") + F.when(F.col("seen"), F.lit(0)).otherwise(F.col("m"))).alias("unscored"),
-    )
-    curve = per_key.groupBy("penalty").agg(
-        F.sum("sse").alias("sse"), F.sum("scored").alias("scored"), F.sum("unscored").alias("n_unscored")
+    expanded = by_count.withColumn("penalty", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
+    weight = F.try_divide(F.lit(1.0), F.col("n") + F.col("penalty"))
+    sse = F.col("Q") - F.lit(2.0) * weight * F.col("ST") + weight * weight * F.col("mSS")
+    curve = expanded.groupBy("penalty").agg(
+        F.coalesce(F.sum(sse), F.lit(0.0)).alias("sse"), F.sum("scored").alias("scored"), F.sum("unscored").alias("n_unscored")
     )
     rmse = F.when(F.col("n_unscored") == 0, squared_error_rmse(F.col("sse"), F.col("scored")))
     return curve.select("penalty", F.col("n_unscored").cast("bigint"), rmse.alias("rmse"))

@@ -26,6 +26,7 @@ from reelrank.plans.project import (
 from reelrank.sources.facts import FACT_COLUMNS
 from reelrank.sources.sheets import blank_rating_sheet, write_sheet_csv
 from reelrank.sources.tables import complete_build, new_build_id
+from reelrank.streaming.current_ratings import CurrentRatings
 from reelrank.streaming.feed_stream import FeedStreams
 
 SUPPORT_MIN = 500
@@ -112,19 +113,10 @@ def ingest_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_rating_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current rating per (user, movie): latest rated_at, then latest received, then higher."""
-    # Clean ratings are unique per (user, movie, rated_at), so the latest
-    # rated_at alone picks the current row: a fixed-width max_by.
+    """Current rating per (user, movie): latest rated_at, then latest received, then higher; new files are merged in."""
     p = _project(spark, source_dir)
-    return p.stored(
-        "current_ratings",
-        lambda: p.clean_ratings().groupBy("user_id", "item_id").agg(
-            F.max_by("rating", "rated_at").alias("rating"),
-            F.max("rated_at").alias("rated_at"),
-            F.min("rated_at").alias("first_rated_at"),
-            F.count(F.lit(1)).alias("times_rated"),
-        ),
-    )
+    table = CurrentRatings(spark, p.source_path("rating_log"), f"{p.stream_folder}/current_ratings")
+    return table.update().select("user_id", "item_id", "rating", "rated_at", "first_rated_at", "times_rated")
 
 
 def fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:

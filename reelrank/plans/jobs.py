@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import evaluation, explore, factorization, recommend, segments, similarity, sketches
+from reelrank.operators import certainty, evaluation, explore, factorization, recommend, segments, similarity, sketches
 from reelrank.functions.columns import clamp
 from reelrank.operators.effects import FIXED_PENALTIES, MODEL_COLUMNS, STAGE_KEYS, STAGES, fit_effects
 from reelrank.operators.split import random_star_guess, stratified_holdout
@@ -406,6 +406,34 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.stored("leaderboard", build).select("block", "step", "method", "rmse", "improvement").orderBy("step")
 
 
+def leaderboard_gain_certainty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 95% interval for every improvement of the results table, by drawing the test users again; stored."""
+    p = _project(spark, source_dir)
+
+    def build():
+        rows = p.test().select(*KEY, "genres", "year_diff", "rating", random_star_guess(GUESS_SEED).alias("step_1"))
+        for first, name in ((3, "plain"), (7, "tuned")):
+            model = p.model(name)
+            rows = model.with_effects(rows)
+            pred = F.lit(model.mu)
+            rows = rows.withColumn("step_2", pred)
+            for step, (stage, _) in enumerate(STAGES, first):
+                pred = pred + F.col(f"b_{stage}")
+                rows = rows.withColumn(f"step_{step}", pred)
+            rows = rows.drop(*[f"b_{stage}" for stage, _ in STAGES])
+        rows = rows.withColumn("step_11", clamp("step_10"))
+        steps = [f"step_{step}" for step in range(1, 12)]
+        errors = rows.select("user_id", *[F.pow(F.col(step) - F.col("rating"), F.lit(2.0)).alias(step) for step in steps])
+        board = model_leaderboard(spark, source_dir).filter(~F.col("step").isin(1, 7)).select("step", "method", "improvement")
+        pairs = [(steps[k - 2], steps[k - 1]) for k in (2, 3, 4, 5, 6, 8, 9, 10, 11)]
+        ends = certainty.gain_intervals(errors, pairs).withColumn("step", F.expr("cast(substring(model, 6) as int)"))
+        # An improvement that is missing has no interval.
+        known = [F.when(F.col("improvement").isNotNull(), F.col(end)).alias(end) for end in ("low", "high")]
+        return board.join(ends, "step").select("step", "method", "improvement", *known)
+
+    return p.stored("leaderboard_gain_certainty", build)
+
+
 def refit_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clamped validation error of the model refitted on development with the tuned penalties."""
     p = _project(spark, source_dir)

@@ -42,7 +42,9 @@ FAN_IN = 16
 
 #: Bytes of packed ids aligned at a time, and of text encoded at a time.
 SLICE_IDS_BYTES = 1_000_000
-SLICE_TEXT_BYTES = 2_000_000
+#: In a group of more tokens, equal neighbours are taken together.
+LONG_GROUP = 64
+SLICE_TEXT_BYTES = 4_000_000
 #: Words whose pieces a worker process remembers; beyond that it starts afresh.
 MEMORY_WORDS = 100_000
 
@@ -251,18 +253,22 @@ class Alignment:
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The linked pairs (``a`` in the upper half), how many links each stands for, and its document.
 
-        A long run of one token is taken together, so two long runs in a
-        group do not give the product of their lengths.
+        In a long group a run of one token is taken together, so two such runs
+        do not give the product of their lengths.
         """
-        a, group_a, times_a = _equal_runs(self._a, self._group_a)
-        b, group_b, times_b = _equal_runs(self._b, self._group_b)
+        a, group_a, times = self._a, self._group_a, None
+        b, group_b = self._b, self._group_b
         partners = np.bincount(group_b, minlength=self.groups[-1])
+        if max(partners.max(initial=0), np.bincount(group_a).max(initial=0)) > LONG_GROUP:
+            (a, group_a, times_a), (b, group_b, times_b) = _equal_runs(a, group_a), _equal_runs(b, group_b)
+            times, partners = (times_a, times_b), np.bincount(group_b, minlength=self.groups[-1])
         first = np.cumsum(partners) - partners
         each = partners[group_a]
         of_b = np.arange(each.sum()) + np.repeat(first[group_a] - (np.cumsum(each) - each), each)
         pairs = np.repeat(a.astype(np.uint64) << np.uint64(32), each) | b[of_b]
         document = np.repeat(np.arange(len(self.groups) - 1), np.diff(self.groups))[group_a]
-        return pairs, np.repeat(times_a, each) * times_b[of_b], np.repeat(document, each)
+        weights = np.repeat(times[0], each) * times[1][of_b] if times else np.ones(len(pairs), np.int64)
+        return pairs, weights, np.repeat(document, each)
 
     def texts(self) -> list[bytes]:
         """Each document's groups written out, like ``a1,a2|b1;a3|b2,b3``."""

@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import certainty, evaluation, explore, factorization, recommend, segments, similarity, sketches
+from reelrank.operators import (
+    certainty,
+    dense_core as core,
+    evaluation,
+    explore,
+    factorization,
+    live_error,
+    rating_shifts as shifts,
+    recommend,
+    segments,
+    similarity,
+    sketches,
+)
 from reelrank.functions.columns import clamp
 from reelrank.operators.effects import FIXED_PENALTIES, MODEL_COLUMNS, STAGE_KEYS, STAGES, fit_effects
 from reelrank.operators.split import random_star_guess, stratified_holdout
@@ -712,6 +724,25 @@ def taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.stored("taste_segments", lambda: segments.taste_segments(segments.taste_points(user_taste_profile(spark, source_dir))))
 
 
+# -- ratings over time, and their dense part ---------------------------------------------
+
+def error_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model's error month by month, had every rating been predicted from earlier ones only; stored."""
+    p = _project(spark, source_dir)
+    return p.stored("error_over_time", lambda: live_error.error_by_month(p.facts(), FIXED_PENALTIES))
+
+
+def movie_rating_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each movie's history in segments of steady traffic and mean rating; a steady movie has one."""
+    return shifts.rating_shifts(_project(spark, source_dir).facts())
+
+
+def dense_rating_core(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ratings in which every user and every movie has at least 20 partners; stored for factor models and similarities."""
+    p = _project(spark, source_dir)
+    return p.stored("dense_rating_core", lambda: core.dense_core(p.facts().select(*KEY, "rating")))
+
+
 # -- reject and quarantine tables -----------------------------------------------------
 
 def rating_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,9 @@ WORD_BITS = 6
 #: Each level of the directory counts the ids of 2 ** DIRECTORY_BITS entries of the level below.
 DIRECTORY_BITS = 10
 
+#: Trees whose ends are sent to all tasks; an end with its way to the root takes some kilobytes.
+BROADCAST_TREES = 10_000
+
 #: The digests to the left and right of each node on the way up.
 PATH = "array<struct<left: string, right: string>>"
 
@@ -56,6 +59,22 @@ def folded_root(leaf: str | Column, path: str | Column) -> Column:
     return F.aggregate(path, leaf, lambda digest, beside: F.sha2(F.concat(beside["left"], digest, beside["right"]), 256))
 
 
+def _sorted_side(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that is never broadcast.
+
+    Neighbours share most digests, and bitmaps are regular, so the files of
+    such a table are many times smaller than its rows in memory.  By their
+    size it would pass for a small one and fill the driver.
+    """
+    return table.hint("merge")
+
+
+def _of_tree(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``ends``, which has a row for each ``tree``."""
+    few = ends.limit(BROADCAST_TREES + 1).count() <= BROADCAST_TREES
+    return rows.join(F.broadcast(ends) if few else _sorted_side(ends), "tree", "left")
+
+
 # -- places of the leaves ---------------------------------------------------------
 
 def _bitmaps(leaves: DataFrame) -> DataFrame:
@@ -96,7 +115,7 @@ def _places(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = words.groupBy("tree").agg(F.sum(F.bit_count("bits")).cast("long").alias("n"))
     smaller = F.expr(f"~shiftleft(-1L, cast(id & {(1 << WORD_BITS) - 1} as int))")
     rank = F.col("before") + F.bit_count(F.col("bits").bitwiseAND(smaller))
-    ranked = leaves.withColumn("word", F.shiftright("id", WORD_BITS)).join(words, ["tree", "word"])
+    ranked = leaves.withColumn("word", F.shiftright("id", WORD_BITS)).join(_sorted_side(words), ["tree", "word"])
     return lookup(ranked.withColumn("at", rank).drop("word", "bits", "before"), sizes, "tree"), sizes
 
 
@@ -141,9 +160,10 @@ def _paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame | None:
     placed = None
     for runs in reversed(levels):
         # Runs that end in the root of their tree, and those below other nodes.
-        found = runs.where(F.col("n") <= FAN_OUT).join(tops, "tree")
+        found = runs.where(F.col("n") <= FAN_OUT).join(_sorted_side(tops), "tree")
         if placed is not None:
-            found = found.unionByName(runs.where(F.col("n") > FAN_OUT).join(_children(placed), ["tree", "run"]), allowMissingColumns=True)
+            below = runs.where(F.col("n") > FAN_OUT).join(_sorted_side(_children(placed)), ["tree", "run"])
+            found = found.unionByName(below, allowMissingColumns=True)
         placed = stored(found.select("tree", "run", "slots", "path"), "tree_paths")
     return placed
 
@@ -195,14 +215,15 @@ def with_proofs(leaves: DataFrame, doc_id: str = "doc_id", group: str = "source"
     tops = stored(tops, "subroot_paths")
 
     root = roots.first()
-    ends = lookup(subroots.select("tree", F.col("digest").alias("subroot"), F.lit(root and root["digest"]).cast("string").alias("root")), tops, "tree")
-    with_ends = lookup(placed.withColumn("run", F.expr(f"at div {FAN_OUT}")), ends.withColumnRenamed("path", "top"), "tree")
+    ends = subroots.select("tree", F.col("digest").alias("subroot"), F.lit(root and root["digest"]).cast("string").alias("root"))
+    ends = _of_tree(ends, tops.withColumnRenamed("path", "top"))
+    with_ends = _of_tree(placed.withColumn("run", F.expr(f"at div {FAN_OUT}")), ends)
     runs = _paths(levels, tops)
     if runs is None:
         found = with_ends.withColumn("path", F.col("top"))
     else:
         own = F.array(_beside("slots", (F.col("at") % FAN_OUT).cast("int")))
-        found = with_ends.join(runs, ["tree", "run"], "left").withColumn("path", F.when(F.col("slots").isNull(), F.col("top")).otherwise(F.concat(own, "path")))
+        found = with_ends.join(_sorted_side(runs), ["tree", "run"], "left").withColumn("path", F.when(F.col("slots").isNull(), F.col("top")).otherwise(F.concat(own, "path")))
     found = found.select("row.*", "subroot", "root", "path")
     unplaced = rows.where("id is null").select(
         "row.*", F.lit(None).cast("string").alias("subroot"), F.lit(None).cast("string").alias("root"), F.lit(None).cast(PATH).alias("path")

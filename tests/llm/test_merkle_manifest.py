@@ -90,3 +90,10 @@ def test_altered_and_foreign_documents_are_found_out(spark):
     tables = [spark.createDataFrame(table, SCHEMA) for table in (rows, changed)]
     checked = manifest.check_documents(tables[0], COLUMNS, tables[1]).collect()
     assert {row.doc_id for row in checked if not row.verified} == {7, 99} and len(checked) == 41
+
+
+def test_no_way_to_the_root_is_sent_to_all_tasks(spark):
+    # Made-up rows: two levels of nodes in one group.
+    plan = proofs(spark, [(k, "a", f"Text {k}") for k in range(300)])._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "run" in line]
+    assert joins and not any("Broadcast" in line for line in joins)

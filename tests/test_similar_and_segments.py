@@ -93,3 +93,12 @@ def test_hits_of_recommendations_by_hand(spark):
     assert rows == {"model": (2, 2, 3, 1, 0.5, 1 / 3, 2), "popular": (2, 2, 3, 1, 0.5, 1 / 3, 2)}
     nobody = recommendation_quality(development, validation.where(F.lit(False)), model, attributes, 2).collect()
     assert {tuple(row)[1:] for row in nobody} == {(0, 0, 0, 0, None, None, 0)}
+
+
+def test_blocks_of_movies_copy_few_ratings():
+    """Many movies and few candidates: all ratings together are copied less than 50 times, and tables stay small."""
+    items, candidates, ratings, of_candidates = 446_000, 5_950, 65_000_000, 40_000_000
+    n_first, n_second = similarity._block_counts(items, candidates, ratings, of_candidates)
+    assert ratings * n_second + of_candidates * n_first < 50 * ratings
+    assert items / n_first * candidates / n_second <= similarity.BLOCK_ITEMS**2
+    assert similarity._block_counts(0, 0, 0, 0) == (1, 1)

@@ -16,6 +16,10 @@ merges its rows into the months they belong to and writes new versions of
 those months alone; a small index says where each month's current version is.
 Late rows are never dropped: they open an old month again.
 
+Late rows can reach every month, so a micro-batch may write the whole table
+anew.  Batches of a fixed size would make that work grow with the square of the
+feed.  Catching up therefore takes larger batches the longer the feed is.
+
 * The clean ratings table holds one row per rating key, by month of the rating.
 * Users seen per hour are kept as distinct pairs, by month of arrival.
 * Per-movie sums (and from them those per genre) follow from the old and new rating of each
@@ -38,10 +42,11 @@ from reelrank.sources.feed import (
     unpack_winner,
     winner_order,
 )
-from reelrank.sources.tables import SUCCESS_MARKER, hadoop_path, list_dirs, new_build_id, path_exists
+from reelrank.sources.tables import SUCCESS_MARKER, hadoop_path, input_files, list_dirs, new_build_id, path_exists
 
 LATE_SECONDS = 86400
 SECONDS_PER_HOUR = 3600
+#: A micro-batch takes so many files, or half of all files of the feed if these are more.
 FILES_PER_BATCH = 16
 
 
@@ -203,7 +208,7 @@ class FeedStreams:
     """
 
     def __init__(self, spark: SparkSession, feed_path: str, root: str, catalog: DataFrame | None = None,
-                 files_per_batch: int = FILES_PER_BATCH):
+                 files_per_batch: int | None = None):
         self.spark = spark
         self.feed_path = feed_path
         self.root = root.rstrip("/")
@@ -223,7 +228,8 @@ class FeedStreams:
         write_batch(df.select(*schema.fieldNames()), self._dir(name), batch_id)
 
     def _run(self, name: str, per_batch) -> None:
-        feed = read_feed_stream(self.spark, self.feed_path, self.files_per_batch)
+        half = -(-len(input_files(self.spark, self.feed_path)) // 2)
+        feed = read_feed_stream(self.spark, self.feed_path, self.files_per_batch or max(FILES_PER_BATCH, half))
         run_until_caught_up(feed.writeStream.foreachBatch(per_batch), self._dir("checkpoints", name))
 
     def run(self) -> None:

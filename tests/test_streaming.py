@@ -104,3 +104,16 @@ def test_ingest_job_keeps_clean_rows_and_quarantine(spark):
         assert sorted(map(str, kept.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
     months = clean.select(utc_month(F.col("rated_at"))).distinct().count()
     assert len(clean.inputFiles()) <= 2 * months
+
+
+def test_a_long_feed_is_taken_in_few_batches(spark, scratch_dir):
+    """Each batch may write the table anew, so their number must not grow with the feed."""
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "rating_log.parquet")).slice(0, 400)
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "streams")
+    os.makedirs(landing)
+    for k in range(40):
+        pq.write_table(table.slice(k * 10, 10), os.path.join(landing, f"part-{k:02d}.parquet"))
+    streams = FeedStreams(spark, landing, root)
+    streams.run_ratings()
+    assert len([name for name in os.listdir(os.path.join(root, "clean_ratings", "months")) if name.startswith("batch=")]) == 2
+    assert streams.clean_ratings().count() == clean_feed(read_rating_log(spark, landing)).count()

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from reelrank.sources.tables import SUCCESS_MARKER, complete_build, load_or_build, write_table
 
 
@@ -62,3 +65,14 @@ def test_a_table_is_counted_again_for_a_higher_broadcast_limit(spark):
 
     table = spark.range(1000)
     assert [is_broadcast(bounded_broadcast(table, n)) for n in (10, 100, 999, 1000, 10)] == [False, False, False, True, False]
+
+
+def test_folders_are_written_without_sorting_rows_first(spark, scratch_dir):
+    """Tasks may keep several folders open, and the session's own setting comes back."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    setting = F.udf(lambda _: TaskContext.get().getLocalProperty(name))
+    rows = spark.range(20).withColumn("part", F.col("id") % 3).withColumn("setting", setting("id"))
+    written = spark.read.parquet(write_table(rows, scratch_dir, "parts", ("part",)))
+    assert {int(row.setting or 0) >= 3 for row in written.collect()} == {True} and written.count() == 20
+    assert spark.conf.get(name) == before

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm import similar_sets, text_bytes
@@ -27,8 +27,8 @@ from reelrank.operators.joins import bounded_broadcast
 
 SHINGLE_CHARACTERS = 10
 PERCENT = 80
-#: Parts of the shingles' order in which overlaps are counted separately.
-PART_BITS = 6
+#: The shingles in which a line differs from a reference are marked in a map of 64 times so many bits.
+MAP_WORDS = 8
 #: Share of pairs at the threshold that no bucket brings together.
 MISS = 0.005
 
@@ -53,28 +53,58 @@ def _buckets(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= SHINGLE_CHARACTERS).select("key", "line").mapInArrow(sketch, "key long, bucket long")
 
 
-def _counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS)
+def _compared(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How the lines of each pair differ, for all pairs at once."""
+    n, members, pairs, sides = batch.num_rows, [], [], []
+    for side, column in ((1, "line_a"), (2, "line_b")):
+        shingles, begin = character_shingles(batch[column].to_pylist(), SHINGLE_CHARACTERS)
+        members.append(shingles)
+        pairs.append(np.repeat(np.arange(n), np.diff(begin)))
+        sides.append(np.full(len(shingles), side, np.uint8))
+    members, pairs, sides = map(np.concatenate, (members, pairs, sides))
+    order = np.argsort(members)
+    order = order[np.argsort(pairs[order].astype(np.uint16 if n <= 1 << 16 else np.int64), kind="stable")]
+    members, pairs, sides = members[order], pairs[order], sides[order]
+    first = np.flatnonzero(np.append(True, (members[1:] != members[:-1]) | (pairs[1:] != pairs[:-1]))[: len(members)])
+    # 1 is a shingle of the line alone, 2 one of the reference alone, 3 one of both.
+    found_in = np.bitwise_or.reduceat(sides, first) if len(first) else sides
+    members, pairs = members[first], pairs[first]
+    extra, missing, overlap = (np.bincount(pairs[found_in == k], minlength=n) for k in (1, 2, 3))
+    columns = {"a": batch["a"], "b": batch["b"], "n_a": extra + overlap, "n_b": missing + overlap, "overlap": overlap}
+    for k, name, count in ((1, "extra", extra), (2, "missing", missing)):
+        marked = np.zeros((n, 64 * MAP_WORDS), bool)
+        marked[pairs[found_in == k], (members[found_in == k] % np.uint64(64 * MAP_WORDS)).astype(np.int64)] = True
+        words = np.packbits(marked, axis=1).view(np.int64)
+        columns |= {name: count, f"{name}_unmarked": count - marked.sum(axis=1)}
+        columns[f"{name}_map"] = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * MAP_WORDS, words.ravel())
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the number of shingles of either line and, for each part, those of ``a`` in ``b`` and not in ``b``."""
+    """``pairs`` (``a``, ``b``) with the number of shingles of either line, that of common ones, and in which others they differ."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (in_a, at_a), (in_b, at_b) = (character_shingles(batch[side].to_pylist(), SHINGLE_CHARACTERS) for side in ("line_a", "line_b"))
-            rows: dict[str, list] = {"n_a": [], "n_b": [], "inside": [], "outside": []}
-            for k in range(batch.num_rows):
-                a, b = np.unique(in_a[at_a[k] : at_a[k + 1]]), np.unique(in_b[at_b[k] : at_b[k + 1]])
-                inside = _counts(np.intersect1d(a, b, assume_unique=True))
-                for column, value in zip(rows.values(), (len(a), len(b), inside, _counts(a) - inside), strict=True):
-                    column.append(value)
-            counts = {name: pa.array(column, pa.int64() if name[0] == "n" else pa.list_(pa.int64())) for name, column in rows.items()}
-            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], **counts})
+            for row, lines in text_bytes.slices(batch["line_a"]):
+                for part, others in text_bytes.slices(batch["line_b"].slice(row, len(lines))):
+                    yield _compared(batch.slice(row + part, len(others)))
 
     of_a, of_b = (texts.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     both = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "line_a", "line_b")
-    return both.mapInArrow(compare, "a long, b long, n_a long, n_b long, inside array<long>, outside array<long>")
+    differences = [f"{side}{part}" for side in ("extra", "missing") for part in (" long", "_unmarked long", "_map array<long>")]
+    counted = both.mapInArrow(compare, ", ".join(["a long, b long, n_a long, n_b long, overlap long", *differences]))
+    return counted.withColumn("relation", F.struct("n_b", *[name.split()[0] for name in differences]))
+
+
+def _most_shared(x: Column, y: Column) -> Column:
+    """The most shingles two lines can share, by what each has beyond the same third line and what each lacks of it."""
+
+    def common(side: str) -> Column:
+        marked = sum(F.bit_count(F.get(x[f"{side}_map"], F.lit(k)).bitwiseAND(F.get(y[f"{side}_map"], F.lit(k)))) for k in range(MAP_WORDS))
+        # Shingles that fell on a mark of another one are not counted by the map.
+        return F.least(x[side], y[side], marked + F.least(x[f"{side}_unmarked"], y[f"{side}_unmarked"]))
+
+    return x["n_b"] - x["missing"] - y["missing"] + common("missing") + common("extra")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,7 +121,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     candidates = bounded_broadcast(buckets.select("key").distinct())
     some = lines.select("key", "line").join(candidates, "key", "left_semi")
     texts = stored(some.groupBy("key").agg(F.min("line").alias("line")), "line_texts")
-    groups = similar_sets.connect(buckets.withColumnRenamed("key", "node"), lambda pairs: _compare(pairs, texts), PERCENT)
+    groups = similar_sets.connect(buckets.withColumnRenamed("key", "node"), lambda pairs: _compare(pairs, texts), _most_shared, PERCENT)
     groups = groups.withColumnRenamed("node", "key")
 
     places = lines.where("doc_id is not null").select("doc_id", "line_no", "key")

@@ -25,12 +25,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import similar_sets, text_bytes
 from reelrank.llm.shingles import Sketcher, shingle_sets
-from reelrank.llm.similar_sets import total
 from reelrank.llm.stored import stored
 
 #: The order of shingles is cut into 2 ** FRAGMENT_BITS fragments.
@@ -83,6 +82,15 @@ def _segments(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, shingles array<long>")
 
 
+def _total(counts: str | Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+
+
+def _most_shared(x: Column, y: Column) -> Column:
+    """Two documents share at most the lesser of their counts in each fragment, inside a third one and outside it."""
+    return sum(_total(F.zip_with(x[side], y[side], lambda a, b: F.least(a, b))) for side in ("inside", "outside"))
+
+
 def _comparison(segments: DataFrame, sizes: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Counts overlaps of pairs: in each fragment separately, then summed for the pair."""
     of_a = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("in_a"))
@@ -96,8 +104,9 @@ def _comparison(segments: DataFrame, sizes: DataFrame) -> Callable[[DataFrame],
         pairs = stored(pairs, "pairs")
         counted = pairs.join(of_a, "a").join(of_b, ["b", "fragment"]).groupBy("a", "b").agg(F.array(*parts).alias("inside"))
         # Shingles that no other set has are in no overlap, so they don't count as outside.
-        outside = F.array(F.col("shared") - total("inside"))
-        return counted.join(n_a, "a").join(n_b, "b").withColumn("outside", outside)
+        relation = F.struct("inside", F.array(F.col("shared") - F.col("overlap")).alias("outside")).alias("relation")
+        both = counted.withColumn("overlap", _total("inside")).join(n_a, "a").join(n_b, "b")
+        return both.select("a", "b", "n_a", "n_b", "overlap", relation)
 
     return compare
 
@@ -121,7 +130,7 @@ def connect(buckets: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     sizes = sizes.withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     able = stored(sizes.where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("own"), "candidates")
     members = buckets.join(able, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "bucket").distinct()
-    return similar_sets.connect(stored(members, "candidate_buckets"), _comparison(segments, able), percent)
+    return similar_sets.connect(stored(members, "candidate_buckets"), _comparison(segments, able), _most_shared, percent)
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

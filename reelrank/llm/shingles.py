@@ -80,6 +80,17 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _windows(values: np.ndarray, n: int) -> np.ndarray:
+    """The polynomial of every ``n`` values in a row, put together from those of half as many."""
+    if len(values) < n:
+        return np.zeros(0, np.uint64)
+    if n == 1:
+        return values
+    half = _windows(values, n // 2)
+    joined = half[: len(half) - n // 2] * np.uint64(pow(_BASE, n // 2, 1 << 64)) + half[n // 2 :]
+    return joined[:-1] * np.uint64(_BASE) + values[n - 1 :] if n % 2 else joined
+
+
 def character_shingles(texts: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of ``characters`` characters of all texts in a row, and where each text's begin (with the end last).
 
@@ -88,13 +99,13 @@ def character_shingles(texts: list[str], characters: int) -> tuple[np.ndarray, n
     """
     codes = np.frombuffer("\n".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.flatnonzero(codes == 10)
-    joined = np.zeros(max(0, len(codes) - characters + 1), np.uint64)
+    joined = _windows(codes.astype(np.uint64), characters)
+    # A shingle belongs to a text if no end lies inside it.
+    inside = np.ones(len(codes), bool)
     for k in range(characters):
-        joined = joined * np.uint64(_BASE) + codes[k : k + len(joined)]
+        inside[np.maximum(ends - k, 0)] = False
+    inside = inside[: len(joined)]
     counts = np.maximum(np.diff(ends, prepend=-1) - characters, 0)
-    # A shingle belongs to a text if no end lies inside it.
-    at = np.arange(len(joined))
-    inside = np.searchsorted(ends, at) == np.searchsorted(ends, at + characters)
     return mix(joined[inside]), np.concatenate([[0], np.cumsum(counts)])
 
 

@@ -5,10 +5,10 @@ with one reference, the most central set near it.  In a family of thousands of
 copies that is the same one for nearly all, and most are connected by one
 comparison each.
 
-A bucket in which some sets are still apart then gets a common reference.  What
-two sets have in common with it, part by part, bounds what they can have in
-common with each other; only pairs within that bound are compared.  No link
-between sets that are apart is lost.
+A bucket in which some sets are still apart then gets a common reference.  How
+two sets differ from it bounds what they can have in common with each other;
+only pairs within that bound are compared, again first one for each set.  No
+link between sets that are apart is lost.
 """
 
 from __future__ import annotations
@@ -21,22 +21,18 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import components
 from reelrank.llm.stored import stored
 
-#: What a comparison of ``a`` with ``b`` tells: the sizes of both, and how many members of ``a`` are in ``b`` and how many
-#: are not, by parts of any common division.
-COMPARED = ("a", "b", "n_a", "n_b", "inside", "outside")
-
-
-def total(counts: str | Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+#: What a comparison of ``a`` with ``b`` tells: the sizes of both and of their overlap, and in ``relation`` anything from
+#: which the overlap of two sets can be bounded that were both compared with the same ``b``.
+COMPARED = ("a", "b", "n_a", "n_b", "overlap", "relation")
 
 
 def reaches(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     """Whether an overlap is enough for two sets of these sizes: at least ``percent`` per cent of their union."""
-    return 100 * overlap >= percent * (n_a + n_b - overlap)
+    return (100 + percent) * overlap >= percent * (n_a + n_b)
 
 
 def _links(compared: DataFrame, percent: int) -> DataFrame:
-    return compared.where(reaches(total("inside"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return compared.where(reaches(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _with_references(buckets: DataFrame) -> DataFrame:
@@ -59,12 +55,16 @@ def _split_buckets(placed: DataFrame, links: DataFrame) -> DataFrame:
     return stored(found.join(split.where("split").drop("split"), "bucket"), "split_buckets")
 
 
-def connect(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def connect(
+    buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], most_shared: Callable[[Column, Column], Column], percent: int
+) -> DataFrame:
     """``node`` and ``component`` of all sets that are linked with another one.
 
     ``buckets`` (``node``, ``bucket``, no row twice) says which sets may be
     similar.  ``compare`` takes pairs (``a``, ``b``) and gives the columns of
     ``COMPARED``; it may leave out pairs that have nothing in common.
+    ``most_shared`` bounds the overlap of two sets from above by their
+    relations to a third.
     """
     placed = _with_references(buckets)
     pairs = placed.select(F.col("node").alias("a"), F.col("reference.node").alias("b")).where("a != b").distinct()
@@ -78,18 +78,39 @@ def connect(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], perce
 
     rest = _split_buckets(placed, links).where("node != common.node")
     in_buckets = rest.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    known = compared.select(F.col("a").alias("node"), F.col("b").alias("with"), F.col("n_a").alias("n"), "inside", "outside")
+    known = compared.select(F.col("a").alias("node"), F.col("b").alias("with"), F.col("n_a").alias("n"), "relation")
     measured = rest.withColumn("with", F.col("common.node")).join(known, ["node", "with"]).join(in_buckets, "node")
-    measured = stored(measured.select("bucket", "node", "component", "n", "inside", "outside", "buckets"), "unconnected_sets")
-    more = _links(compare(_possible_pairs(measured, percent).distinct()), percent)
-    return components(links.unionByName(more))
+    measured = stored(measured.select("bucket", "node", "component", "n", "relation", "buckets"), "unconnected_sets")
+    possible = stored(_possible_pairs(measured, most_shared, percent).distinct(), "possible_pairs")
+    near = stored(_links(compare(_nearest(possible)), percent), "near_links")
+    more = _links(compare(_still_apart(possible, near)), percent)
+    return components(links.unionByName(near).unionByName(more))
+
+
+def _nearest(possible: DataFrame) -> DataFrame:
+    """One pair for each set and side, with the same partner for all sets of a dense family: that connects most of it."""
+    to_b, to_a = possible.groupBy("a").agg(F.min("b").alias("b")), possible.groupBy("b").agg(F.min("a").alias("a"))
+    return to_b.unionByName(to_a).distinct()
 
 
-def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _still_apart(possible: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of ``possible`` that ``links`` between such pairs did not connect."""
+    between = possible.join(links, ["a", "b"], "left_semi").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    joined = stored(components(between), "joined_components")
+    for side in "ab":
+        group = joined.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"group_{side}"))
+        possible = possible.join(group, f"component_{side}", "left")
+    groups = [F.coalesce(f"group_{side}", f"component_{side}") for side in "ab"]
+    return possible.where(groups[0] != groups[1]).select("a", "b")
+
+
+def _possible_pairs(sets: DataFrame, most_shared: Callable[[Column, Column], Column], percent: int) -> DataFrame:
     """Pairs in a common bucket, but in different components, whose bound allows a link; each from its first common bucket."""
     x, y = sets.alias("x"), sets.alias("y")
-    most = sum(total(F.zip_with(f"x.{side}", f"y.{side}", lambda a, b: F.least(a, b))) for side in ("inside", "outside"))
+    most = most_shared(F.col("x.relation"), F.col("y.relation"))
     is_first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
     possible = reaches(most, F.col("x.n"), F.col("y.n"), percent) & is_first
     found = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & possible)
-    return found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return found.select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b")
+    )

@@ -64,3 +64,23 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.repeated_lines(docs).count() == 0
     assert line_dedup.drop_repeated_lines(docs).count() == 0
+
+
+def test_lines_around_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    choose = random.Random(5)
+
+    def text(words: int) -> str:
+        return " ".join("".join(choose.choices("abcdefghijklm", k=7)) for _ in range(words))
+
+    # Made-up lines: a passage that all have, and a fifth of each line is its own.
+    passage = text(40)
+    docs = spark.createDataFrame([(i, f"{text(10)} {passage}") for i in range(80)], "doc_id long, text string")
+    compared, compare = [], line_dedup._compare
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return compare(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_compare", counted)
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert sum(compared) < 4 * 80

@@ -55,20 +55,21 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 def _compared(batch: pa.RecordBatch) -> pa.RecordBatch:
     """How the lines of each pair differ, for all pairs at once."""
-    n, members, pairs, sides = batch.num_rows, [], [], []
-    for side, column in ((1, "line_a"), (2, "line_b")):
+    n, found = batch.num_rows, []
+    # One sort does for all: a number holds the pair, then its shingle's hash as far as there is room, and at last the side.
+    pair_bits = n.bit_length()
+    for side, column in enumerate(("line_a", "line_b")):
         shingles, begin = character_shingles(batch[column].to_pylist(), SHINGLE_CHARACTERS)
-        members.append(shingles)
-        pairs.append(np.repeat(np.arange(n), np.diff(begin)))
-        sides.append(np.full(len(shingles), side, np.uint8))
-    members, pairs, sides = map(np.concatenate, (members, pairs, sides))
-    order = np.argsort(members)
-    order = order[np.argsort(pairs[order].astype(np.uint16 if n <= 1 << 16 else np.int64), kind="stable")]
-    members, pairs, sides = members[order], pairs[order], sides[order]
-    first = np.flatnonzero(np.append(True, (members[1:] != members[:-1]) | (pairs[1:] != pairs[:-1]))[: len(members)])
+        pairs = np.repeat(np.arange(n, dtype=np.uint64), np.diff(begin)) << np.uint64(64 - pair_bits)
+        found.append(np.sort(pairs | (shingles >> np.uint64(pair_bits + 1) << np.uint64(1)) | np.uint64(side)))
+        found[side] = found[side][np.diff(found[side], prepend=np.uint64(1 - side)) != 0]
+    members = np.sort(np.concatenate(found))
+    again = np.append(members[1:] >> np.uint64(1) == members[:-1] >> np.uint64(1), False)[: len(members)]
     # 1 is a shingle of the line alone, 2 one of the reference alone, 3 one of both.
-    found_in = np.bitwise_or.reduceat(sides, first) if len(first) else sides
-    members, pairs = members[first], pairs[first]
+    found_in = np.where(again, 3, 1 + (members & np.uint64(1)).astype(np.int64))
+    first = np.append(True, ~again[:-1])[: len(members)]
+    members, found_in = members[first] >> np.uint64(1), found_in[first]
+    pairs = (members >> np.uint64(63 - pair_bits)).astype(np.int64)
     extra, missing, overlap = (np.bincount(pairs[found_in == k], minlength=n) for k in (1, 2, 3))
     columns = {"a": batch["a"], "b": batch["b"], "n_a": extra + overlap, "n_b": missing + overlap, "overlap": overlap}
     for k, name, count in ((1, "extra", extra), (2, "missing", missing)):

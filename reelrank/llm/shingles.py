@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Words hashed at a time.
 _BLOCK_WORDS = 200_000
+#: Members of sets hashed at a time, few enough for a processor's cache.
+_BLOCK_MEMBERS = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -136,8 +138,18 @@ class Sketcher:
         if not len(begin):
             return keys.view(np.int64)
         members = (members >> np.uint64(32)).astype(np.uint32)
-        for k, (factor, shift) in enumerate(zip(self._factors, self._shifts, strict=True)):
-            smallest = np.minimum.reduceat(members * factor + shift, begin)
+        smallest = np.empty((len(self._factors), len(begin)), np.uint32)
+        first = 0
+        while first < len(begin):
+            after = max(first + 1, int(np.searchsorted(begin, begin[first] + _BLOCK_MEMBERS)))
+            block = members[begin[first] : begin[after] if after < len(begin) else None]
+            starts, hashed = begin[first:after] - begin[first], np.empty_like(block)
+            for k, (factor, shift) in enumerate(zip(self._factors, self._shifts, strict=True)):
+                np.multiply(block, factor, out=hashed)
+                np.add(hashed, shift, out=hashed)
+                np.minimum.reduceat(hashed, starts, out=smallest[k, first:after])
+            first = after
+        for k, least in enumerate(smallest):
             band = k // self.ROWS
-            keys[:, band] = mix(keys[:, band] * np.uint64(_BASE) + smallest + np.uint64(k))
+            keys[:, band] = mix(keys[:, band] * np.uint64(_BASE) + least + np.uint64(k))
         return keys.view(np.int64)

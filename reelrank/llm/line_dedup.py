@@ -27,6 +27,8 @@ from reelrank.operators.joins import bounded_broadcast
 
 SHINGLE_CHARACTERS = 10
 PERCENT = 80
+#: Text taken at a time; the arrays made from it then stay in a processor's cache.
+BLOCK_BYTES = 500_000
 #: The shingles in which a line differs from a reference are marked in a map of 64 times so many bits.
 MAP_WORDS = 8
 #: Share of pairs at the threshold that no bucket brings together.
@@ -46,9 +48,11 @@ def _buckets(lines: DataFrame) -> DataFrame:
         for batch in batches:
             for row, texts in text_bytes.slices(batch["line"]):
                 keys, first = np.unique(batch["key"].slice(row, len(texts)).to_numpy(), return_index=True)
-                members, begin = character_shingles(texts.take(pa.array(first)).to_pylist(), SHINGLE_CHARACTERS)
-                buckets = sketcher.keys(members, begin[:-1])
-                yield pa.RecordBatch.from_pydict({"key": np.repeat(keys, sketcher.bands), "bucket": buckets.ravel()})
+                for at, block in text_bytes.slices(texts.take(pa.array(first)), BLOCK_BYTES):
+                    members, begin = character_shingles(block.to_pylist(), SHINGLE_CHARACTERS)
+                    buckets = sketcher.keys(members, begin[:-1])
+                    of_line = np.repeat(keys[at : at + len(block)], sketcher.bands)
+                    yield pa.RecordBatch.from_pydict({"key": of_line, "bucket": buckets.ravel()})
 
     return lines.where(F.length("line") >= SHINGLE_CHARACTERS).select("key", "line").mapInArrow(sketch, "key long, bucket long")
 
@@ -86,8 +90,8 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, lines in text_bytes.slices(batch["line_a"]):
-                for part, others in text_bytes.slices(batch["line_b"].slice(row, len(lines))):
+            for row, lines in text_bytes.slices(batch["line_a"], BLOCK_BYTES):
+                for part, others in text_bytes.slices(batch["line_b"].slice(row, len(lines)), BLOCK_BYTES):
                     yield _compared(batch.slice(row + part, len(others)))
 
     of_a, of_b = (texts.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from reelrank.operators.dense_core import dense_core
-from reelrank.operators.live_error import error_by_month
+from reelrank.operators.live_error import error_by_month, with_earlier
 from reelrank.operators.rating_shifts import rating_shifts
 
 DAY = 86400
@@ -52,6 +52,23 @@ def test_error_over_time_equals_refitting_before_every_rating(spark):
     assert error_by_month(facts.limit(0), PENALTIES).count() == 0
 
 
+@pytest.mark.parametrize("key", ["item_id", "genres", None])
+def test_earlier_sums_over_many_years_need_no_join(spark, capsys, key):
+    choose = random.Random(6)
+    times = [choose.randrange(8 * 365) * DAY for _ in range(60)]
+    rows = [(choose.choice([None, 1, 2]), choose.choice([None, "Drama"]), choose.choice(times), float(choose.randrange(9))) for _ in range(300)]
+    table = spark.createDataFrame(rows, "item_id long, genres string, rated_at long, amount_paid double")
+    found = with_earlier(table, [key] if key else [], "amount_paid")
+    column = {"item_id": 0, "genres": 1}.get(key)
+    expected = []
+    for row in rows:
+        earlier = [r[3] for r in rows if r[2] < row[2] and (column is None or r[column] == row[column])]
+        expected.append((*row, len(earlier), sum(earlier)))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def segment_cost(ratings: list[tuple[int, float]], first: int, last: int) -> float:
     """Cost of the days ``first`` to ``last`` of a movie, by definition."""
     span = max(d for d, _ in ratings) - min(d for d, _ in ratings) + 1

@@ -7,7 +7,7 @@ import os
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelrank.sources.tables import SUCCESS_MARKER, complete_build, load_or_build, write_table
+from reelrank.sources.tables import SUCCESS_MARKER, complete_build, input_files, load_or_build, write_table
 
 
 def test_interrupted_build_is_ignored_and_rebuilt(spark, scratch_dir):
@@ -76,3 +76,14 @@ def test_folders_are_written_without_sorting_rows_first(spark, scratch_dir):
     written = spark.read.parquet(write_table(rows, scratch_dir, "parts", ("part",)))
     assert {int(row.setting or 0) >= 3 for row in written.collect()} == {True} and written.count() == 20
     assert spark.conf.get(name) == before
+
+
+def test_repeated_ids_and_titles_take_little_space(spark, scratch_dir):
+    """Also when there are too many of them for a dictionary of the usual length."""
+    rows = spark.range(400_000, numPartitions=1).select(F.md5((F.xxhash64("id") % 20_000).cast("string")).alias("title"))
+    rows.write.option("compression", "zstd").parquet(f"{scratch_dir}/usual")
+
+    def size(path: str) -> int:
+        return sum(int(file.split()[-2]) for file in input_files(spark, path))
+
+    assert 2 * size(write_table(rows, scratch_dir, "titles")) < size(f"{scratch_dir}/usual")

@@ -67,3 +67,8 @@ def test_ingest_shuffles_ratings_once(project):
                     enrich(ratings_from_keys(project.rating_keys()), project.catalog())):
         tree = plan_text(derived).split("\n\n")[0]
         assert "Exchange hashpartitioning" not in tree and "SortMergeJoin" not in tree
+
+
+def test_splits_leave_titles_to_the_catalog(project):
+    for split in (project.validation_split(), project.test_split()):
+        assert "title" not in split.columns

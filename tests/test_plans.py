@@ -70,5 +70,5 @@ def test_ingest_shuffles_ratings_once(project):
 
 
 def test_splits_leave_titles_to_the_catalog(project):
-    for split in (project.validation_split(), project.test_split()):
+    for split in (project.validation_split(), project.test_split(), project.time_split()):
         assert "title" not in split.columns

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from reelrank.operators import effects, tuning
 from reelrank.operators.effects import fit_effects
 from reelrank.operators.evaluation import rmse_summary
 from reelrank.operators.tuning import choose_penalty, penalty_grid, tune
@@ -82,3 +83,21 @@ def test_fixed_chain_equals_a_separate_fit(spark):
     want = {(r.user_id, r.item_id, r.rated_at): r.pred for r in separate.predict(test).collect()}
     assert got.keys() == want.keys()
     assert all((got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_fits_store_sums_instead_of_train_rows(spark, monkeypatch):
+    """What a fit stores on its way grows with its keys, not with the ratings."""
+    rows = spark.range(2000).selectExpr(
+        "id % 10 item_id", "id % 7 user_id", "if(id % 10 < 5, 'Drama', null) genres", "cast(id % 3 as int) year_diff", "1.0 + id % 4 rating"
+    )
+    stored = []
+
+    def count_rows(df):
+        stored.append(df.count())
+        return df
+
+    for module in (effects, tuning):
+        monkeypatch.setattr(module, "materialize", count_rows)
+    fit_effects(rows)
+    tuning.tune(rows, rows.limit(20))
+    assert max(stored) <= 20

@@ -69,6 +69,17 @@ def test_ingest_shuffles_ratings_once(project):
         assert "Exchange hashpartitioning" not in tree and "SortMergeJoin" not in tree
 
 
+def test_ingest_deals_ratings_out_before_it_gathers_them(project):
+    """The parts follow from the feed's length, and no task holds the keys of whole files."""
+    from reelrank.sources.facts import keyed_ratings
+    from reelrank.sources.feed import valid_feed_rows
+
+    keys = keyed_ratings(valid_feed_rows(project.rating_log()), project.line_ratings(), 3_500_000)
+    tree = plan_text(keys).split("\n\n")[0]
+    assert keys.rdd.getNumPartitions() == 4
+    assert tree.rindex("HashAggregate") < tree.index("Exchange")
+
+
 def test_splits_leave_titles_to_the_catalog(project):
     for split in (project.validation_split(), project.test_split(), project.time_split()):
         assert "title" not in split.columns

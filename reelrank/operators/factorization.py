@@ -34,7 +34,7 @@ SEED = 7
 RANK_DECIMALS = 9
 #: Movies scored at a time, and scores that one task holds at once.
 BLOCK_ITEMS = 20_000
-BLOCK_SCORES = 4_000_000
+BLOCK_SCORES = 1_000_000
 
 
 @dataclass

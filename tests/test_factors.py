@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,16 @@ def test_recommendations_equal_scoring_every_pair(rated, monkeypatch, block):
             if rank <= 3:
                 want[user.user_id, item] = (round(p, 6), rank)
     assert {(r.user_id, r.item_id): (round(r.pred, 6), r.rank) for r in got} == want
+
+
+def test_scoring_many_movies_takes_little_memory():
+    """Scores are held for a few users at a time, however many movies there are."""
+    vector = np.full(factorization.RANK, 0.1)
+    block = pd.DataFrame({"item_id": range(5000), "s": np.linspace(0, 0.1, 5000), "vector": [vector] * 5000})
+    users = pd.DataFrame({"user_id": range(1000), "b_user": np.linspace(-1, 1, 1000), "vector": [vector] * 1000, "rated": [[4999]] * 1000})
+    tracemalloc.start()
+    best = pd.concat(factorization._block_scorer(3.5, block, 0, 10)(iter([users])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 10_000 and set(best["item_id"]) == set(range(4989, 4999))
+    assert peak < 100e6

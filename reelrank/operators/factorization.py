@@ -92,7 +92,8 @@ def fit_factors(model: EffectsModel, rows: DataFrame, rounds: int = ROUNDS) -> F
     Users come last, so a user's vector never fits that user's own ratings
     worse than no vector at all would, apart from the shrinkage it minimizes.
     """
-    ratings = materialize(residuals(model, rows))
+    # A user's ratings lie together, so that a task's sums hold few users and all tasks' sums little more.
+    ratings = materialize(residuals(model, rows).hint("rebalance", F.col("user_id")))
     # Start from small pseudo-random vectors made from the ids, the same in every run.
     start = [(F.pmod(F.xxhash64("item_id", F.lit(SEED + k)), F.lit(2001)) - 1000) / F.lit(5000.0) for k in range(RANK)]
     items = materialize(ratings.select("item_id").distinct().withColumn("vector", F.array(*start)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factorization
 from reelrank.operators.effects import fit_effects
+from reelrank.operators.joins import materialize
 from reelrank.operators.recommend import item_scores
 
 BIG = 3_000_000_000  # ids beyond 32 bits
@@ -83,3 +84,18 @@ def test_scoring_many_movies_takes_little_memory():
     tracemalloc.stop()
     assert len(best) == 10_000 and set(best["item_id"]) == set(range(4989, 4999))
     assert peak < 100e6
+
+
+def test_the_ratings_of_a_user_lie_together(rated, monkeypatch):
+    """Else every task has sums of nearly all users, and each round moves them all."""
+    facts, model, _ = rated
+    stored = []
+
+    def keep(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(factorization, "materialize", keep)
+    factorization.fit_factors(model, facts.repartition(8), rounds=0)
+    places = stored[0].select("user_id", F.input_file_name()).distinct()
+    assert places.count() == facts.select("user_id").distinct().count()
